@@ -25,12 +25,12 @@ def round_cents(col: Column | str) -> Column:
 def fits_decimal(col: Column | str, precision: int, scale: int) -> Column:
     """True when a non-null value fits ``decimal(precision, scale)`` unchanged."""
     c = _c(col)
-    return F.try_cast(c, f"decimal({precision},{scale})").isNotNull() | c.isNull()
+    return c.try_cast(f"decimal({precision},{scale})").isNotNull() | c.isNull()
 
 
 def conform_decimal(col: Column | str, precision: int, scale: int) -> Column:
     """Round to ``scale`` places (halves away from zero); null if it overflows."""
-    return F.try_cast(F.round(_c(col), scale), f"decimal({precision},{scale})")
+    return F.round(_c(col), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def charge_total(pat_cost: Column | str = "adprc_pat_cost",

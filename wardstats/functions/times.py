@@ -66,13 +66,13 @@ def parse_twelve_hour(text: Column | str) -> Column:
 
     ok = t.rlike(TWELVE_HOUR_PATTERN)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(part(2)))
-    hour12 = part(4).cast("int")
+    hour12 = part(4).try_cast("int")
     hour = F.pmod(hour12, F.lit(12)) + F.when(F.upper(part(7)) == "PM", 12).otherwise(0)
     valid = ok & (month > 0) & hour12.between(1, 12)
     return F.when(
         valid,
         F.try_make_timestamp_ntz(
-            part(3).cast("int"), month.cast("int"), part(1).cast("int"),
-            hour, part(5).cast("int"), part(6).cast("int"),
+            part(3).try_cast("int"), month.try_cast("int"), part(1).try_cast("int"),
+            hour, part(5).try_cast("int"), part(6).try_cast("int"),
         ),
     )
