@@ -129,18 +129,28 @@ def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, pro
                     "charge_time", "pat_cost", "items_cost", "error_code", "error_reason"))
 
 
-def judge_updates(feed: DataFrame, charges: DataFrame, proc_catalog: DataFrame) -> DataFrame:
-    """Update rows with ``error_reason`` / ``error_code`` and ``matched`` (the
-    charge number names a row of ``charges``).
-
-    The band uses the procedure of each stored row with that number; an update
-    is refused when any of them refuses it (the earliest reason wins)."""
-    rows = _prepared(feed).where(F.col("verb") == "UPDATE")
-    targets = (charges.select("adprc_no", "proc_code").distinct()
-               .join(catalog_lookup(proc_catalog), "proc_code", "left"))
-    j = rows.drop("proc_code").join(targets, "adprc_no", "left")
+def update_targets(charges: DataFrame) -> DataFrame:
+    """Stored charges an update may name: number, procedure, and no arrival limit."""
+    return (charges.select("adprc_no", "proc_code").distinct()
+            .withColumn("_after", F.lit(None).cast("struct<received_at:timestamp_ntz,feed_seq:bigint>")))
+
+
+def judge_updates(feed: DataFrame, targets: DataFrame, proc_catalog: DataFrame) -> DataFrame:
+    """Update rows with ``error_reason`` / ``error_code`` and ``matched``.
+
+    ``targets`` lists the charges an update may name (:func:`update_targets`);
+    a target with ``_after`` set only counts for updates arriving after it.
+    The band uses the procedure of each matching charge; an update is refused
+    when any of them refuses it (the earliest reason wins)."""
+    rows = _prepared(feed).where(F.col("verb") == "UPDATE").drop("proc_code").alias("u")
+    priced = targets.join(catalog_lookup(proc_catalog), "proc_code", "left").alias("t")
+    arrival = F.struct(F.col("u.received_at"), F.col("u.feed_seq"))
+    cond = (F.col("u.adprc_no") == F.col("t.adprc_no")) & (F.col("t._after").isNull() | (arrival > F.col("t._after")))
+    j = rows.join(priced, cond, "left").select("u.*", F.col("t.proc_code").alias("_target_proc"),
+                                                 "t.matches", "t.proc_std_cost",
+                                                 F.col("t.adprc_no").isNotNull().alias("_hit"))
     band = band_reason(F.col("pat_cost"), F.col("proc_std_cost"))
-    matched = F.col("proc_code").isNotNull()
+    matched = F.col("_hit")
     reason = _first_reason([
         ("overflow", ~_fits("pat_cost", 7)),
         ("lookup_missing", matched & (F.col("matches").isNull() | (F.col("matches") != 1))),
@@ -170,7 +180,7 @@ def feed_rejects(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc
                  .select("feed_seq", "action", "adprc_no", "adm_no", "proc_code",
                          F.lit(None).cast("int").alias("error_code"), F.lit("bad_action").alias("error_reason")))
     inserts = judge_inserts(feed, charges, admission, proc_catalog)
-    updates = judge_updates(feed, charges, proc_catalog)
+    updates = judge_updates(feed, update_targets(charges), proc_catalog)
     cols = ["feed_seq", "action", "adprc_no", "adm_no", "proc_code", "error_code", "error_reason"]
     feed_cols = distinct_feed(feed).select("feed_seq", "proc_code")
     refused_updates = (updates.where(F.col("error_reason").isNotNull()).drop("proc_code")
