@@ -98,3 +98,57 @@ def speciality_admissions(admission: DataFrame, doctor_speciality: DataFrame, sp
             .join(speciality.select("spec_code", "spec_description"), "spec_code", "inner")
             .groupBy("spec_code", "spec_description")
             .agg(F.sum("n").cast("long").alias("admissions"), F.count(F.lit(1)).alias("doctors")))
+
+
+def doctor_links(admission: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(doctors, links)``: every doctor with a stay of a known patient, and
+    undirected doctor-to-doctor links that keep the "shares a patient"
+    connectivity.
+
+    A patient with doctors ``d1 < d2 < ... < dk`` contributes the star
+    ``d1 - di``, not every pair, so a patient seen by many doctors costs
+    ``k`` links rather than ``k * k``.
+    """
+    pairs = (admission.where(F.col("doctor_id").isNotNull() & F.col("patient_id").isNotNull())
+             .select("patient_id", "doctor_id").distinct())
+    doctors = pairs.select("doctor_id").distinct()
+    hub = pairs.groupBy("patient_id").agg(F.min("doctor_id").alias("hub"))
+    star = (pairs.join(hub, "patient_id").where(F.col("doctor_id") != F.col("hub"))
+            .select(F.col("hub").alias("a"), F.col("doctor_id").alias("b")).distinct())
+    links = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return doctors, links
+
+
+def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+    """``(node, component)`` with the component named by its smallest node.
+
+    Minimum-label propagation: each round every node takes the smallest label
+    among itself and its neighbours, until no label changes (at most the
+    graph's diameter in rounds).  The label table is checkpointed to the
+    session's checkpoint folder every ``checkpoint_every`` rounds, so lineage
+    stays short however many rounds are needed.
+    """
+    links = links.checkpoint(eager=True)
+    labels = nodes.select(F.col(nodes.columns[0]).alias("node"), F.col(nodes.columns[0]).alias("label"))
+    rounds = 0
+    while True:
+        offered = links.join(labels, links["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
+        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        rounds += 1
+        if rounds % checkpoint_every == 0:
+            new = new.checkpoint(eager=True)
+        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
+                   .where(F.col("label") != F.col("old")))
+        if changed.isEmpty():
+            return new
+        labels = new
+
+
+def doctor_patient_clusters(admission: DataFrame) -> DataFrame:
+    """Doctors grouped into clusters connected by shared patients, with the
+    cluster's smallest doctor id and its size."""
+    doctors, links = doctor_links(admission)
+    components = connected_components(doctors, links)
+    sizes = components.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return (components.join(sizes, "label")
+            .select(F.col("node").alias("doctor_id"), F.col("label").alias("cluster_id"), "size"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.operators import activity as ops
+from wardstats.session import shared_dir
 from wardstats.sources.tables import Tables
 
 
@@ -27,3 +28,9 @@ def readmission_episodes(spark: SparkSession, location: str) -> DataFrame:
 def speciality_admissions(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return ops.speciality_admissions(t.admission, t.doctor_speciality, t.speciality)
+
+
+def doctor_patient_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Runs a few small jobs (one per propagation round) before returning."""
+    shared_dir(spark)
+    return ops.doctor_patient_clusters(Tables(spark, location).admission)
