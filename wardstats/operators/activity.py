@@ -23,8 +23,8 @@ def daily_census(admission: DataFrame) -> DataFrame:
     only part that is ordered globally, and its size depends on the date span,
     not on the number of stays.
     """
-    stays = (distinct_stays(admission)
-             .where(F.col("adm_discharge").isNull() | (F.col("adm_discharge") >= F.col("adm_date_time")))
+    stays = (distinct_stays(
+        admission.where(F.col("adm_discharge").isNull() | (F.col("adm_discharge") >= F.col("adm_date_time"))))
              .select(F.to_date("adm_date_time").alias("a_day"), F.to_date("adm_discharge").alias("d_day")))
     admitted = stays.groupBy(F.col("a_day").alias("day")).agg(F.count(F.lit(1)).alias("admitted"))
     discharged = (stays.where(F.col("d_day").isNotNull()).groupBy(F.col("d_day").alias("day"))
@@ -44,7 +44,7 @@ def daily_census(admission: DataFrame) -> DataFrame:
 
 
 def doctor_workload(admission: DataFrame) -> DataFrame:
-    stays = (distinct_stays(admission).where(F.col("doctor_id").isNotNull())
+    stays = (distinct_stays(admission.where(F.col("doctor_id").isNotNull()))
              .withColumn("month", month_text("adm_date_time")))
     return (stays.groupBy("doctor_id", "month")
             .agg(F.count(F.lit(1)).alias("admissions"),
@@ -55,7 +55,7 @@ def doctor_workload(admission: DataFrame) -> DataFrame:
 def _with_previous(admission: DataFrame) -> DataFrame:
     """Each stay with the same patient's previous stay (by admission time, then
     number) and whether this stay continues from it within 30 days."""
-    stays = distinct_stays(admission).where(F.col("patient_id").isNotNull())
+    stays = distinct_stays(admission.where(F.col("patient_id").isNotNull()))
     order = Window.partitionBy("patient_id").orderBy("adm_date_time", "adm_no")
     prev_discharge = F.lag("adm_discharge").over(order)
     with_prev = (stays.select("adm_no", "patient_id", "adm_date_time", "adm_discharge")
@@ -91,7 +91,7 @@ def readmission_episodes(admission: DataFrame) -> DataFrame:
 def speciality_admissions(admission: DataFrame, doctor_speciality: DataFrame, speciality: DataFrame) -> DataFrame:
     """Stays per speciality of their doctor.  Stays are counted per doctor
     first, so only one row per doctor meets the (small) speciality bridge."""
-    per_doctor = (distinct_stays(admission).where(F.col("doctor_id").isNotNull())
+    per_doctor = (distinct_stays(admission.where(F.col("doctor_id").isNotNull()))
                   .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n")))
     pairs = doctor_speciality.select("doctor_id", "spec_code").distinct()
     return (per_doctor.join(pairs, "doctor_id", "inner")

@@ -39,7 +39,7 @@ def band_violations_by_procedure(adm_prc: DataFrame, proc_catalog: DataFrame) ->
 
 
 def _doctor_of_stay(admission: DataFrame) -> DataFrame:
-    return distinct_stays(admission).where(F.col("doctor_id").isNotNull()).select("adm_no", "doctor_id")
+    return distinct_stays(admission.where(F.col("doctor_id").isNotNull())).select("adm_no", "doctor_id")
 
 
 def band_violations_by_doctor(adm_prc: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def charge_listing(adm_prc: DataFrame) -> DataFrame:
 
 
 def patient_spend(admission: DataFrame, adm_prc: DataFrame, admin_fee: Decimal = ADMIN_FEE) -> DataFrame:
-    stays = distinct_stays(admission).where(F.col("patient_id").isNotNull())
+    stays = distinct_stays(admission.where(F.col("patient_id").isNotNull()))
     per_stay = latest_and_total(adm_prc).select("adm_no", "charged")
     billed = stays.join(per_stay, "adm_no", "left").withColumn("_bill", bill(F.col("charged"), admin_fee))
     return (billed.groupBy("patient_id")

@@ -26,8 +26,8 @@ def approx_distinct_patients_by_doctor(admission: DataFrame) -> DataFrame:
 
 
 def stay_length_percentiles(admission: DataFrame) -> DataFrame:
-    closed = (distinct_stays(admission)
-              .where(F.col("adm_discharge").isNotNull() & (F.col("adm_discharge") >= F.col("adm_date_time"))))
+    closed = distinct_stays(
+        admission.where(F.col("adm_discharge").isNotNull() & (F.col("adm_discharge") >= F.col("adm_date_time"))))
     hours = (elapsed_seconds("adm_date_time", "adm_discharge") / F.lit(3600.0)).cast("double")
     q = F.percentile_approx(hours, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (closed.groupBy(F.year("adm_date_time").alias("year"))

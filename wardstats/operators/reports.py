@@ -31,7 +31,11 @@ def distinct_charges(adm_prc: DataFrame) -> DataFrame:
 
 
 def distinct_stays(admission: DataFrame) -> DataFrame:
-    """Stored stays; rows with equal ``adm_no`` are copies of one stay."""
+    """Stored stays; rows with equal ``adm_no`` are copies of one stay.
+
+    Filter on other columns before calling this: the filter then reaches the
+    Parquet scan and the shuffle carries fewer rows (copies agree on every
+    column, so filtering first selects the same stays)."""
     return distinct_by_key(admission, "adm_no")
 
 
@@ -65,7 +69,7 @@ def admissions_in_window(admission: DataFrame, patient: DataFrame, doctor: DataF
                          end: datetime = datetime(2021, 9, 14, 18, 0)) -> DataFrame:
     """Stays admitted within a range that includes both end minutes, with the
     patient's and the doctor's full names."""
-    stays = minute_range_filter(distinct_stays(admission), "adm_date_time", start, end)
+    stays = distinct_stays(minute_range_filter(admission, "adm_date_time", start, end))
     joined = (stays.join(patient, "patient_id", "inner")
               .join(doctor, "doctor_id", "inner"))
     return (joined.orderBy(F.col("adm_date_time").asc_nulls_last(), F.col("adm_no"))
@@ -90,7 +94,7 @@ def frequent_patients(admission: DataFrame, patient: DataFrame, more_than: int =
     Stays are counted per patient before the join, so only the few frequent
     patients meet the patient table.
     """
-    counts = (distinct_stays(admission).where(F.col("patient_id").isNotNull())
+    counts = (distinct_stays(admission.where(F.col("patient_id").isNotNull()))
               .groupBy("patient_id").agg(F.count(F.lit(1)).alias("patient_adm_no"))
               .where(F.col("patient_adm_no") > more_than))
     return (counts.join(patient, "patient_id", "inner")
@@ -100,7 +104,7 @@ def frequent_patients(admission: DataFrame, patient: DataFrame, more_than: int =
 
 def stay_lengths(admission: DataFrame) -> DataFrame:
     """Every discharged stay's length in seconds, whole days and printed form."""
-    closed = distinct_stays(admission).where(F.col("adm_discharge").isNotNull())
+    closed = distinct_stays(admission.where(F.col("adm_discharge").isNotNull()))
     secs = elapsed_seconds("adm_date_time", "adm_discharge")
     return (closed.withColumn("seconds", secs)
             .withColumn("whole_days", whole_days(F.col("seconds")))

@@ -54,7 +54,7 @@ def admission_total_cost(spark: SparkSession, location: str,
 
 def stale_admission_totals(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    closed = distinct_stays(t.admission).where(F.col("adm_discharge").isNotNull())
+    closed = distinct_stays(t.admission.where(F.col("adm_discharge").isNotNull()))
     totals = rules.admission_total_cost(closed, t.adm_prc)
     stored = F.col("adm_total_cost_stored")
     return (totals.withColumnRenamed("adm_total_cost", "computed_total")
@@ -66,7 +66,7 @@ def stale_admission_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def open_stays(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    open_ = distinct_stays(t.admission).where(F.col("adm_discharge").isNull())
+    open_ = distinct_stays(t.admission.where(F.col("adm_discharge").isNull()))
     per_stay = rules.latest_and_total(t.adm_prc).select("adm_no", "charges", "charged")
     return (open_.join(per_stay, "adm_no", "left")
             .select("adm_no", "adm_date_time", "patient_id", "doctor_id",
