@@ -6,12 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.functions.times import elapsed_seconds, month_text
+from wardstats.functions.times import month_text
+from wardstats.operators import sequence
 from wardstats.operators.reports import distinct_stays
 
-READMISSION_SECONDS = 30 * 86400
-
-
 def daily_census(admission: DataFrame) -> DataFrame:
     """Stays in hospital, admitted and discharged per calendar day.
 
@@ -52,23 +50,11 @@ def doctor_workload(admission: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("adm_discharge").isNull(), 1).otherwise(0)).cast("long").alias("open_stays")))
 
 
-def _with_previous(admission: DataFrame) -> DataFrame:
-    """Each stay with the same patient's previous stay (by admission time, then
-    number) and whether this stay continues from it within 30 days."""
-    stays = distinct_stays(admission.where(F.col("patient_id").isNotNull()))
-    order = Window.partitionBy("patient_id").orderBy("adm_date_time", "adm_no")
-    prev_discharge = F.lag("adm_discharge").over(order)
-    with_prev = (stays.select("adm_no", "patient_id", "adm_date_time", "adm_discharge")
-                 .withColumn("prev_adm_no", F.lag("adm_no").over(order))
-                 .withColumn("prev_discharge", prev_discharge))
-    gap = elapsed_seconds("prev_discharge", "adm_date_time")
-    continues = F.coalesce(F.col("prev_discharge").isNotNull() & (gap >= 0) & (gap <= READMISSION_SECONDS),
-                           F.lit(False))
-    return with_prev.withColumn("gap_seconds", gap).withColumn("continues", continues)
-
-
 def readmissions_within_30_days(admission: DataFrame) -> DataFrame:
-    return (_with_previous(admission).where("continues")
+    """Stays starting at most 30 days after the same patient's previous
+    discharge, found by a skew-safe ordered scan (see ``sequence``)."""
+    linked = sequence.with_previous_stay(sequence.ordered_stays(admission))
+    return (linked.where("continues")
             .select("adm_no", "patient_id", "prev_adm_no",
                     (F.col("gap_seconds") / F.lit(3600.0)).cast("double").alias("gap_hours")))
 
@@ -76,16 +62,10 @@ def readmissions_within_30_days(admission: DataFrame) -> DataFrame:
 def readmission_episodes(admission: DataFrame) -> DataFrame:
     """Stays chained into episodes: a stay continuing from the previous one within
     30 days joins its episode.  ``episode_id`` is the first stay's number and
-    ``episode_seq`` the position in the episode; chains of any length work,
-    since each stay looks back only to the latest episode start."""
-    marked = _with_previous(admission).withColumn("_rn", F.row_number().over(
-        Window.partitionBy("patient_id").orderBy("adm_date_time", "adm_no")))
-    running = (Window.partitionBy("patient_id").orderBy("adm_date_time", "adm_no")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start_no = F.last(F.when(~F.col("continues"), F.col("adm_no")), ignorenulls=True).over(running)
-    start_rn = F.last(F.when(~F.col("continues"), F.col("_rn")), ignorenulls=True).over(running)
-    return marked.select("adm_no", "patient_id", start_no.alias("episode_id"),
-                         (F.col("_rn") - start_rn + 1).cast("int").alias("episode_seq"))
+    ``episode_seq`` the position in the episode; chains of any length, and
+    patients with any number of stays, work without a per-patient task."""
+    linked = sequence.with_previous_stay(sequence.ordered_stays(admission))
+    return sequence.with_episodes(linked).select("adm_no", "patient_id", "episode_id", "episode_seq")
 
 
 def speciality_admissions(admission: DataFrame, doctor_speciality: DataFrame, speciality: DataFrame) -> DataFrame:
