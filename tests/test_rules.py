@@ -129,7 +129,7 @@ def test_discharge_before_last_procedure_is_refused(spark, seed):
     assert inserted.error_reason is None and inserted.adm_total_cost == D("210.00")
     feed = spark.createDataFrame([(1, dt(2021, 7, 5, 11), 100022, dt(2021, 7, 5, 11))],
                                  "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
-    settled, rejected = changes.settle_discharges(admission.unionByName(stay), added, feed)
+    settled, rejected, _ = changes.settle_discharges(admission.unionByName(stay), added, feed)
     assert [(r.error_code, r.error_reason) for r in rejected.collect()] == [(-20001, "before_last_procedure")]
     row = settled.where("adm_no = 100022").collect()[0]
     assert row.adm_discharge is None and row.adm_total_cost == D("60.00")
@@ -143,7 +143,7 @@ def test_discharge_sets_total(spark, seed):
         (1004, dt(2021, 7, 1, 16), D("250"), D("30"), 100027, 43556)]))
     feed = spark.createDataFrame([(1, dt(2021, 7, 15, 11), 100027, dt(2021, 7, 15, 11))],
                                  "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
-    settled, rejected = changes.settle_discharges(admission.unionByName(stay), added, feed)
+    settled, rejected, _ = changes.settle_discharges(admission.unionByName(stay), added, feed)
     assert rejected.count() == 0
     row = settled.where("adm_no = 100027").collect()[0]
     assert (row.adm_discharge, row.adm_total_cost) == (dt(2021, 7, 15, 11), D("425.00"))

@@ -9,6 +9,7 @@ separates accepted rows from rejected ones.
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,16 @@ from wardstats.operators.rules import ADMIN_FEE, latest_and_total, settle
 STAY_COLUMNS = ["adm_no", "adm_date_time", "adm_discharge", "adm_total_cost", "patient_id", "doctor_id"]
 
 
+class ChangeSet(NamedTuple):
+    """A table change: the new ``table``, the ``rejected`` input rows with their
+    reasons, and ``judged``, the judged input both are derived from (worth
+    persisting while both are written)."""
+
+    table: DataFrame
+    rejected: DataFrame
+    judged: DataFrame
+
+
 def arrival() -> Column:
     """Arrival order of feed rows: received time, then feed position."""
     return F.struct(F.col("received_at"), F.col("feed_seq"))
@@ -66,8 +77,8 @@ def judge_discharge_events(discharge_feed: DataFrame, stays: DataFrame, per_stay
 
 
 def settle_discharges(admission: DataFrame, adm_prc: DataFrame, discharge_feed: DataFrame,
-                      admin_fee: Decimal = ADMIN_FEE) -> tuple[DataFrame, DataFrame]:
-    """``(settled stays, rejected events)``.
+                      admin_fee: Decimal = ADMIN_FEE) -> ChangeSet:
+    """Settled stays and rejected events.
 
     Accepted events apply in arrival order, so each stay takes its last
     accepted event's discharge and the recomputed bill; other stays keep their
@@ -87,33 +98,34 @@ def settle_discharges(admission: DataFrame, adm_prc: DataFrame, discharge_feed:
                        "patient_id", "doctor_id"))
     rejected = judged.where(F.col("error_reason").isNotNull()).select(
         "feed_seq", "received_at", "adm_no", "adm_discharge", "error_code", "error_reason")
-    return settled, rejected
+    return ChangeSet(settled, rejected, judged)
 
 
 def record_charges(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFrame,
-                   proc_catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(new charge table, rejected inserts)``: distinct stored charges plus the
-    feed's accepted inserts."""
+                   proc_catalog: DataFrame) -> ChangeSet:
+    """Distinct stored charges plus the feed's accepted inserts, and the
+    rejected inserts."""
     stored = distinct_charges(adm_prc)
     judged = feeds.judge_inserts(charge_feed, stored, admission, proc_catalog)
     table = stored.unionByName(feeds.accepted_insert_rows(judged))
-    return table, judged.where(F.col("error_reason").isNotNull())
+    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
 
 
 def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
-                        proc_catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(updated charge table, rejected updates)``: the last accepted cost
+                        proc_catalog: DataFrame) -> ChangeSet:
+    """Updated charge table and rejected updates: the last accepted cost
     correction per charge number, in arrival order, applied to every stored
     row with that number."""
     stored = distinct_charges(adm_prc)
     judged = feeds.judge_updates(charge_feed, feeds.update_targets(stored), proc_catalog)
     table = feeds.apply_costs(stored, feeds.last_accepted_cost(judged))
-    return table, judged.where(F.col("error_reason").isNotNull())
+    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
 
 
 def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFrame,
-                      proc_catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(merged charge table, rejected feed rows)``.
+                      proc_catalog: DataFrame) -> ChangeSet:
+    """Merged charge table and rejected feed rows (``judged`` holds the judged
+    inserts, which both the inserts and the update targets come from).
 
     Inserts are judged against the stored charges; updates against stored
     charges and accepted inserts, where an update of an inserted charge counts
@@ -129,4 +141,4 @@ def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: Dat
     cols = ["feed_seq", "received_at", "action", "adprc_no", "error_code", "error_reason"]
     rejected = (inserts.where(F.col("error_reason").isNotNull()).select(*cols)
                 .unionByName(updates.where(F.col("error_reason").isNotNull()).select(*cols)))
-    return table, rejected
+    return ChangeSet(table, rejected, inserts)

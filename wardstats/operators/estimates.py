@@ -14,6 +14,7 @@ from wardstats.operators.reports import distinct_charges, distinct_stays
 # HLL sketch size: 2^14 buckets gives ~0.8% relative standard error, and the
 # sketch stays an exact list of hashes while a group has few distinct values.
 HLL_LG_K = 14
+TOTALS_LG_K = 16
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -46,5 +47,8 @@ def charge_total_quantiles(adm_prc: DataFrame) -> DataFrame:
 
 
 def approx_distinct_charge_totals(adm_prc: DataFrame) -> DataFrame:
-    """HyperLogLog++ with 0.5% relative standard deviation (one sketch)."""
-    return adm_prc.agg(F.approx_count_distinct(charge_total(), 0.005).cast("long").alias("totals"))
+    """An HLL sketch of the totals in whole cents (one-to-one with the totals)
+    with 2^16 buckets: about 0.4% relative standard error."""
+    cents = (charge_total() * F.lit(100)).cast("long")
+    return adm_prc.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(cents, TOTALS_LG_K)), F.lit(0))
+                       .cast("long").alias("totals"))
