@@ -239,3 +239,23 @@ def test_conform_decimal_rounds_half_away_and_flags_overflow(spark):
 def test_format_money(spark):
     df = spark.createDataFrame([(D("76.00"),), (D("1234.50"),), (D("0.50"),), (D("-4.25"),)], "v decimal(7,2)")
     assert [r[0] for r in df.select(format_money("v")).collect()] == ["$76.00", "$1234.50", "$.50", "-$4.25"]
+
+
+def test_conform_types_rounds_flags_and_blanks(spark):
+    from wardstats.operators.constraints import conform_types
+    raw = spark.createDataFrame(
+        [(1, "MRI", "", 90, D("1.005")), (123456, "x" * 101, "ok", 1000, D("100000"))],
+        "proc_code long, proc_name string, proc_description string, proc_time int, proc_std_cost decimal(12,3)")
+    rows = conform_types(raw, PROC_CATALOG).collect()
+    assert rows[0].proc_std_cost == D("1.01") and rows[0].proc_description is None
+    assert rows[0].violations == "proc_description"
+    assert rows[1].proc_std_cost is None
+    assert rows[1].violations == "proc_code,proc_name,proc_time,proc_std_cost"
+
+
+def test_required_lookup_flags_missing_and_ambiguous(spark):
+    from wardstats.operators.rules import required_lookup
+    rows = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k long, v string")
+    got = {r.k: (r.v, r.matches, r.lookup_reason) for r in required_lookup(rows, dim, "k", ["v"]).collect()}
+    assert got == {1: ("a", 1, None), 2: (None, 2, "lookup_ambiguous"), 3: (None, 0, "lookup_missing")}

@@ -113,3 +113,36 @@ def conform_limits(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame
             .where(F.size("_v") > 0)
             .withColumn("violations", F.array_join("_v", ","))
             .drop("_v"))
+
+
+def conform_types(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Values conformed to the declared column types, with ``violations``.
+
+    Decimals are rounded to their scale (halves away from zero) and become null
+    when they overflow the precision; empty text becomes null; text longer than
+    declared and whole numbers with more digits than declared are flagged.  A
+    required value that is missing after conforming is flagged too.
+    """
+    out, checks = [], []
+    for c in contract.columns:
+        col = F.col(c.name)
+        if isinstance(c.dtype, T.DecimalType):
+            value = F.round(col, c.dtype.scale).try_cast(c.dtype)
+            bad = col.isNotNull() & value.isNull()
+        elif isinstance(c.dtype, T.StringType):
+            value = F.nullif(col.cast("string"), F.lit(""))
+            bad = F.length(value) > c.max_length if c.max_length is not None else F.lit(False)
+        elif isinstance(c.dtype, (T.LongType, T.IntegerType)):
+            value = col.try_cast(T.DecimalType(38, 0)).try_cast(c.dtype)
+            bad = col.isNotNull() & value.isNull()
+            if c.max_digits is not None:
+                bad = bad | (F.abs(value) >= F.lit(10 ** c.max_digits))
+        else:
+            value = col.try_cast(c.dtype)
+            bad = col.isNotNull() & value.isNull()
+        if c.required:
+            bad = bad | value.isNull()
+        out.append(value.alias(c.name))
+        checks.append((c.name, bad))
+    flags = limit_flags(checks)
+    return df.select(*out, F.when(F.size(flags) > 0, F.array_join(flags, ",")).alias("violations"))

@@ -65,12 +65,12 @@ def price_band_check(charges: DataFrame, catalog: DataFrame,
     the lookup before the band is tested.  The catalog side is the fixed-size
     price list, so the join does not shuffle the charges.
     """
-    looked = charges.join(catalog_lookup(catalog), "proc_code", "left")
-    reason = F.coalesce(lookup_reason(F.col("matches")),
+    looked = required_lookup(charges, catalog, "proc_code", ["proc_std_cost"])
+    reason = F.coalesce(F.col("lookup_reason"),
                         band_reason(F.col(cost_column), F.col("proc_std_cost"), tolerance))
     return (looked.withColumn("error_reason", reason)
             .withColumn("error_code", band_code(F.col("error_reason")))
-            .drop("matches"))
+            .drop("matches", "lookup_reason"))
 
 
 def latest_and_total(charges: DataFrame) -> DataFrame:
@@ -132,27 +132,42 @@ def admission_total_cost(admissions: DataFrame, charges: DataFrame,
 
 
 def settle(admissions: DataFrame, per_stay: DataFrame, admin_fee: Decimal = ADMIN_FEE,
-           max_total: Decimal = Decimal("999999.99")) -> DataFrame:
+           max_total: Decimal | None = Decimal("999999.99")) -> DataFrame:
     """The whole discharge rule on candidate stay rows.
 
     ``per_stay`` is :func:`latest_and_total` output.  Tests run in order (before
-    admission, before the latest procedure, then a bill too large for the
-    stored column); the first failure wins and a rejected row gets no new total.
+    admission, before the latest procedure, then, unless ``max_total`` is None,
+    a bill too large for the stored column); the first failure wins and a
+    rejected row gets no new total.
     """
     joined = admissions.join(per_stay, "adm_no", "left")
     total = bill(F.col("charged"), admin_fee)
-    reason = F.coalesce(
-        discharge_reason(F.col("adm_discharge"), F.col("adm_date_time"), F.col("latest_procedure")),
-        F.when(total > dec(max_total), F.lit("total_overflow")),
-    )
+    reason = discharge_reason(F.col("adm_discharge"), F.col("adm_date_time"), F.col("latest_procedure"))
+    if max_total is not None:
+        reason = F.coalesce(reason, F.when(total > dec(max_total), F.lit("total_overflow")))
     return (joined.withColumn("error_reason", reason)
             .withColumn("error_code", discharge_code(F.col("error_reason")))
             .withColumn("adm_total_cost",
-                        F.when(F.col("error_reason").isNull(), total.cast("decimal(8,2)"))
+                        F.when(F.col("error_reason").isNull(), total.try_cast("decimal(8,2)"))
                         .otherwise(F.col("adm_total_cost")))
             .drop("latest_procedure", "charges", "charged"))
 
 
+def required_lookup(rows: DataFrame, dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each row with ``columns`` fetched from the one ``dim`` row holding its key.
+
+    ``matches`` counts the dimension rows with that key; when it is not exactly
+    one the fetched columns are null and ``lookup_reason`` says why.  The
+    dimension is grouped by key first, so input rows are never multiplied.
+    """
+    grouped = dim.groupBy(key).agg(F.count(F.lit(1)).alias("matches"),
+                                   *[F.max(c).alias(c) for c in columns])
+    single = grouped.select(key, "matches", *[F.when(F.col("matches") == 1, F.col(c)).alias(c) for c in columns])
+    return (rows.join(single, key, "left")
+            .withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)).cast("long"))
+            .withColumn("lookup_reason", lookup_reason(F.col("matches"))))
+
+
 def split_rejects(checked: DataFrame, mode: str = "quarantine") -> tuple[DataFrame, DataFrame]:
     """``(accepted, rejected)`` by ``error_reason``.
 

@@ -6,8 +6,7 @@ per_stay AS (SELECT adm_no, max(adprc_date_time) AS latest, sum(adprc_pat_cost +
 e AS (SELECT DISTINCT * FROM discharge_feed),
 j AS (SELECT e.feed_seq, e.adm_no, e.adm_discharge,
              CASE WHEN e.adm_discharge < s.adm_date_time THEN 'before_admission'
-                  WHEN e.adm_discharge < p.latest THEN 'before_last_procedure'
-                  WHEN 50.00 + coalesce(p.charged, 0) > 999999.99 THEN 'total_overflow' END AS reason,
+                  WHEN e.adm_discharge < p.latest THEN 'before_last_procedure' END AS reason,
              50.00 + coalesce(p.charged, 0) AS total
       FROM e JOIN stays s ON s.adm_no = e.adm_no LEFT JOIN per_stay p ON p.adm_no = e.adm_no)
 SELECT feed_seq, adm_no, adm_discharge,

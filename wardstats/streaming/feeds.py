@@ -122,7 +122,8 @@ def settle_events(events: DataFrame, admission: DataFrame, adm_prc: DataFrame,
              .select("adm_no", "adm_date_time", F.col("adm_total_cost").alias("_stored_total")))
     per_stay = latest_and_total(adm_prc.join(named, "adm_no", "left_semi"))
     candidates = events.select("feed_seq", "adm_no", "adm_discharge").join(stays, "adm_no", "inner")
-    settled = settle(candidates.withColumn("adm_total_cost", F.lit(None).cast("decimal(8,2)")), per_stay, admin_fee)
+    settled = settle(candidates.withColumn("adm_total_cost", F.lit(None).cast("decimal(8,2)")), per_stay, admin_fee,
+                     max_total=None)
     return settled.select("feed_seq", "adm_no", "adm_discharge",
                           F.when(F.col("error_reason").isNull(), F.col("adm_total_cost"))
                           .cast("decimal(8,2)").alias("adm_total_cost"),
