@@ -129,13 +129,23 @@ def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: Dat
 
     Inserts are judged against the stored charges; updates against stored
     charges and accepted inserts, where an update of an inserted charge counts
-    only when it arrives after that insert."""
+    only when it arrives after that insert.  A stored charge that equals a feed
+    insert (all but the patient cost, which updates change) is that insert
+    applied by an earlier run, so the same arrival rule holds for it: merging
+    the same feed into the merged table again changes nothing."""
     stored = distinct_charges(adm_prc)
     inserts = feeds.judge_inserts(charge_feed, stored, admission, proc_catalog)
     new_rows = feeds.accepted_insert_rows(inserts)
+    same_row = ["adprc_no", "adprc_date_time", "adprc_items_cost", "adm_no", "proc_code"]
+    inserted_before = inserts.select(
+        "adprc_no", F.col("charge_time").alias("adprc_date_time"),
+        F.col("items_cost").try_cast("decimal(6,2)").alias("adprc_items_cost"), "adm_no", "proc_code",
+        arrival().alias("_arrival"))
+    stored_targets = (stored.select(*same_row).join(inserted_before, same_row, "left")
+                      .groupBy("adprc_no", "proc_code").agg(F.max("_arrival").alias("_after")))
     inserted_targets = (inserts.where(F.col("error_reason").isNull())
                         .select("adprc_no", "proc_code", arrival().alias("_after")))
-    targets = feeds.update_targets(stored).unionByName(inserted_targets)
+    targets = stored_targets.unionByName(inserted_targets)
     updates = feeds.judge_updates(charge_feed, targets, proc_catalog)
     table = feeds.apply_costs(stored.unionByName(new_rows), feeds.last_accepted_cost(updates))
     cols = ["feed_seq", "received_at", "action", "adprc_no", "error_code", "error_reason"]

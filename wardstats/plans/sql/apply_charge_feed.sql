@@ -1,5 +1,5 @@
 -- Stored charges plus accepted inserts, then the last accepted correction per charge; an update of an
--- inserted charge counts only when it arrives after the insert.
+-- inserted charge counts only when it arrives after the insert, also when that insert is already stored.
 WITH stored AS (SELECT DISTINCT * FROM adm_prc),
 f AS (SELECT DISTINCT * FROM charge_feed),
 v AS (SELECT *, upper(regexp_replace(action, '^\s+|\s+$', '', 'g')) AS verb,
@@ -39,7 +39,15 @@ new_rows AS (
            CAST(items AS DECIMAL(6, 2)) AS adprc_items_cost, adm_no, proc_code, received_at, feed_seq
     FROM ins_r WHERE reason IS NULL),
 upd AS (SELECT * FROM p WHERE verb = 'UPDATE'),
-targets AS (SELECT DISTINCT adprc_no, proc_code, CAST(NULL AS TIMESTAMP) AS r, CAST(NULL AS BIGINT) AS s FROM stored
+stored_targets AS (
+    SELECT s.adprc_no, s.proc_code,
+           arg_max(i.received_at, (i.received_at, i.feed_seq)) AS r,
+           arg_max(i.feed_seq, (i.received_at, i.feed_seq)) AS s
+    FROM (SELECT DISTINCT adprc_no, adprc_date_time, adprc_items_cost, adm_no, proc_code FROM stored) s
+    LEFT JOIN ins_r i ON i.adprc_no = s.adprc_no AND i.charge_time = s.adprc_date_time
+         AND i.items = s.adprc_items_cost AND i.adm_no = s.adm_no AND i.proc_code = s.proc_code
+    GROUP BY s.adprc_no, s.proc_code),
+targets AS (SELECT * FROM stored_targets
             UNION ALL SELECT adprc_no, proc_code, received_at, feed_seq FROM new_rows),
 pairs AS (
     SELECT u.feed_seq, u.received_at, u.adprc_no, u.pat, t.adprc_no IS NOT NULL AS hit, cat.m, cat.std
