@@ -44,3 +44,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd, name):
             spark.conf.set(k, v)
     ok, why = same_rows(*results)
     assert ok, why
+
+
+def test_tune_for_input_sizes_partitions(spark):
+    from wardstats.session import tune_for_input
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        big = tune_for_input(spark, 100 * 1024 ** 4)
+        assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+        small = tune_for_input(spark, 10 * 1024 ** 2)
+        assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

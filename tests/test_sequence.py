@@ -65,3 +65,13 @@ def test_hot_patient_chains(spark, many_partitions):
     got = {r.adm_no: (r.prev_adm_no, r.gap_hours) for r in activity.readmissions_within_30_days(df).collect()}
     assert got.keys() == readmissions.keys()
     assert all(got[k][0] == v[0] and abs(got[k][1] - v[1]) < 1e-9 for k, v in readmissions.items())
+
+
+def test_components_of_a_long_chain(spark):
+    from wardstats.operators.activity import connected_components
+    # Made-up graph: a chain 1-2-...-60 plus a separate pair 100-101 and a lone node 200.
+    nodes = spark.createDataFrame([(i,) for i in list(range(1, 61)) + [100, 101, 200]], "doctor_id long")
+    edges = [(i, i + 1) for i in range(1, 60)] + [(100, 101)]
+    links = spark.createDataFrame(edges + [(b, a) for a, b in edges], "a long, b long")
+    got = {r.node: r.label for r in connected_components(nodes, links).collect()}
+    assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100, 200: 200}

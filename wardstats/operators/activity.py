@@ -100,11 +100,12 @@ def doctor_links(admission: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: int = 1) -> DataFrame:
-    """``(node, component)`` with the component named by its smallest node.
+    """``(node, label)`` with each component labelled by its smallest node.
 
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes (at most the
-    graph's diameter in rounds).  The label table is checkpointed to the
+    Each round every node takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (pointer jumping), which
+    shortens long chains by half per round; rounds repeat until no label
+    changes.  The label table (one row per node) is checkpointed to the
     session's checkpoint folder every ``checkpoint_every`` rounds, so lineage
     stays short however many rounds are needed.
     """
@@ -113,7 +114,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
     rounds = 0
     while True:
         offered = links.join(labels, links["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        jump = hooked.select(F.col("node").alias("label"), F.col("label").alias("_up"))
+        new = (hooked.join(jump, "label", "left")
+               .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")))
         rounds += 1
         if rounds % checkpoint_every == 0:
             new = new.checkpoint(eager=True)

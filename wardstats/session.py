@@ -74,3 +74,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used: ``<shared>/wardstats/<job>/<stamp>-<id>``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/wardstats/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+MiB = 1024 * 1024
+
+
+def tune_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * MiB,
+                   max_partitions: int = 100_000) -> dict[str, str]:
+    """Size shuffles for an input of ``input_bytes`` and return what was set.
+
+    The initial shuffle partition count gives about ``partition_bytes`` per
+    partition (adaptive execution then coalesces small ones and splits skewed
+    join partitions); scans read splits of twice that size.  Only SQL settings
+    that may change at run time are touched.
+    """
+    parts = max(spark.sparkContext.defaultParallelism, min(max_partitions, input_bytes // partition_bytes + 1))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(2 * partition_bytes),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
