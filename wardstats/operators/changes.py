@@ -85,7 +85,10 @@ def settle_discharges(admission: DataFrame, adm_prc: DataFrame, discharge_feed:
     stored row.  The result depends only on the inputs, so settling twice
     gives the same table."""
     stays = distinct_stays(admission).select(*STAY_COLUMNS)
-    judged = judge_discharge_events(discharge_feed, stays, latest_and_total(adm_prc), admin_fee)
+    # Only stays named by some event need their charges summed.
+    named = discharge_feed.select("adm_no").where(F.col("adm_no").isNotNull()).distinct()
+    per_stay = latest_and_total(adm_prc.join(named, "adm_no", "left_semi"))
+    judged = judge_discharge_events(discharge_feed, stays, per_stay, admin_fee)
     accepted = judged.where(F.col("error_reason").isNull())
     last = (accepted.groupBy("adm_no")
             .agg(F.max_by(F.struct("adm_discharge", "adm_total_cost"), arrival()).alias("_last")))
@@ -106,7 +109,7 @@ def record_charges(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFr
     """Distinct stored charges plus the feed's accepted inserts, and the
     rejected inserts."""
     stored = distinct_charges(adm_prc)
-    judged = feeds.judge_inserts(charge_feed, stored, admission, proc_catalog)
+    judged = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
     table = stored.unionByName(feeds.accepted_insert_rows(judged))
     return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
 
@@ -117,7 +120,7 @@ def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
     correction per charge number, in arrival order, applied to every stored
     row with that number."""
     stored = distinct_charges(adm_prc)
-    judged = feeds.judge_updates(charge_feed, feeds.update_targets(stored), proc_catalog)
+    judged = feeds.judge_updates(charge_feed, feeds.update_targets(adm_prc, charge_feed), proc_catalog)
     table = feeds.apply_costs(stored, feeds.last_accepted_cost(judged))
     return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
 
@@ -134,14 +137,15 @@ def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: Dat
     applied by an earlier run, so the same arrival rule holds for it: merging
     the same feed into the merged table again changes nothing."""
     stored = distinct_charges(adm_prc)
-    inserts = feeds.judge_inserts(charge_feed, stored, admission, proc_catalog)
+    inserts = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
     new_rows = feeds.accepted_insert_rows(inserts)
     same_row = ["adprc_no", "adprc_date_time", "adprc_items_cost", "adm_no", "proc_code"]
     inserted_before = inserts.select(
         "adprc_no", F.col("charge_time").alias("adprc_date_time"),
         F.col("items_cost").try_cast("decimal(6,2)").alias("adprc_items_cost"), "adm_no", "proc_code",
         arrival().alias("_arrival"))
-    stored_targets = (stored.select(*same_row).join(inserted_before, same_row, "left")
+    named = stored.select(*same_row).join(feeds.updated_numbers(charge_feed), "adprc_no", "left_semi")
+    stored_targets = (named.join(inserted_before, same_row, "left")
                       .groupBy("adprc_no", "proc_code").agg(F.max("_arrival").alias("_after")))
     inserted_targets = (inserts.where(F.col("error_reason").isNull())
                         .select("adprc_no", "proc_code", arrival().alias("_after")))

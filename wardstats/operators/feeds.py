@@ -91,14 +91,22 @@ def _first_reason(tests: list[tuple[str, Column]]) -> Column:
 
 def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
     """Insert rows with ``error_reason`` / ``error_code`` against the stored
-    charges, stays and price list.  Within the feed, insert rows sharing a
+    charges, stays and price list (repeated stored rows do not matter here).  Within the feed, insert rows sharing a
     charge number, or a time with a stay, reject each other."""
     rows = _prepared(feed).where(F.col("verb") == "INSERT")
-    stored = charges.select(*CHARGE_COLUMNS)
-    stored_nos = stored.select("adprc_no").distinct().withColumn("_no_stored", F.lit(True))
-    stored_slots = (stored.select(F.col("adprc_date_time").alias("charge_time"), "adm_no").distinct()
+    # Only stored keys that some insert names can collide; the semi joins keep
+    # the scans of the large stored tables from being shuffled whole.
+    named_nos = rows.select("adprc_no").where(F.col("adprc_no").isNotNull()).distinct()
+    named_slots = (rows.select("charge_time", "adm_no")
+                   .where(F.col("charge_time").isNotNull() & F.col("adm_no").isNotNull()).distinct())
+    named_stays = rows.select("adm_no").where(F.col("adm_no").isNotNull()).distinct()
+    stored_nos = (charges.select("adprc_no").join(named_nos, "adprc_no", "left_semi").distinct()
+                  .withColumn("_no_stored", F.lit(True)))
+    stored_slots = (charges.select(F.col("adprc_date_time").alias("charge_time"), "adm_no")
+                    .join(named_slots, ["charge_time", "adm_no"], "left_semi").distinct()
                     .withColumn("_slot_stored", F.lit(True)))
-    stays = admission.select("adm_no").distinct().withColumn("_stay", F.lit(True))
+    stays = (admission.select("adm_no").join(named_stays, "adm_no", "left_semi").distinct()
+             .withColumn("_stay", F.lit(True)))
     nos_in_feed = rows.groupBy("adprc_no").agg(F.count(F.lit(1)).alias("_no_feed"))
     slots_in_feed = rows.groupBy("charge_time", "adm_no").agg(F.count(F.lit(1)).alias("_slot_feed"))
     j = (rows.join(catalog_lookup(proc_catalog), "proc_code", "left")
@@ -129,9 +137,20 @@ def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, pro
                     "charge_time", "pat_cost", "items_cost", "error_code", "error_reason"))
 
 
-def update_targets(charges: DataFrame) -> DataFrame:
-    """Stored charges an update may name: number, procedure, and no arrival limit."""
-    return (charges.select("adprc_no", "proc_code").distinct()
+def updated_numbers(feed: DataFrame) -> DataFrame:
+    """The distinct charge numbers that feed updates name."""
+    return (_prepared(feed).where(F.col("verb") == "UPDATE").select("adprc_no")
+            .where(F.col("adprc_no").isNotNull()).distinct())
+
+
+def update_targets(charges: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Stored charges an update may name: number, procedure, and no arrival
+    limit.  Given the feed, only charges some update names are kept (a semi
+    join against the feed's numbers, so the stored table is not shuffled whole)."""
+    pairs = charges.select("adprc_no", "proc_code")
+    if feed is not None:
+        pairs = pairs.join(updated_numbers(feed), "adprc_no", "left_semi")
+    return (pairs.distinct()
             .withColumn("_after", F.lit(None).cast("struct<received_at:timestamp_ntz,feed_seq:bigint>")))
 
 
@@ -180,7 +199,7 @@ def feed_rejects(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc
                  .select("feed_seq", "action", "adprc_no", "adm_no", "proc_code",
                          F.lit(None).cast("int").alias("error_code"), F.lit("bad_action").alias("error_reason")))
     inserts = judge_inserts(feed, charges, admission, proc_catalog)
-    updates = judge_updates(feed, update_targets(charges), proc_catalog)
+    updates = judge_updates(feed, update_targets(charges, feed), proc_catalog)
     cols = ["feed_seq", "action", "adprc_no", "adm_no", "proc_code", "error_code", "error_reason"]
     feed_cols = distinct_feed(feed).select("feed_seq", "proc_code")
     refused_updates = (updates.where(F.col("error_reason").isNotNull()).drop("proc_code")

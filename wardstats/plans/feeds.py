@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardstats.functions.times import elapsed_seconds
 from wardstats.operators import feeds as ops
-from wardstats.operators.reports import distinct_charges
 from wardstats.sources.tables import Tables
 
 
@@ -21,7 +20,7 @@ def parse_charge_times(spark: SparkSession, location: str) -> DataFrame:
 
 def charge_feed_rejects(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    return ops.feed_rejects(t.charge_feed, distinct_charges(t.adm_prc), t.admission, t.proc_catalog)
+    return ops.feed_rejects(t.charge_feed, t.adm_prc, t.admission, t.proc_catalog)
 
 
 def feed_arrival_delays(spark: SparkSession, location: str) -> DataFrame:
