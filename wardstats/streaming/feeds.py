@@ -79,7 +79,7 @@ def label_inserts(rows: DataFrame, proc_catalog: DataFrame) -> DataFrame:
     """Insert rows labelled accepted or rejected by the price band."""
     inserts = rows.where(normalized_verb("action") == "INSERT")
     cost = F.round("adprc_pat_cost", 2).cast("decimal(13,2)")
-    looked = inserts.join(F.broadcast(catalog_lookup(proc_catalog)), "proc_code", "left")
+    looked = inserts.join(catalog_lookup(proc_catalog), "proc_code", "left")
     reason = F.coalesce(
         F.when(F.col("proc_code").isNull() | F.col("matches").isNull() | (F.col("matches") != 1),
                F.lit("lookup_missing")),
@@ -92,7 +92,8 @@ def label_inserts(rows: DataFrame, proc_catalog: DataFrame) -> DataFrame:
 
 def start_charge_gate(spark: SparkSession, source: str, proc_catalog: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Label arriving charge inserts; the price list is a static (broadcast) side."""
+    """Label arriving charge inserts against the price list (a static side, which
+    Spark broadcasts when its measured size is under the broadcast threshold)."""
     rows = read_feed_stream(spark, source, CHARGE_FEED.schema, max_files)
     writer = (label_inserts(rows, proc_catalog).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
