@@ -47,10 +47,6 @@ def month_text(ts: Column | str) -> Column:
     return F.substring(_c(ts).cast("string"), 1, 7)
 
 
-def truncate_to_minute(ts: Column | str) -> Column:
-    return F.date_trunc("minute", _c(ts)).cast("timestamp_ntz")
-
-
 def parse_twelve_hour(text: Column | str) -> Column:
     """Parse ``dd/MON/yyyy hh:mm:ss AM`` text to a wall time, or null.
 

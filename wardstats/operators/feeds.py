@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions.money import conform_decimal
+from wardstats.functions.money import conform_decimal, fits_decimal
 from wardstats.functions.text import normalized_verb
 from wardstats.functions.times import parse_twelve_hour
 from wardstats.operators.rules import band_code, band_reason, catalog_lookup
@@ -77,10 +77,6 @@ def _prepared(feed: DataFrame) -> DataFrame:
         F.round("adprc_items_cost", 2).alias("items_cost"))
 
 
-def _fits(col: str, precision: int) -> Column:
-    return F.col(col).isNull() | F.col(col).try_cast(f"decimal({precision},2)").isNotNull()
-
-
 def _first_reason(tests: list[tuple[str, Column]]) -> Column:
     expr = None
     for reason, failed in tests:
@@ -123,7 +119,7 @@ def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, pro
            | (F.col("charge_time").isNotNull() & (F.coalesce(F.col("_slot_feed"), F.lit(0)) > 1)))
     reason = _first_reason([
         ("bad_timestamp", F.col("time_text").isNotNull() & F.col("charge_time").isNull()),
-        ("overflow", ~_fits("pat_cost", 7) | ~_fits("items_cost", 6)),
+        ("overflow", ~fits_decimal("pat_cost", 7, 2) | ~fits_decimal("items_cost", 6, 2)),
         ("lookup_missing", F.col("proc_code").isNull() | F.col("matches").isNull() | (F.col("matches") != 1)),
         ("above_band", band == "above_band"),
         ("below_band", band == "below_band"),
@@ -171,7 +167,7 @@ def judge_updates(feed: DataFrame, targets: DataFrame, proc_catalog: DataFrame)
     band = band_reason(F.col("pat_cost"), F.col("proc_std_cost"))
     matched = F.col("_hit")
     reason = _first_reason([
-        ("overflow", ~_fits("pat_cost", 7)),
+        ("overflow", ~fits_decimal("pat_cost", 7, 2)),
         ("lookup_missing", matched & (F.col("matches").isNull() | (F.col("matches") != 1))),
         ("above_band", matched & (band == "above_band")),
         ("below_band", matched & (band == "below_band")),

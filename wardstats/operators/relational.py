@@ -19,11 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows kept once."""
-    return df.distinct()
-
-
 def distinct_by_key(df: DataFrame, *key: str) -> DataFrame:
     """One row per key for tables whose rows with equal keys are copies.
 
