@@ -159,3 +159,35 @@ def item_stock_shortfall(item: DataFrame, item_treatment: DataFrame) -> DataFram
             .where(F.col("max_qty_used") > F.col("item_stock"))
             .select("item_code", "item_description", "item_stock", "max_qty_used",
                     (F.col("max_qty_used") - F.col("item_stock")).cast("int").alias("shortfall")))
+
+
+def charges_outside_stay(adm_prc: DataFrame, admission: DataFrame) -> DataFrame:
+    """Charges dated before their stay's admission or after its discharge, with
+    how many whole minutes outside the stay they fall.  An audit listing, not a
+    rule: such charges stay valid."""
+    stays = distinct_stays(admission).select("adm_no", "adm_date_time", "adm_discharge")
+    joined = distinct_charges(adm_prc).join(stays, "adm_no", "inner")
+    before = F.col("adprc_date_time") < F.col("adm_date_time")
+    after = F.col("adm_discharge").isNotNull() & (F.col("adprc_date_time") > F.col("adm_discharge"))
+    position = F.when(before, F.lit("before_admission")).when(after, F.lit("after_discharge"))
+    gap = F.when(before, F.timestamp_diff("MINUTE", F.col("adprc_date_time"), F.col("adm_date_time"))) \
+        .otherwise(F.timestamp_diff("MINUTE", F.col("adm_discharge"), F.col("adprc_date_time")))
+    return (joined.where(before | after)
+            .select("adprc_no", "adm_no", "proc_code", "adprc_date_time", "adm_date_time", "adm_discharge",
+                    position.alias("position"), gap.cast("long").alias("minutes_outside")))
+
+
+def monthly_billing(admission: DataFrame, adm_prc: DataFrame, admin_fee: Decimal = ADMIN_FEE) -> DataFrame:
+    """Per month of discharge: stays closed, their charges, the total of their
+    recomputed bills and the mean bill (rounded half away from zero)."""
+    closed = distinct_stays(admission.where(F.col("adm_discharge").isNotNull()))
+    per_stay = latest_and_total(adm_prc).select("adm_no", "charges", "charged")
+    billed = (closed.join(per_stay, "adm_no", "left")
+              .select(month_text("adm_discharge").alias("month"),
+                      F.coalesce(F.col("charges"), F.lit(0)).alias("_charges"),
+                      bill(F.col("charged"), admin_fee).alias("_bill")))
+    return (billed.groupBy("month")
+            .agg(F.count(F.lit(1)).alias("stays"), F.sum("_charges").cast("long").alias("charges"),
+                 F.sum("_bill").cast("decimal(20,2)").alias("billed"))
+            .withColumn("mean_bill", F.round(F.col("billed") / F.col("stays").cast("decimal(20,0)"), 2)
+                        .cast("decimal(14,2)")))

@@ -66,3 +66,13 @@ def item_usage_by_costcentre(spark: SparkSession, location: str) -> DataFrame:
 def item_stock_shortfall(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return ops.item_stock_shortfall(t.item, t.item_treatment)
+
+
+def charges_outside_stay(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.charges_outside_stay(t.adm_prc, t.admission)
+
+
+def monthly_billing(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return ops.monthly_billing(t.admission, t.adm_prc)
