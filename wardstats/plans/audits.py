@@ -163,10 +163,13 @@ def validate_hospital_tables(spark: SparkSession, location: str) -> DataFrame:
     for name, cols in REQUIRED.items():
         rows = distinct[name]
         sums = [F.sum(F.when(cons.missing(rows, c), 1).otherwise(0)).alias(c) for c in cols]
-        agg = rows.agg(*sums)
-        for c in cols:
-            parts.append(agg.select(F.lit(name).alias("table_name"), F.lit(f"not_null:{c}").alias("rule"),
-                                    F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations")))
+        # One pass counts every required column; the counts are then turned into rows.
+        per_rule = F.explode(F.array(*[
+            F.struct(F.lit(f"not_null:{c}").alias("rule"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("n"))
+            for c in cols]))
+        parts.append(rows.agg(*sums).select(per_rule.alias("r"))
+                     .select(F.lit(name).alias("table_name"), F.col("r.rule").alias("rule"),
+                             F.col("r.n").alias("violations")))
     for name, key in NATURAL_KEYS:
         rows = distinct[name]
         keyed = rows.withColumn("_key", cons.key_text(rows, list(key))).where(F.col("_key").isNotNull())
