@@ -259,3 +259,14 @@ def test_required_lookup_flags_missing_and_ambiguous(spark):
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "k long, v string")
     got = {r.k: (r.v, r.matches, r.lookup_reason) for r in required_lookup(rows, dim, "k", ["v"]).collect()}
     assert got == {1: ("a", 1, None), 2: (None, 2, "lookup_ambiguous"), 3: (None, 0, "lookup_missing")}
+
+
+def test_strict_mode_refuses_the_whole_batch(spark, seed):
+    admission, catalog, adm_prc, _ = seed
+    bad = charges(spark, [(2611, dt(2021, 7, 1, 17), D("0"), D("0"), 100010, 32266)])
+    checked = rules.price_band_check(adm_prc.unionByName(bad), catalog)
+    with pytest.raises(ValueError, match="below_band"):
+        rules.split_rejects(checked, "strict")
+    accepted, rejected = rules.split_rejects(checked, "quarantine")
+    assert (accepted.count(), rejected.count()) == (3, 1)
+    rules.split_rejects(rules.price_band_check(adm_prc, catalog), "strict")

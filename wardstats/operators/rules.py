@@ -177,10 +177,16 @@ def split_rejects(checked: DataFrame, mode: str = "quarantine") -> tuple[DataFra
     """
     rejected = checked.where(F.col("error_reason").isNotNull())
     accepted = checked.where(F.col("error_reason").isNull()).drop("error_code", "error_reason")
+    enforce_mode(rejected, mode)
+    return accepted, rejected
+
+
+def enforce_mode(rejected: DataFrame, mode: str) -> None:
+    """In ``strict`` mode, fail when ``rejected`` holds any row (one action that
+    stops at the first row found); ``quarantine`` accepts the rest."""
     if mode == "strict":
-        if not rejected.isEmpty():
-            first = rejected.select("error_reason").first()
+        first = rejected.select("error_reason").first()
+        if first is not None:
             raise ValueError(f"batch refused: {first['error_reason']}")
     elif mode != "quarantine":
         raise ValueError(f"unknown mode {mode!r}")
-    return accepted, rejected
