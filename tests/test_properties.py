@@ -59,3 +59,21 @@ def test_tune_for_input_sizes_partitions(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["charge_listing", "stay_lengths", "long_stays", "parse_charge_times", "daily_census",
+                                  "feed_arrival_delays", "admissions_in_window", "readmissions_within_30_days",
+                                  "readmission_episodes", "unique_violations", "price_differential_by_month",
+                                  "charges_outside_stay", "monthly_billing", "doctor_workload", "record_charges",
+                                  "stream_charge_volume_by_hour", "nth_highest_charge"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd, name):
+    from tests.conftest import duck
+    from wardstats.plans import reference_sql
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = job(name)(spark, odd).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    ok, why = same_rows(rows, duck(odd).execute(reference_sql(name)).fetchall())
+    assert ok, why

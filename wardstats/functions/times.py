@@ -22,9 +22,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def wall_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall time, reading the wall clock as
+    is.  Built from the date and the clock parts, which do not depend on the
+    session time zone (``timestampdiff`` on wall times does, across daylight
+    saving changes)."""
+    c = _c(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(SECONDS_PER_DAY) + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    return wall_seconds(end) - wall_seconds(start)
+
+
+def add_seconds(ts: Column | str, seconds: Column) -> Column:
+    """A wall time moved by a number of seconds, without any time zone."""
+    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
 def whole_days(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.functions.money import charge_total, mean_minus
-from wardstats.functions.times import minute_text, month_text
+from wardstats.functions.times import elapsed_seconds, minute_text, month_text
 from wardstats.operators.relational import nth_largest_per_group, top_distinct_values
 from wardstats.operators.reports import distinct_charges, distinct_stays
 from wardstats.operators.rules import ADMIN_FEE, band_reason, bill, latest_and_total
@@ -170,8 +170,8 @@ def charges_outside_stay(adm_prc: DataFrame, admission: DataFrame) -> DataFrame:
     before = F.col("adprc_date_time") < F.col("adm_date_time")
     after = F.col("adm_discharge").isNotNull() & (F.col("adprc_date_time") > F.col("adm_discharge"))
     position = F.when(before, F.lit("before_admission")).when(after, F.lit("after_discharge"))
-    gap = F.when(before, F.timestamp_diff("MINUTE", F.col("adprc_date_time"), F.col("adm_date_time"))) \
-        .otherwise(F.timestamp_diff("MINUTE", F.col("adm_discharge"), F.col("adprc_date_time")))
+    gap = F.floor(F.when(before, elapsed_seconds("adprc_date_time", "adm_date_time"))
+                  .otherwise(elapsed_seconds("adm_discharge", "adprc_date_time")) / F.lit(60))
     return (joined.where(before | after)
             .select("adprc_no", "adm_no", "proc_code", "adprc_date_time", "adm_date_time", "adm_discharge",
                     position.alias("position"), gap.cast("long").alias("minutes_outside")))
