@@ -2,6 +2,7 @@
 
     python -m wardstats long_stays /data/hospital --show 20
     python -m wardstats price_band_check /data/hospital --out /data/reports/band.parquet
+    python -m wardstats max_item_usage /data/hospital --explain
 
 The job's result is shown or written as Parquet (to a path that must not exist).
 """
@@ -33,10 +34,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
     spark = local_session(cores=args.cores)
     result = find_job(args.job)(spark, args.location)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
