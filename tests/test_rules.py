@@ -270,3 +270,17 @@ def test_strict_mode_refuses_the_whole_batch(spark, seed):
     accepted, rejected = rules.split_rejects(checked, "quarantine")
     assert (accepted.count(), rejected.count()) == (3, 1)
     rules.split_rejects(rules.price_band_check(adm_prc, catalog), "strict")
+
+
+def test_mean_comparison_on_empty_and_exact_ties(spark):
+    from wardstats.operators.relational import compare_with_mean
+    empty = spark.createDataFrame([], "v decimal(7,2)")
+    assert compare_with_mean(empty, "v", "below").count() == 0
+    # Mean of 1.00, 2.00, 3.00 is exactly 2.00: neither side takes 2.00.
+    df = spark.createDataFrame([(D("1.00"),), (D("2.00"),), (D("3.00"),)], "v decimal(7,2)")
+    assert [r.v for r in compare_with_mean(df, "v", "below").collect()] == [D("1.00")]
+    assert [r.v for r in compare_with_mean(df, "v", "above").collect()] == [D("3.00")]
+    # Mean of -1, -2 is -1.5: -2 is below, -1 above.
+    ints = spark.createDataFrame([(-1,), (-2,)], "v long")
+    assert [r.v for r in compare_with_mean(ints, "v", "below").collect()] == [-2]
+    assert [r.v for r in compare_with_mean(ints, "v", "above").collect()] == [-1]

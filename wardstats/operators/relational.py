@@ -5,8 +5,9 @@ collects.  The helpers encode decisions that keep plans right at scale:
 
 * repeats are removed with an aggregate (map-side combine first, so a hot
   group of copies is collapsed before the shuffle);
-* whole-table means are compared by cross-multiplying with a one-row scalar
-  subquery, never by rounding the mean and never with a cross join;
+* whole-table means are compared exactly through one scalar subquery (a
+  floor or ceiling of the mean in whole units), never by rounding the mean
+  and never with a cross join;
 * "how many distinct values are greater" uses a top-n of distinct values, whose
   size is bounded by ``n`` and so may be broadcast.
 """
@@ -17,6 +18,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def distinct_by_key(df: DataFrame, *key: str) -> DataFrame:
@@ -46,23 +48,37 @@ def wall_time(value: datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
-def sum_and_count(df: DataFrame, value: Column) -> Column:
-    """A one-row scalar subquery holding ``struct(total, n)`` of non-null values."""
-    return df.select(F.struct(F.sum(value).alias("total"), F.count(value).alias("n"))).scalar()
+def _units(df: DataFrame, value: Column) -> tuple[Column, int]:
+    """The value as a whole number of its smallest unit (cents for money)."""
+    dtype = df.select(value.alias("_v")).schema["_v"].dataType
+    scale = dtype.scale if isinstance(dtype, T.DecimalType) else 0
+    return (value * F.lit(10 ** scale)).cast("long"), scale
 
 
 def compare_with_mean(df: DataFrame, value: str | Column, side: str, over: DataFrame | None = None) -> DataFrame:
     """Rows whose value is strictly below (``side="below"``) or above the mean.
 
-    The mean is over non-null values of ``over`` (default ``df``).  The test is
-    ``value * n < total`` (or ``>``), which is exact for decimals and integers.
+    The mean is over the non-null values of ``over`` (default ``df``), taken
+    exactly: values are counted in whole units of their scale, and for a whole
+    number ``x`` and a mean ``t / n``, ``x > t / n`` holds exactly when
+    ``x > floor(t / n)`` and ``x < t / n`` exactly when ``x < ceil(t / n)``.
+    That bound is one number computed by one scalar subquery, so the mean's
+    input is aggregated once, and nothing is rounded.
     """
     v = F.col(value) if isinstance(value, str) else value
-    stats = sum_and_count(over if over is not None else df, v)
-    lhs = v * stats.getField("n")
-    total = stats.getField("total")
-    cond = lhs < total if side == "below" else lhs > total
-    return df.where(cond)
+    source = over if over is not None else df
+    units, _ = _units(df, v)
+    src_units, _ = _units(source, v)
+    total, n = F.sum(src_units), F.count(src_units)
+    if side == "above":
+        bound = (total - F.pmod(total, n)) / n            # floor(t / n), exact: divisible
+        cond_bound = source.select(bound.cast("long").alias("b")).scalar()
+        return df.where(units > cond_bound)
+    if side == "below":
+        bound = (total + F.pmod(-total, n)) / n           # ceil(t / n), exact: divisible
+        cond_bound = source.select(bound.cast("long").alias("b")).scalar()
+        return df.where(units < cond_bound)
+    raise ValueError(f"side must be 'above' or 'below', not {side!r}")
 
 
 def top_distinct_values(df: DataFrame, value: str | Column, n: int, name: str = "value") -> DataFrame:
