@@ -173,7 +173,10 @@ def nth_highest_charge(adm_prc: DataFrame, admission: DataFrame, patient: DataFr
     charges = distinct_charges(adm_prc).withColumn("total_cost", charge_total())
     target = top_distinct_values(charges, "total_cost", n, "total_cost").where(F.col("greater") == n - 1)
     hits = charges.join(F.broadcast(target.select("total_cost")), "total_cost", "left_semi")
-    stays = distinct_stays(admission).select("adm_no", "patient_id")
+    # Only the stays of the few hits are read past the scan: the semi join
+    # filters the stay table before its copies are dropped.
+    named = hits.select("adm_no").distinct()
+    stays = distinct_stays(admission.join(named, "adm_no", "left_semi")).select("adm_no", "patient_id")
     return (hits.join(stays, "adm_no", "inner")
             .join(patient.select("patient_id"), "patient_id", "inner")
             .orderBy("adprc_no", "adm_no", "adprc_date_time")
