@@ -1,0 +1,2 @@
+-- Item-use quantities as integer text.
+SELECT adprc_no, item_code, CAST(it_qty_used AS VARCHAR) AS quantity FROM item_treatment
