@@ -284,3 +284,29 @@ def test_mean_comparison_on_empty_and_exact_ties(spark):
     ints = spark.createDataFrame([(-1,), (-2,)], "v long")
     assert [r.v for r in compare_with_mean(ints, "v", "below").collect()] == [-2]
     assert [r.v for r in compare_with_mean(ints, "v", "above").collect()] == [-1]
+
+
+def test_exact_means_match_python_decimals(spark, odd):
+    from decimal import getcontext
+
+    from tests.conftest import duck
+    from wardstats.plans import primitives
+    getcontext().prec = 40
+    con = duck(odd)
+    costs = [c for (c,) in con.execute("SELECT proc_std_cost FROM proc_catalog WHERE proc_std_cost IS NOT NULL").fetchall()]
+    row = primitives.global_avg(spark, odd).collect()[0]
+    assert row.procedures == len(costs)
+    assert abs(row.mean_std_cost - sum(costs) / len(costs)) < D("1e-20")
+    per_proc = {}
+    for code, cost in con.execute("SELECT proc_code, adprc_pat_cost FROM (SELECT DISTINCT * FROM adm_prc) "
+                                  "WHERE adprc_pat_cost IS NOT NULL").fetchall():
+        per_proc.setdefault(code, []).append(cost)
+    got = {r.proc_code: (r.mean_cost, r.charges) for r in primitives.group_avg(spark, odd).collect()}
+    for code, values in per_proc.items():
+        mean, n = got[code]
+        assert n == len(values) and abs(mean - sum(values) / len(values)) < D("1e-20")
+    days = {a: s for a, s in con.execute(
+        "SELECT adm_no, date_diff('second', adm_date_time, adm_discharge) FROM (SELECT DISTINCT * FROM admission) "
+        "WHERE adm_discharge IS NOT NULL").fetchall()}
+    for r in primitives.elapsed_days(spark, odd).collect():
+        assert abs(r.days - D(days[r.adm_no]) / 86400) < D("1e-10")

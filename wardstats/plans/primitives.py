@@ -273,7 +273,7 @@ def elapsed_days(spark: SparkSession, location: str) -> DataFrame:
     """Closed stays' length in fractional days (seconds exact, then divided)."""
     closed = distinct_stays(Tables(spark, location).admission.where(F.col("adm_discharge").isNotNull()))
     seconds = elapsed_seconds("adm_date_time", "adm_discharge")
-    return closed.select("adm_no", (seconds.cast("decimal(20,0)") / F.lit(86400)).alias("days"))
+    return closed.select("adm_no", (seconds.cast("decimal(20,10)") / F.lit(86400)).alias("days"))
 
 
 def floor_value(spark: SparkSession, location: str) -> DataFrame:
