@@ -26,6 +26,7 @@ def charges(spark, rows):
 
 @pytest.fixture(scope="module")
 def seed(spark):
+    # Made up for the tests: three stays, five procedures, three charges and three patients.
     admission = stays(spark, [
         (100010, dt(2021, 7, 1, 8), dt(2021, 7, 8, 11), D("957.81"), 1, 1),
         (100020, dt(2021, 7, 1, 8), dt(2021, 7, 3, 11), D("50.00"), 2, 1),
