@@ -164,6 +164,7 @@ def test_settling_twice_changes_nothing(spark, seed):
 
 
 def test_two_specialities_with_one_description_fail(spark):
+    # A made-up doctor and specialities.
     doctor = spark.createDataFrame([(1, "Dr", "A", "B", "1")], "doctor_id bigint, doctor_title string, "
                                    "doctor_fname string, doctor_lname string, doctor_phone string")
     bridge = spark.createDataFrame([(1, 7)], "doctor_id bigint, spec_code bigint")
@@ -176,6 +177,7 @@ def test_two_specialities_with_one_description_fail(spark):
 
 
 def test_admission_window_edges(spark):
+    # Made-up stays, patient and doctor.
     admission = stays(spark, [
         (1, dt(2021, 9, 11, 9, 59, 59), None, None, 1, 1), (2, dt(2021, 9, 11, 10, 0, 0), None, None, 1, 1),
         (3, dt(2021, 9, 14, 18, 0, 59), None, None, 1, 1), (4, dt(2021, 9, 14, 18, 1, 0), None, None, 1, 1)])
