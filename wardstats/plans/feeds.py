@@ -11,14 +11,17 @@ from wardstats.sources.tables import Tables
 
 
 def conform_charge_feed(spark: SparkSession, location: str) -> DataFrame:
+    """Feed values in the declared charge types, naming the costs that overflow."""
     return ops.conform_charge_feed(Tables(spark, location).charge_feed)
 
 
 def parse_charge_times(spark: SparkSession, location: str) -> DataFrame:
+    """Feed time text parsed to wall times; text that cannot be read is marked."""
     return ops.parse_charge_times(Tables(spark, location).charge_feed)
 
 
 def charge_feed_rejects(spark: SparkSession, location: str) -> DataFrame:
+    """Every refused feed row with the first rule it breaks."""
     t = Tables(spark, location)
     return ops.feed_rejects(t.charge_feed, t.adm_prc, t.admission, t.proc_catalog)
 
