@@ -19,12 +19,14 @@ STAY_COLUMNS = ["adm_no", "adm_date_time", "adm_discharge", "adm_total_cost", "p
 
 def price_band_check(spark: SparkSession, location: str,
                      tolerance: Decimal = rules.BAND_TOLERANCE) -> DataFrame:
+    """Every charge checked against 0.8 and 1.2 times its procedure's standard cost."""
     t = Tables(spark, location)
     checked = rules.price_band_check(distinct_charges(t.adm_prc), t.proc_catalog, tolerance)
     return checked.select(*CHARGE_COLUMNS, "proc_std_cost", "error_code", "error_reason")
 
 
 def charge_procedure_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """Charges whose procedure code does not match exactly one price-list entry."""
     t = Tables(spark, location)
     lookup = rules.catalog_lookup(t.proc_catalog).select("proc_code", "matches")
     return (distinct_charges(t.adm_prc).join(lookup, "proc_code", "left")
@@ -34,11 +36,13 @@ def charge_procedure_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 
 def discharge_after_admission(spark: SparkSession, location: str) -> DataFrame:
+    """Every stay, flagged when its discharge is earlier than its admission."""
     stays = distinct_stays(Tables(spark, location).admission)
     return rules.discharge_after_admission(stays).select(*STAY_COLUMNS, "error_code", "error_reason")
 
 
 def discharge_after_last_procedure(spark: SparkSession, location: str) -> DataFrame:
+    """Every stay, flagged when its discharge is earlier than its latest procedure."""
     t = Tables(spark, location)
     checked = rules.discharge_after_last_procedure(distinct_stays(t.admission), t.adm_prc)
     return checked.select("adm_no", "adm_date_time", "adm_discharge", "latest_procedure",
@@ -47,12 +51,14 @@ def discharge_after_last_procedure(spark: SparkSession, location: str) -> DataFr
 
 def admission_total_cost(spark: SparkSession, location: str,
                          admin_fee: Decimal = rules.ADMIN_FEE) -> DataFrame:
+    """Each stay's bill recomputed: the admin fee plus the costs of all its charges."""
     t = Tables(spark, location)
     totals = rules.admission_total_cost(distinct_stays(t.admission), t.adm_prc, admin_fee)
     return totals.select("adm_no", "charges", "adm_total_cost")
 
 
 def stale_admission_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Discharged stays whose stored bill differs from the recomputed one."""
     t = Tables(spark, location)
     closed = distinct_stays(t.admission.where(F.col("adm_discharge").isNotNull()))
     totals = rules.admission_total_cost(closed, t.adm_prc)
@@ -65,6 +71,7 @@ def stale_admission_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_stays(spark: SparkSession, location: str) -> DataFrame:
+    """Stays not yet discharged, with their charges so far."""
     t = Tables(spark, location)
     open_ = distinct_stays(t.admission.where(F.col("adm_discharge").isNull()))
     per_stay = rules.latest_and_total(t.adm_prc).select("adm_no", "charges", "charged")
@@ -82,12 +89,14 @@ REQUIRED = {
 
 
 def not_null_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Rows missing a value in a declared required column."""
     t = Tables(spark, location)
     parts = [cons.not_null_violations(t[name], name, cols) for name, cols in REQUIRED.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Primary-key values that are null or held by several distinct rows, in every table."""
     t = Tables(spark, location)
     parts = [cons.primary_key_violations(t[name], name, CONTRACTS[name].primary_key)
              for name in HOSPITAL_TABLES]
@@ -95,12 +104,14 @@ def primary_key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unique_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Repeats of the natural keys: procedure name, and charge time with stay."""
     t = Tables(spark, location)
     return (cons.unique_violations(t.proc_catalog, "proc_catalog", ["proc_name"])
             .unionByName(cons.unique_violations(t.adm_prc, "adm_prc", ["adprc_date_time", "adm_no"])))
 
 
 def foreign_key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Charges naming a stay or a procedure that does not exist."""
     t = Tables(spark, location)
     charges = t.adm_prc
     out = []
@@ -112,6 +123,7 @@ def foreign_key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def conform_proc_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Price-list rows breaking a declared limit (code digits, text lengths, minutes)."""
     catalog = Tables(spark, location).proc_catalog
     by_name = dict(cons.contract_checks(catalog, PROC_CATALOG))
     checks = [

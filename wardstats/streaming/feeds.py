@@ -68,6 +68,7 @@ def start_feed_dedup(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 
 def stream_feed_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Run feed deduplication over the whole charge feed as a stream and return its sink."""
     run = new_run_dir(spark, "stream_feed_dedup")
     _run_to_end(start_feed_dedup(spark, stream_source(location, "charge_feed"), f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.schema(CHARGE_FEED.schema).parquet(f"{run}/sink")
@@ -101,6 +102,7 @@ def start_charge_gate(spark: SparkSession, source: str, proc_catalog: DataFrame,
 
 
 def stream_charge_gate(spark: SparkSession, location: str) -> DataFrame:
+    """Run the price-band gate over the whole charge feed as a stream and return its sink."""
     run = new_run_dir(spark, "stream_charge_gate")
     catalog = Tables(spark, location).proc_catalog
     _run_to_end(start_charge_gate(spark, stream_source(location, "charge_feed"), catalog,
@@ -148,6 +150,7 @@ def start_discharge_settlement(spark: SparkSession, source: str, admission: Data
 
 
 def stream_discharge_settlement(spark: SparkSession, location: str) -> DataFrame:
+    """Run the discharge settlement over the whole discharge feed as a stream."""
     run = new_run_dir(spark, "stream_discharge_settlement")
     t = Tables(spark, location)
     _run_to_end(start_discharge_settlement(spark, stream_source(location, "discharge_feed"), t.admission, t.adm_prc,
@@ -169,6 +172,7 @@ def hour_of(col: str) -> Column:
 
 
 def hourly_volume(rows: DataFrame) -> DataFrame:
+    """Distinct charge inserts and their delivered patient cost per hour of arrival."""
     inserts = rows.where(normalized_verb("action") == "INSERT")
     return (inserts.groupBy(hour_of("received_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("inserts"),
@@ -199,6 +203,7 @@ def current_hourly_volume(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_charge_volume_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    """Run the hourly insert volume over the whole charge feed as a stream."""
     run = new_run_dir(spark, "stream_charge_volume_by_hour")
     _run_to_end(start_charge_volume_by_hour(spark, stream_source(location, "charge_feed"),
                                             f"{run}/sink", f"{run}/checkpoint"))
