@@ -24,6 +24,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 HUB_ROUNDS = 3
+BLOCK = 512
 FLAGS = 1 << 24
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -45,47 +46,54 @@ def signature(shingles: np.ndarray, counts: np.ndarray, size: int = BANDS * ROWS
     has more than that weight.  An entry is the earliest point that falls on it,
     so points are generated in time order only until every entry has one.
     """
-    seeds, floors, widths, weights = [shingles], [np.zeros(len(shingles), np.int64)], [np.ones(len(shingles))], [counts]
-    low, rest = 1, counts > 1
-    while rest.any():
-        seeds.append(mixed(shingles[rest] + np.uint64(low)))
-        floors.append(np.full(rest.sum(), low))
-        widths.append(np.full(rest.sum(), float(low)))
-        weights.append(counts[rest])
-        low, rest = 2 * low, counts > 2 * low
-    seed, floor, width, weight = map(np.concatenate, (seeds, floors, widths, weights))
-    limit = size * (math.log(size) + 3) / counts.sum()
+    limit = size * (math.log(size) + 2) / counts.sum()
     while True:
-        times, entries, points = [], [], []
-        open_, clock, drawn = np.arange(len(seed)), np.zeros(len(seed)), 0
-        while len(open_):
-            more = min(4096, int(limit * width[open_].max()) + 2)
-            numbers = np.arange(drawn + 1, drawn + more + 1, dtype=np.uint64) * _STEP
-            point = mixed(seed[open_, None] + numbers)
-            gap = -np.log(((point >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / width[open_, None]
-            time = clock[open_, None] + np.cumsum(gap, 1)
-            choice = mixed(point)
-            inside = (time <= limit) & (floor[open_, None] + ((choice >> np.uint64(32)).astype(np.float64) / 2**32 * width[open_, None])
-                                        .astype(np.int64) < weight[open_, None])
-            times.append(time[inside])
-            entries.append((choice[inside] & np.uint64(0xFFFFFFFF)) % np.uint64(size))
-            points.append(point[inside])
-            clock[open_] = time[:, -1]
-            open_, drawn = open_[time[:, -1] <= limit], drawn + more
-        time, entry, point = map(np.concatenate, (times, entries, points))
-        order = np.argsort(-time, kind="stable")  # the earliest is written last
-        out, filled = np.zeros(size, np.uint64), np.zeros(size, bool)
-        out[entry[order]] = point[order]
-        filled[entry] = True
-        if filled.all():
+        found = [_points(shingles, counts, 0, 1, limit)]
+        low, most = 1, int(counts.max())
+        while low < most:
+            rest = counts > low
+            found.append(_points(mixed(shingles[rest] + np.uint64(low)), counts[rest], low, low, limit))
+            low *= 2
+        time, point, entry = map(np.concatenate, zip(*found, strict=True))
+        entry %= np.uint64(size)
+        first = np.full(size, np.inf)
+        np.minimum.at(first, entry, time)
+        if np.isfinite(first).all():
+            out, winner = np.empty(size, np.uint64), time == first[entry]
+            out[entry[winner]] = point[winner]
             return out
         limit *= 2
 
 
-def band_keys(entries: np.ndarray) -> np.ndarray:
-    total = np.arange(BANDS, dtype=np.uint64)
-    for column in entries.reshape(BANDS, ROWS).T:
-        total = mixed(total * _STEP + column)
+def _points(seeds: np.ndarray, counts: np.ndarray, low: int, width: int, limit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Times up to ``limit``, ids and entries of the points in the weight interval of ``width`` from ``low``."""
+    out, clock, drawn = [], np.zeros(len(seeds)), 0
+    while len(seeds):
+        more = min(4096, int(limit * width) + 1)
+        point = mixed(seeds[:, None] + np.arange(drawn + 1, drawn + more + 1, dtype=np.uint64) * _STEP)
+        time = np.log((point >> np.uint64(11)) * 2.0**-53 + 2.0**-54)
+        time *= -1 / width
+        time[:, 0] += clock
+        if more > 1:
+            time = np.cumsum(time, 1)
+        row, column = np.nonzero(time <= limit)
+        near, ids = time[row, column], point[row, column]
+        choice = mixed(ids)
+        if width > 1 or low:
+            heavy = low + ((choice >> np.uint64(32)) * (width / 2**32)).astype(np.int64) < counts[row]
+            near, ids, choice = near[heavy], ids[heavy], choice[heavy]
+        out.append((near, ids, choice & np.uint64(0xFFFFFFFF)))
+        going = time[:, -1] <= limit
+        seeds, counts, clock, drawn = seeds[going], counts[going], time[going, -1], drawn + more
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+
+def band_keys(signatures: np.ndarray) -> np.ndarray:
+    """One key per band of each signature (row)."""
+    bands = signatures.reshape(-1, BANDS, ROWS)
+    total = np.tile(np.arange(BANDS, dtype=np.uint64), (len(bands), 1))
+    for k in range(ROWS):
+        total = mixed(total * _STEP + bands[:, :, k])
     return total.view(np.int64)
 
 
@@ -109,9 +117,16 @@ def _digest(found: list[bytes]) -> bytes:
 
 @F.arrow_udf(T.StructType().add("digest", "binary").add("bands", T.ArrayType(T.LongType())))
 def _signed(texts: pa.Array) -> pa.Array:
-    found = [words(t) for t in texts.to_pylist()]
-    keys = [band_keys(signature(*multiset(f))) if f else np.empty(0, np.int64) for f in found]
-    return pa.StructArray.from_arrays([pa.array(map(_digest, found), pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["digest", "bands"])
+    digests, signatures, sizes = [], [], [0]
+    for text in texts:
+        found = words(text.as_py())
+        digests.append(_digest(found))
+        if found:
+            signatures.append(signature(*multiset(found)))
+        sizes.append(BANDS * len(signatures))
+    keys = band_keys(np.array(signatures, np.uint64))
+    bands = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(keys.ravel()))
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), bands], ["digest", "bands"])
 
 
 def _flag(digest: bytes) -> int:
@@ -125,8 +140,8 @@ def _flag_of(digests: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BooleanType())
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    pairs = zip(a.to_pylist(), b.to_pylist(), strict=True)
-    return pa.array([overlap(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= SIMILARITY for x, y in pairs], pa.bool_())
+    pairs = ((np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)) for x, y in zip(a, b, strict=True))
+    return pa.array([overlap(x, y) >= SIMILARITY for x, y in pairs], pa.bool_())
 
 
 def _profiles(docs: DataFrame, text_col: str, nodes: DataFrame) -> DataFrame:
@@ -140,8 +155,8 @@ def _profiles(docs: DataFrame, text_col: str, nodes: DataFrame) -> DataFrame:
     @F.arrow_udf(T.StructType().add("digest", "binary").add("profile", "binary"))
     def candidate(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts.to_pylist():
-            found = words(text)
+        for text in texts:
+            found = words(text.as_py())
             digest = _digest(found)
             flag = _flag(digest)
             wanted = flags.value[flag >> 3] >> (7 - (flag & 7)) & 1
@@ -164,6 +179,42 @@ def _hubs(buckets: DataFrame, order: Column) -> DataFrame:
             .select(F.greatest("node", "hub.b").alias("a"), F.least("node", "hub.b").alias("b")).distinct())
 
 
+def _first_links(both: pa.Table) -> pa.Table:
+    """Links from one block of members to another, one for each member and group that it belongs with."""
+    rest, whole = both.filter(both["outside"]), both.filter(pa.compute.invert(both["outside"]))
+    sides = [[np.frombuffer(p.as_buffer(), np.uint32) for p in t["profile"]] for t in (rest, whole)]
+    sizes = np.array([len(p) for p in sides[1]], np.int64)
+    kinds, items = np.unique(np.concatenate([np.zeros(0, np.uint32), *sides[1]]), return_inverse=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    nodes, groups = whole["node"].to_numpy(), whole["group"].to_numpy().copy()
+    found = []
+    for node, group, own in zip(rest["node"].to_numpy(), rest["group"].to_numpy(), sides[0], strict=True):
+        held = np.bincount(owner, np.isin(kinds, own)[items], len(sizes))
+        similar = np.flatnonzero((held >= SIMILARITY * (len(own) + sizes - held)) & (groups != group))
+        _, first = np.unique(groups[similar], return_index=True)
+        found += [(node, n) for n in nodes[similar[first]]]
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _remaining_links(grouped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Links of the members outside their bucket's largest group with any member of another group.
+
+    Both sides are dealt into blocks, and a task compares two blocks, so a large
+    bucket is never in one place and no pair of members becomes a row.
+    """
+    largest = (grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+               .agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")))
+    spread = grouped.join(largest, "key").withColumn("outside", F.col("group") != F.col("top.group"))
+    wholes, rests = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("top.n")) / BLOCK)
+    number = F.xxhash64("node", F.lit(-1))
+    whole = spread.select("key", "node", "group", F.lit(False).alias("outside"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), rests - 1)).alias("i"), F.pmod(number, wholes).alias("j"))
+    rest = spread.where("outside").select("key", "node", "group", "outside", F.pmod(number, rests).alias("i"),
+                                          F.explode(F.sequence(F.lit(0).cast("long"), wholes - 1)).alias("j"))
+    return whole.unionByName(rest).join(profiles, "node").groupBy("key", "i", "j").applyInArrow(_first_links, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``(id, class_id, class_size)`` for every row of ``docs``.
 
@@ -198,11 +249,10 @@ def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
         apart = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
         grouped = grouped.join(apart, "key")
         if turn < HUB_ROUNDS:
-            pairs = _hubs(grouped, F.xxhash64("node", F.lit(turn)))
+            linked = _linked(_hubs(grouped, F.xxhash64("node", F.lit(turn))), profiles)
         else:
-            others = grouped.select("key", F.col("node").alias("b"), F.col("group").alias("of"))
-            pairs = grouped.join(others, "key").where("group > of").select(F.col("node").alias("a"), "b").distinct()
-        found = kept(_linked(pairs, profiles), "links")
+            linked = _remaining_links(kept(grouped, "open_buckets"), profiles)
+        found = kept(linked, "links")
         if turn and found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)

@@ -43,8 +43,8 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        total = mixed(total * _MIX + word_hashes[k:k + n])
-    return total
+        total = total * _MIX + word_hashes[k:k + n]
+    return mixed(total)
 
 
 def raw(column: str | Column) -> Column:
