@@ -153,8 +153,9 @@ def solve_configurations(counts: np.ndarray, rate: float = 1 / 64, share: float
 def plan_sequences(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:
     """``(copies, {length: pieces})`` configurations that hold every piece exactly once.
 
-    The fractional solution is rounded up while pieces remain; what is left is
-    packed best fit first, again by whole configurations.
+    Of the fractional solution, the configurations without a gap are rounded up
+    while pieces remain; what is left is packed best fit first, again by whole
+    configurations.
     """
     left, plan = counts.copy(), []
 
@@ -166,8 +167,9 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:
                 left[n] -= copies * k
 
     fractional = solve_configurations(counts)
-    for config, times in sorted(fractional.items(), key=lambda x: (sum(x[0]), x[1], x[0]), reverse=True):
-        take(dict(Counter(config)), int(np.ceil(times)))
+    for config, times in sorted(fractional.items(), reverse=True):  # long pieces first, as they fit in the fewest places
+        if sum(config) == len(counts) - 1:
+            take(dict(Counter(config)), int(np.ceil(times)))
     while (rest := np.flatnonzero(left)).size:
         config, room = Counter(), len(counts) - 1
         while (fit := rest[:np.searchsorted(rest, room, "right")]).size:
