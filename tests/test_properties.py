@@ -53,7 +53,7 @@ def test_tune_for_input_sizes_partitions(spark):
     old = {k: spark.conf.get(k) for k in keys}
     try:
         big = tune_for_input(spark, 100 * 1024 ** 4)
-        assert int(big["spark.sql.shuffle.partitions"]) == 100_000
+        assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2) + 1
         small = tune_for_input(spark, 10 * 1024 ** 2)
         assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
     finally:

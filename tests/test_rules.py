@@ -1,6 +1,4 @@
-"""Hand-made cases for the rules and reports, including the hospital's own
-worked examples (a small seed of three stays, five procedures and three
-charges) and the edges of every comparison."""
+"""Hand-made cases for the rules and reports, and the edges of every comparison."""
 
 from datetime import datetime as dt
 from decimal import Decimal as D
@@ -12,6 +10,7 @@ from wardstats.functions.formats import days_and_hours
 from wardstats.functions.money import conform_decimal, format_money
 from wardstats.functions.times import parse_twelve_hour
 from wardstats.operators import changes, reports, rules
+from wardstats.plans import primitives
 from wardstats.sources.tables import ADM_PRC, ADMISSION, PATIENT, PROC_CATALOG
 
 
@@ -25,142 +24,104 @@ def charges(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def seed(spark):
-    # Made up for the tests: three stays, five procedures, three charges and three patients.
+def ward(spark):
+    """Three stays, a price list of four and three charges, made up for these tests."""
     admission = stays(spark, [
-        (100010, dt(2021, 7, 1, 8), dt(2021, 7, 8, 11), D("957.81"), 1, 1),
-        (100020, dt(2021, 7, 1, 8), dt(2021, 7, 3, 11), D("50.00"), 2, 1),
-        (100280, dt(2021, 10, 13, 9), None, None, 3, 1),
+        (501, dt(2022, 3, 4, 9, 30), dt(2022, 3, 16, 14, 30), D("1114.25"), 11, 4),
+        (502, dt(2022, 3, 5, 10), dt(2022, 3, 6, 8), D("50.00"), 12, 4),
+        (503, dt(2022, 4, 1, 7, 15), None, None, 13, 5),
     ])
     catalog = spark.createDataFrame([
-        (15511, "MRI", "Imaging of brain", 90, D("200.00")),
-        (17122, "Childbirth", "Caesarean section", 80, D("500.00")),
-        (32266, "Hemoglobin concentration", "Measuring oxygen carrying protein in blood", 15, D("76.00")),
-        (43556, "Vascular surgery", "Removal of varicose veins", 120, D("243.10")),
-        (65554, "Blood screen", "Full blood test", 10, D("30.00")),
+        (21001, "Knee X-ray", "Two views", 20, D("64.00")),
+        (21002, "Cast fitting", "Lower leg", 45, D("180.00")),
+        (21003, "Ligament repair", "Keyhole", 110, D("900.00")),
+        (21004, "Wound dressing", None, 10, D("18.50")),
     ], PROC_CATALOG.schema)
     adm_prc = charges(spark, [
-        (1000, dt(2021, 7, 1, 16), D("80.00"), D("0.00"), 100010, 32266),
-        (1010, dt(2021, 7, 5, 8), D("250.00"), D("547.81"), 100010, 43556),
-        (1020, dt(2021, 7, 6, 7), D("30.00"), D("0.00"), 100010, 65554),
+        (1, dt(2022, 3, 4, 12), D("70.00"), D("5.50"), 501, 21001),
+        (2, dt(2022, 3, 7, 9), D("850.00"), D("120.25"), 501, 21003),
+        (3, dt(2022, 3, 10, 8), D("18.50"), D("0.00"), 501, 21004),
     ])
-    patient = spark.createDataFrame([(1, "Ann", "Lee", None), (2, None, "Kim", None), (3, "Bo", "Park", None)],
-                                    PATIENT.schema)
+    patient = spark.createDataFrame([(11, "Mira", "Holt", None), (12, None, "Osei", None), (13, "Tuan", "Varga", None)], PATIENT.schema)
     return admission, catalog, adm_prc, patient
 
 
-def test_below_average_procedures_on_seed(seed):
-    _, catalog, _, _ = seed
-    rows = reports.below_average_procedures(catalog).collect()
-    assert [(r.proc_code, r.proced_std_cost) for r in rows] == [
-        (15511, "$200.00"), (32266, "$76.00"), (65554, "$30.00")]
-
-
-def test_long_stays_on_seed(seed):
-    admission, _, _, patient = seed
-    rows = reports.long_stays(admission, patient).collect()
-    assert [(r.adm_no, r.length_of_stay) for r in rows] == [(100010, "7 days 3.0 hour(s)")]
-
-
-def test_price_differential_on_seed(seed):
-    _, catalog, adm_prc, _ = seed
-    rows = reports.price_differential(adm_prc, catalog).collect()
-    assert [(r.proc_code, r["Procedure Price Differential"]) for r in rows] == [
-        (32266, D("4.00")), (43556, D("6.90")), (65554, D("0.00"))]
+def discharges(spark, *rows):
+    return spark.createDataFrame([(seq, at, adm_no, at) for seq, (adm_no, at) in enumerate(rows, 1)],
+                                 "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
 
 
-@pytest.mark.parametrize("n,expect", [(9, []), (1, [(1010, D("797.81"))]), (2, [(1000, D("80.00"))])])
-def test_nth_highest_charge_on_seed(seed, n, expect):
-    admission, _, adm_prc, patient = seed
-    rows = reports.nth_highest_charge(adm_prc, admission, patient, n).collect()
-    assert [(r.adprc_no, r.total_cost) for r in rows] == expect
+def test_reports_on_a_small_ward(spark, ward):
+    admission, catalog, adm_prc, patient = ward
+    cheap = reports.below_average_procedures(catalog).collect()  # the mean is 290.625
+    assert [(r.proc_code, r.proced_std_cost) for r in cheap] == [(21002, "$180.00"), (21001, "$64.00"), (21004, "$18.50")]
+    long = reports.long_stays(admission, patient).collect()
+    assert [(r.adm_no, r.length_of_stay) for r in long] == [(501, "12 days 5.0 hour(s)")]
+    gaps = reports.price_differential(adm_prc, catalog).collect()
+    assert {r.proc_code: r["Procedure Price Differential"] for r in gaps} == {21001: D("6.00"), 21003: D("-50.00"), 21004: D("0.00")}
+    for n, expected in ((1, [(2, D("970.25"))]), (2, [(1, D("75.50"))]), (4, [])):
+        found = reports.nth_highest_charge(adm_prc, admission, patient, n).collect()
+        assert [(r.adprc_no, r.total_cost) for r in found] == expected
+    no_uses = spark.createDataFrame([], "adprc_no bigint, item_code string, it_qty_used int")
+    no_items = spark.createDataFrame([], "item_code string, item_description string, item_stock int, cc_code string")
+    usage = reports.max_item_usage(no_uses, no_items, adm_prc, catalog).collect()
+    assert [(r.item_code, r.max_quan_item) for r in usage] == [("---", "---")] * 4
+
+
+def test_a_consistent_ward_breaks_no_rule(ward):
+    admission, catalog, adm_prc, _ = ward
+    for checked in (rules.price_band_check(adm_prc, catalog), rules.discharge_after_admission(admission),
+                    rules.discharge_after_last_procedure(admission, adm_prc)):
+        assert checked.where("error_reason IS NOT NULL").count() == 0
+    totals = {r.adm_no: r.adm_total_cost for r in rules.admission_total_cost(admission, adm_prc).collect()}
+    assert totals == {501: D("1114.25"), 502: D("50.00"), 503: D("50.00")}
 
 
-def test_max_item_usage_placeholders_on_seed(spark, seed):
-    _, catalog, adm_prc, _ = seed
-    empty_uses = spark.createDataFrame([], "adprc_no bigint, item_code string, it_qty_used int")
-    empty_items = spark.createDataFrame([], "item_code string, item_description string, item_stock int, cc_code string")
-    rows = reports.max_item_usage(empty_uses, empty_items, adm_prc, catalog).collect()
-    assert len(rows) == 5
-    assert all(r.item_code == "---" and r.max_quan_item == "---" for r in rows)
+@pytest.mark.parametrize("cost,proc_code,reason,code", [
+    ("51.19", 21001, "below_band", -20000), ("51.20", 21001, None, None), ("76.80", 21001, None, None),
+    ("76.81", 21001, "above_band", -20000), ("18.50", 88888, "lookup_missing", None)])
+def test_price_band_edges(spark, ward, cost, proc_code, reason, code):
+    charge = charges(spark, [(9, dt(2022, 3, 5, 15), D(cost), D("0"), 501, proc_code)])
+    row = rules.price_band_check(charge, ward[1]).collect()[0]
+    assert (row.error_reason, row.error_code) == (reason, code)
 
 
-def test_seed_has_no_violations(seed):
-    admission, catalog, adm_prc, _ = seed
-    assert rules.price_band_check(adm_prc, catalog).where("error_reason IS NOT NULL").count() == 0
-    assert rules.discharge_after_admission(admission).where("error_reason IS NOT NULL").count() == 0
-    assert rules.discharge_after_last_procedure(admission, adm_prc).where("error_reason IS NOT NULL").count() == 0
-    totals = {r.adm_no: r.adm_total_cost for r in rules.admission_total_cost(admission, adm_prc).collect()}
-    assert totals == {100010: D("957.81"), 100020: D("50.00"), 100280: D("50.00")}
+def test_stay_ending_before_it_starts_is_refused(spark, ward):
+    backwards = stays(spark, [(510, dt(2022, 5, 2, 6), dt(2022, 5, 1, 23), None)])
+    row = changes.checked_admissions(backwards, ward[2]).collect()[0]
+    assert (row.error_code, row.error_reason) == (-20000, "before_admission")
 
 
-@pytest.mark.parametrize("cost,reason", [
-    ("0", "below_band"), ("20000", "above_band"), ("60.79", "below_band"), ("60.80", None),
-    ("91.20", None), ("91.21", "above_band")])
-def test_price_band_edges(spark, seed, cost, reason):
-    _, catalog, _, _ = seed
-    charge = charges(spark, [(2611, dt(2021, 7, 1, 17), D(cost), D("0"), 100010, 32266)])
-    row = rules.price_band_check(charge, catalog).collect()[0]
-    assert row.error_reason == reason
-    assert row.error_code == (-20000 if reason else None)
+def test_discharge_waits_for_the_last_procedure(spark, ward):
+    admission, _, adm_prc, _ = ward
+    treated = adm_prc.unionByName(charges(spark, [
+        (20, dt(2022, 4, 3, 9), D("180"), D("7.25"), 503, 21002), (21, dt(2022, 4, 9, 17), D("18.50"), D("0"), 503, 21004)]))
+    settled, refused, _ = changes.settle_discharges(admission, treated, discharges(spark, (503, dt(2022, 4, 9, 16, 59))))
+    assert [(r.error_code, r.error_reason) for r in refused.collect()] == [(-20001, "before_last_procedure")]
+    assert settled.where("adm_no = 503").collect()[0].adm_discharge is None
+    settled, refused, _ = changes.settle_discharges(admission, treated, discharges(spark, (503, dt(2022, 4, 9, 17, 1))))
+    row = settled.where("adm_no = 503").collect()[0]
+    assert refused.count() == 0 and (row.adm_discharge, row.adm_total_cost) == (dt(2022, 4, 9, 17, 1), D("255.75"))
 
 
-def test_unknown_procedure_fails_lookup_first(spark, seed):
-    _, catalog, _, _ = seed
-    charge = charges(spark, [(2613, dt(2021, 7, 1, 17), D("1"), D("0"), 100010, 99999)])
-    row = rules.price_band_check(charge, catalog).collect()[0]
-    assert (row.error_reason, row.error_code) == ("lookup_missing", None)
+def test_settling_twice_changes_nothing(spark, ward):
+    admission, _, adm_prc, _ = ward
+    feed = discharges(spark, (503, dt(2022, 4, 5)), (503, dt(2022, 4, 8)))
+    once = changes.settle_discharges(admission, adm_prc, feed)[0]
+    assert sorted(once.collect()) == sorted(changes.settle_discharges(once, adm_prc, feed)[0].collect())
+    assert once.where("adm_no = 503").collect()[0].adm_discharge == dt(2022, 4, 8)
 
 
-def test_discharge_before_admission_is_refused(spark, seed):
-    _, _, adm_prc, _ = seed
-    stay = stays(spark, [(100021, dt(2021, 7, 5, 8), dt(2021, 7, 2, 11), D("50"))])
-    row = changes.checked_admissions(stay, adm_prc).collect()[0]
-    assert (row.error_code, row.error_reason) == (-20000, "before_admission")
+def test_time_text_with_a_trailing_newline_is_not_a_time(spark):
+    times = spark.createDataFrame([("05/JUL/2021  04:00:00 PM",), ("05/JUL/2021  04:00:00 PM\n",)], "t string")
+    assert [r[0] for r in times.select(parse_twelve_hour("t")).collect()] == [dt(2021, 7, 5, 16), None]
 
 
-def test_discharge_before_last_procedure_is_refused(spark, seed):
-    admission, _, adm_prc, _ = seed
-    stay = stays(spark, [(100022, dt(2021, 7, 2, 8), None, D("60"))])
-    added = adm_prc.unionByName(charges(spark, [
-        (1001, dt(2021, 7, 4, 16), D("80"), D("0"), 100022, 32266),
-        (1002, dt(2021, 7, 11, 16), D("80"), D("0"), 100022, 32266),
-        (1003, dt(2021, 7, 10, 16), D("80"), D("0"), 100280, 32266)]))
-    inserted = changes.checked_admissions(stay, added).collect()[0]
-    assert inserted.error_reason is None and inserted.adm_total_cost == D("210.00")
-    feed = spark.createDataFrame([(1, dt(2021, 7, 5, 11), 100022, dt(2021, 7, 5, 11))],
-                                 "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
-    settled, rejected, _ = changes.settle_discharges(admission.unionByName(stay), added, feed)
-    assert [(r.error_code, r.error_reason) for r in rejected.collect()] == [(-20001, "before_last_procedure")]
-    row = settled.where("adm_no = 100022").collect()[0]
-    assert row.adm_discharge is None and row.adm_total_cost == D("60.00")
-
-
-def test_discharge_sets_total(spark, seed):
-    admission, _, adm_prc, _ = seed
-    stay = stays(spark, [(100027, dt(2021, 7, 2, 8), None, None)])
-    added = adm_prc.unionByName(charges(spark, [
-        (1003, dt(2021, 7, 10, 16), D("80"), D("15"), 100027, 32266),
-        (1004, dt(2021, 7, 1, 16), D("250"), D("30"), 100027, 43556)]))
-    feed = spark.createDataFrame([(1, dt(2021, 7, 15, 11), 100027, dt(2021, 7, 15, 11))],
-                                 "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
-    settled, rejected, _ = changes.settle_discharges(admission.unionByName(stay), added, feed)
-    assert rejected.count() == 0
-    row = settled.where("adm_no = 100027").collect()[0]
-    assert (row.adm_discharge, row.adm_total_cost) == (dt(2021, 7, 15, 11), D("425.00"))
-    alone = changes.settle_discharges(admission.unionByName(stay), adm_prc, feed)[0]
-    assert alone.where("adm_no = 100027").collect()[0].adm_total_cost == D("50.00")
-
-
-def test_settling_twice_changes_nothing(spark, seed):
-    admission, _, adm_prc, _ = seed
-    feed = spark.createDataFrame([(1, dt(2021, 10, 20), 100280, dt(2021, 10, 20)),
-                                  (2, dt(2021, 10, 21), 100280, dt(2021, 10, 21))],
-                                 "feed_seq bigint, received_at timestamp_ntz, adm_no bigint, adm_discharge timestamp_ntz")
-    once = changes.settle_discharges(admission, adm_prc, feed)[0]
-    twice = changes.settle_discharges(once, adm_prc, feed)[0]
-    assert sorted(once.collect()) == sorted(twice.collect())
-    assert once.where("adm_no = 100280").collect()[0].adm_discharge == dt(2021, 10, 21)
+def test_items_are_found_by_a_word_in_their_description(spark, tmp_path):
+    texts = ["Gauze, Disposable", "Disposable cap", "Non-Disposable tray", "disposable cup", None]
+    items = spark.createDataFrame([(f"ABC{i:04}", t, 1, None) for i, t in enumerate(texts)], "item_code string, item_description string, item_stock int, cc_code string")
+    items.write.parquet(f"{tmp_path}/item.parquet")
+    assert {r.item_code for r in primitives.like_filter(spark, str(tmp_path)).collect()} == {"ABC0000", "ABC0001", "ABC0002"}
 
 
 def test_two_specialities_with_one_description_fail(spark):
@@ -195,11 +156,10 @@ def test_hours_round_without_carry(spark):
     assert got == ["2 days 23.9 hour(s)", "2 days 24.0 hour(s)", "0 days 0.1 hour(s)", "-1 days 24.0 hour(s)"]
 
 
-def test_mean_is_not_rounded_before_subtracting(spark, seed):
-    _, catalog, _, _ = seed
-    two = charges(spark, [(1, dt(2021, 1, 1), D("75.99"), D("0"), 1, 32266),
-                          (2, dt(2021, 1, 2), D("76.00"), D("0"), 1, 32266)])
-    row = reports.price_differential(two, catalog).collect()[0]
+def test_mean_is_not_rounded_before_subtracting(spark, ward):
+    two = charges(spark, [(1, dt(2022, 1, 1), D("63.99"), D("0"), 1, 21001),
+                          (2, dt(2022, 1, 2), D("64.00"), D("0"), 1, 21001)])
+    row = reports.price_differential(two, ward[1]).collect()[0]
     assert row["Procedure Price Differential"] == D("-0.01")
 
 
@@ -247,7 +207,7 @@ def test_format_money(spark):
 def test_conform_types_rounds_flags_and_blanks(spark):
     from wardstats.operators.constraints import conform_types
     raw = spark.createDataFrame(
-        [(1, "MRI", "", 90, D("1.005")), (123456, "x" * 101, "ok", 1000, D("100000"))],
+        [(1, "Eye test", "", 15, D("1.005")), (123456, "x" * 101, "ok", 1000, D("100000"))],
         "proc_code long, proc_name string, proc_description string, proc_time int, proc_std_cost decimal(12,3)")
     rows = conform_types(raw, PROC_CATALOG).collect()
     assert rows[0].proc_std_cost == D("1.01") and rows[0].proc_description is None
@@ -264,9 +224,9 @@ def test_required_lookup_flags_missing_and_ambiguous(spark):
     assert got == {1: ("a", 1, None), 2: (None, 2, "lookup_ambiguous"), 3: (None, 0, "lookup_missing")}
 
 
-def test_strict_mode_refuses_the_whole_batch(spark, seed):
-    admission, catalog, adm_prc, _ = seed
-    bad = charges(spark, [(2611, dt(2021, 7, 1, 17), D("0"), D("0"), 100010, 32266)])
+def test_strict_mode_refuses_the_whole_batch(spark, ward):
+    _, catalog, adm_prc, _ = ward
+    bad = charges(spark, [(30, dt(2022, 3, 9, 10), D("12.00"), D("0"), 501, 21001)])
     checked = rules.price_band_check(adm_prc.unionByName(bad), catalog)
     with pytest.raises(ValueError, match="below_band"):
         rules.split_rejects(checked, "strict")

@@ -15,7 +15,7 @@ SECONDS_PER_DAY = 86400
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # dd/MON/yyyy hh:mm:ss AM|PM with runs of blanks between the parts.
-TWELVE_HOUR_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) +(\d{2}):(\d{2}):(\d{2}) +([AaPp][Mm])$"
+TWELVE_HOUR_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}) +(\d{2}):(\d{2}):(\d{2}) +([AaPp][Mm])\z"
 
 
 def _c(col: Column | str) -> Column:

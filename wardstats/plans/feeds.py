@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstats.functions.times import elapsed_seconds
+from wardstats.functions.times import add_seconds, elapsed_seconds
 from wardstats.operators import feeds as ops
 from wardstats.sources.tables import Tables
 
@@ -35,5 +35,5 @@ def feed_arrival_delays(spark: SparkSession, location: str) -> DataFrame:
               .withColumn("_delay", elapsed_seconds("parsed", "received_at")))
     return (delays.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum(F.when(F.col("_delay") > 86400, 1).otherwise(0)).cast("long").alias("late_rows"),
+                 F.sum(F.when(F.col("received_at") > add_seconds("parsed", F.lit(86400)), 1).otherwise(0)).cast("long").alias("late_rows"),
                  F.floor(F.max("_delay") / F.lit(60)).cast("long").alias("max_delay_minutes")))

@@ -82,11 +82,9 @@ def comparison_filter(spark: SparkSession, location: str) -> DataFrame:
 
 
 def like_filter(spark: SparkSession, location: str, word: str = "Disposable") -> DataFrame:
-    """Items whose description ends with, contains or starts with the word
-    (case-sensitive)."""
+    """Items whose description contains the word (case-sensitive)."""
     item = Tables(spark, location).item
-    d = F.col("item_description")
-    return item.where(d.like(f"%{word}") | d.like(f"%{word}%") | d.like(f"{word}%"))
+    return item.where(F.col("item_description").contains(word))
 
 
 def minute_range(spark: SparkSession, location: str,
@@ -142,14 +140,19 @@ def semi_join(spark: SparkSession, location: str) -> DataFrame:
 
 def full_outer_chain(spark: SparkSession, location: str) -> DataFrame:
     """Item uses, charges and price-list entries chained by full outer joins,
-    keeping uses without a charge, charges without uses and unused procedures."""
+    keeping uses without a charge, charges without uses and unused procedures.
+
+    The price list is of fixed size, so charges look it up by broadcast and its
+    unused entries are added, instead of gathering each procedure's charges."""
     t = Tables(spark, location)
     uses = t.item_treatment.join(t.item.select("item_code", "item_description"), "item_code", "inner")
     charges = distinct_charges(t.adm_prc).select(F.col("adprc_no").alias("charge_no"), F.col("proc_code").alias("charge_proc"))
     catalog = t.proc_catalog.select("proc_code", "proc_name")
-    chained = (uses.join(charges, uses["adprc_no"] == charges["charge_no"], "full_outer")
-               .join(catalog, F.col("charge_proc") == catalog["proc_code"], "full_outer"))
-    return chained.select("proc_code", "proc_name", "charge_no", "adprc_no", "item_code", "it_qty_used")
+    used = uses.join(charges, uses["adprc_no"] == charges["charge_no"], "full_outer")
+    chained = (used.join(F.broadcast(catalog), F.col("charge_proc") == F.col("proc_code"), "left")
+               .select("proc_code", "proc_name", "charge_no", "adprc_no", "item_code", "it_qty_used"))
+    charged = charges.select(F.col("charge_proc").alias("proc_code")).distinct()
+    return chained.unionByName(catalog.join(charged, "proc_code", "left_anti"), allowMissingColumns=True)
 
 
 def count_greater_values(spark: SparkSession, location: str, up_to: int = 10) -> DataFrame:

@@ -20,7 +20,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local session configured the way the jobs expect.
 
     Times are wall times without a zone (``timestamp_ntz``); pinning the session
-    zone to UTC keeps any zone-aware conversion from shifting them.
+    zone to UTC keeps any zone-aware conversion from shifting them.  Where
+    ``spark.checkpoint.dir`` is not set, it becomes a new temporary folder.
     """
     parts = shuffle_partitions or cores
     builder = (
@@ -40,34 +41,22 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        folder = tempfile.mkdtemp(prefix="wardstats-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     return spark
 
 
-_LOCAL_FOLDERS: dict[str, str] = {}
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh private folder (one per application), which also
-    becomes the session's RDD checkpoint folder.
+    Read from ``spark.checkpoint.dir``, which the session must have set.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder"
-        )
-    folder = _LOCAL_FOLDERS.get(sc.applicationId)
-    if folder is None:
-        folder = tempfile.mkdtemp(prefix="wardstats-")
-        _LOCAL_FOLDERS[sc.applicationId] = folder
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
+    if not configured:
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -79,8 +68,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 MiB = 1024 * 1024
 
 
-def tune_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * MiB,
-                   max_partitions: int = 100_000) -> dict[str, str]:
+def tune_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int = 128 * MiB) -> dict[str, str]:
     """Size shuffles for an input of ``input_bytes`` and return what was set.
 
     The initial shuffle partition count gives about ``partition_bytes`` per
@@ -88,7 +76,7 @@ def tune_for_input(spark: SparkSession, input_bytes: int, partition_bytes: int =
     join partitions); scans read splits of twice that size.  Only SQL settings
     that may change at run time are touched.
     """
-    parts = max(spark.sparkContext.defaultParallelism, min(max_partitions, input_bytes // partition_bytes + 1))
+    parts = max(spark.sparkContext.defaultParallelism, input_bytes // partition_bytes + 1)
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
