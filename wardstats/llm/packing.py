@@ -9,6 +9,7 @@ pieces then look up their place in the plan.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -25,9 +26,11 @@ from wardstats.llm.texts import kept, raw
 
 CAPACITY = 2048
 END_ID = 0
-CACHED = 400_000
+CACHED = 1_000_000
 
 _BREAK = b"~"
+# A lone stop or comma after a word is a token of its own; parted from it, the word is met more often.
+_WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
 
 
 class WordIds(dict):
@@ -64,7 +67,7 @@ class WordIds(dict):
     def ids(self, text: bytes) -> bytes:
         if any(s in text for s in self.special):  # their case counts
             return np.array(self._encode(text), "<u4").tobytes()
-        chunks = text.lower().split()
+        chunks = _WORD_END.sub(rb" \1", text.lower()).split()
         try:
             return b"".join(map(self.__getitem__, chunks))
         except KeyError:
