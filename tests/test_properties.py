@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import same_rows
 from tests.jobs import job
 from wardstats.operators import changes, feeds
+from wardstats.plans import changes as changes_jobs
 from wardstats.sources.tables import Tables
 
 
@@ -20,12 +21,29 @@ def test_judged_inserts_split_the_insert_rows(spark, odd):
     assert change.rejected.where("error_reason IS NULL").count() == 0
 
 
-def test_merging_twice_adds_nothing(spark, odd):
-    t = Tables(spark, odd)
-    once = changes.apply_charge_feed(t.adm_prc, t.charge_feed, t.admission, t.proc_catalog).table
-    twice = changes.apply_charge_feed(once, t.charge_feed, t.admission, t.proc_catalog).table
+def test_resumed_merge_skips_handled_rows(spark, odd, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    once = changes_jobs.apply_charge_feed(spark, odd, run_dir=first)
+    twice = changes_jobs.apply_charge_feed(spark, odd, run_dir=second, resume_from=first)
     ok, why = same_rows(once.collect(), twice.collect())
     assert ok, why
+    assert spark.read.parquet(f"{second}/quarantine/charge_feed.parquet").count() == 0
+
+
+def test_a_stored_charge_sent_again_keeps_its_correction(spark):
+    # Made-up rows: charge 1 is corrected to 110, then its insert arrives although it is stored already.
+    charge = "1L AS adprc_no, {} AS adprc_date_time, {} AS adprc_pat_cost, {} AS adprc_items_cost, 7L AS adm_no, 3L AS proc_code"
+    stored = spark.sql("SELECT " + charge.format("TIMESTAMP_NTZ '2024-03-01 09:00:00'", "CAST(100 AS DECIMAL(7,2))", "CAST(5 AS DECIMAL(6,2))"))
+    insert = charge.format("'01/MAR/2024 09:00:00 AM'", "CAST(100 AS DECIMAL(12,3))", "CAST(5 AS DECIMAL(12,3))")
+    feed = spark.sql(f"""
+        SELECT 1L AS feed_seq, TIMESTAMP_NTZ '2024-03-02 08:00:00' AS received_at, 'UPDATE' AS action, 1L AS adprc_no,
+               CAST(NULL AS STRING) AS adprc_date_time, CAST(110 AS DECIMAL(12,3)) AS adprc_pat_cost,
+               CAST(NULL AS DECIMAL(12,3)) AS adprc_items_cost, CAST(NULL AS BIGINT) AS adm_no, CAST(NULL AS BIGINT) AS proc_code
+        UNION ALL SELECT 2L, TIMESTAMP_NTZ '2024-03-03 08:00:00', 'INSERT', {insert}""")
+    change = changes.apply_charge_feed(stored, feed, spark.sql("SELECT 7L AS adm_no"),
+                                       spark.sql("SELECT 3L AS proc_code, CAST(100 AS DECIMAL(7,2)) AS proc_std_cost"))
+    assert [float(r.adprc_pat_cost) for r in change.table.collect()] == [110.0]
+    assert [(r.feed_seq, r.error_reason) for r in change.rejected.collect()] == [(2, "duplicate_key")]
 
 
 @pytest.mark.parametrize("name", ["price_differential_by_doctor", "max_item_usage", "nth_highest_charge_by_procedure",

@@ -62,7 +62,7 @@ def test_discharge_settlement_resumes(spark, odd, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     t = Tables(spark, odd)
     _two_rounds(tmp_path, odd, "discharge_feed",
-                lambda src: streams.start_discharge_settlement(spark, src, t.admission, t.adm_prc, sink, ckpt,
+                lambda src: streams.start_discharge_settlement(spark, src, t, sink, ckpt,
                                                                max_files=1))
     rows = streams.read_batches(spark, sink, streams.SETTLED_COLUMNS).collect()
     ok, why = same_rows(rows, duck(odd).execute(reference_sql("stream_discharge_settlement")).fetchall())

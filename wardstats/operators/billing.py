@@ -105,10 +105,11 @@ def top_charge_totals(adm_prc: DataFrame, up_to: int = 10) -> DataFrame:
     """Charges whose total has at most ``up_to`` distinct totals above it.
 
     Only the top ``up_to + 1`` distinct totals are kept, so the ranked values
-    broadcast back to the charges are bounded by the parameter."""
-    charges = _totals(adm_prc).where(F.col("total_cost").isNotNull())
+    broadcast back to the charges are bounded by the parameter, and repeats are
+    dropped only among the charges holding them."""
+    charges = adm_prc.withColumn("total_cost", charge_total().cast("decimal(8,2)")).where(F.col("total_cost").isNotNull())
     ranked = top_distinct_values(charges, "total_cost", up_to + 1, "total_cost")
-    return (charges.join(F.broadcast(ranked), "total_cost", "inner")
+    return (charges.join(F.broadcast(ranked), "total_cost", "inner").distinct()
             .select("adprc_no", "adm_no", "proc_code", "total_cost", "greater"))
 
 

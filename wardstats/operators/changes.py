@@ -23,12 +23,13 @@ STAY_COLUMNS = ["adm_no", "adm_date_time", "adm_discharge", "adm_total_cost", "p
 
 class ChangeSet(NamedTuple):
     """A table change: the new ``table``, the ``rejected`` input rows with their
-    reasons, and ``judged``, the judged input both are derived from (worth
-    persisting while both are written)."""
+    reasons, and ``judged``, the judged inputs both are derived from, each
+    derived from those before it (worth persisting, in order, while both are
+    written)."""
 
     table: DataFrame
     rejected: DataFrame
-    judged: DataFrame
+    judged: tuple[DataFrame, ...]
 
 
 def arrival() -> Column:
@@ -101,7 +102,7 @@ def settle_discharges(admission: DataFrame, adm_prc: DataFrame, discharge_feed:
                        "patient_id", "doctor_id"))
     rejected = judged.where(F.col("error_reason").isNotNull()).select(
         "feed_seq", "received_at", "adm_no", "adm_discharge", "error_code", "error_reason")
-    return ChangeSet(settled, rejected, judged)
+    return ChangeSet(settled, rejected, (judged,))
 
 
 def record_charges(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFrame,
@@ -111,7 +112,7 @@ def record_charges(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFr
     stored = distinct_charges(adm_prc)
     judged = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
     table = stored.unionByName(feeds.accepted_insert_rows(judged))
-    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
+    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), (judged,))
 
 
 def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
@@ -122,37 +123,29 @@ def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
     stored = distinct_charges(adm_prc)
     judged = feeds.judge_updates(charge_feed, feeds.update_targets(adm_prc, charge_feed), proc_catalog)
     table = feeds.apply_costs(stored, feeds.last_accepted_cost(judged))
-    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), judged)
+    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), (judged,))
 
 
 def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFrame,
-                      proc_catalog: DataFrame) -> ChangeSet:
-    """Merged charge table and rejected feed rows (``judged`` holds the judged
-    inserts, which both the inserts and the update targets come from).
+                      proc_catalog: DataFrame, handled: DataFrame | None = None) -> ChangeSet:
+    """Merged charge table and rejected feed rows.
 
     Inserts are judged against the stored charges; updates against stored
     charges and accepted inserts, where an update of an inserted charge counts
-    only when it arrives after that insert.  A stored charge that equals a feed
-    insert (all but the patient cost, which updates change) is that insert
-    applied by an earlier run, so the same arrival rule holds for it: merging
-    the same feed into the merged table again changes nothing."""
+    only when it arrives after that insert.  ``handled`` lists the ``feed_seq``
+    of rows that earlier merges judged, refused ones included: they are left
+    out, so merging the same feed into the merged table changes nothing."""
+    if handled is not None:
+        charge_feed = charge_feed.join(handled.select("feed_seq").distinct(), "feed_seq", "left_anti")
     stored = distinct_charges(adm_prc)
     inserts = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
-    new_rows = feeds.accepted_insert_rows(inserts)
-    same_row = ["adprc_no", "adprc_date_time", "adprc_items_cost", "adm_no", "proc_code"]
-    inserted_before = inserts.select(
-        "adprc_no", F.col("charge_time").alias("adprc_date_time"),
-        F.col("items_cost").try_cast("decimal(6,2)").alias("adprc_items_cost"), "adm_no", "proc_code",
-        arrival().alias("_arrival"))
-    named = stored.select(*same_row).join(feeds.updated_numbers(charge_feed), "adprc_no", "left_semi")
-    stored_targets = (named.join(inserted_before, same_row, "left")
-                      .groupBy("adprc_no", "proc_code").agg(F.max("_arrival").alias("_after")))
     inserted_targets = (inserts.where(F.col("error_reason").isNull())
                         .select("adprc_no", "proc_code", arrival().alias("_after")))
-    targets = stored_targets.unionByName(inserted_targets)
+    targets = feeds.update_targets(adm_prc, charge_feed).unionByName(inserted_targets)
     updates = feeds.judge_updates(charge_feed, targets, proc_catalog)
-    table = feeds.apply_costs(stored.unionByName(new_rows), feeds.last_accepted_cost(updates))
+    merged = stored.unionByName(feeds.accepted_insert_rows(inserts))
+    table = feeds.apply_costs(merged, feeds.last_accepted_cost(updates))
     cols = ["feed_seq", "received_at", "action", "adprc_no", "error_code", "error_reason"]
     rejected = (inserts.where(F.col("error_reason").isNotNull()).select(*cols)
                 .unionByName(updates.where(F.col("error_reason").isNotNull()).select(*cols)))
-    return ChangeSet(table, rejected, inserts)
+    return ChangeSet(table, rejected, (inserts, updates))

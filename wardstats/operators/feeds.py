@@ -157,7 +157,7 @@ def judge_updates(feed: DataFrame, targets: DataFrame, proc_catalog: DataFrame)
     a target with ``_after`` set only counts for updates arriving after it.
     The band uses the procedure of each matching charge; an update is refused
     when any of them refuses it (the earliest reason wins)."""
-    rows = _prepared(feed).where(F.col("verb") == "UPDATE").drop("proc_code").alias("u")
+    rows = _prepared(feed).where(F.col("verb") == "UPDATE").withColumnRenamed("proc_code", "_own_proc").alias("u")
     priced = targets.join(catalog_lookup(proc_catalog), "proc_code", "left").alias("t")
     arrival = F.struct(F.col("u.received_at"), F.col("u.feed_seq"))
     cond = (F.col("u.adprc_no") == F.col("t.adprc_no")) & (F.col("t._after").isNull() | (arrival > F.col("t._after")))
@@ -179,12 +179,12 @@ def judge_updates(feed: DataFrame, targets: DataFrame, proc_catalog: DataFrame)
               .agg(F.first("received_at").alias("received_at"), F.first("action").alias("action"),
                    F.first("verb").alias("verb"), F.first("adprc_no").alias("adprc_no"),
                    F.first("adm_no").alias("adm_no"), F.first("pat_cost").alias("pat_cost"),
+                   F.first("_own_proc").alias("proc_code"),
                    F.min("_rank").alias("_rank"), F.max(matched.cast("int")).alias("_matched")))
     reason_name = F.element_at(F.array(*[F.lit(r) for r in REASON_ORDER]), F.col("_rank").cast("int"))
     return (judged.withColumn("error_reason", F.when(F.col("_rank").isNotNull(), reason_name))
             .withColumn("error_code", band_code(F.col("error_reason")))
             .withColumn("matched", F.col("_matched") == 1)
-            .withColumn("proc_code", F.lit(None).cast("long"))
             .drop("_rank", "_matched"))
 
 
@@ -197,12 +197,9 @@ def feed_rejects(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc
     inserts = judge_inserts(feed, charges, admission, proc_catalog)
     updates = judge_updates(feed, update_targets(charges, feed), proc_catalog)
     cols = ["feed_seq", "action", "adprc_no", "adm_no", "proc_code", "error_code", "error_reason"]
-    feed_cols = distinct_feed(feed).select("feed_seq", "proc_code")
-    refused_updates = (updates.where(F.col("error_reason").isNotNull()).drop("proc_code")
-                       .join(feed_cols, "feed_seq", "left").select(*cols))
     return (bad_verbs.select(*cols)
             .unionByName(inserts.where(F.col("error_reason").isNotNull()).select(*cols))
-            .unionByName(refused_updates))
+            .unionByName(updates.where(F.col("error_reason").isNotNull()).select(*cols)))
 
 
 def accepted_insert_rows(judged_inserts: DataFrame) -> DataFrame:

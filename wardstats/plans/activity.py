@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.operators import activity as ops
+from wardstats.operators import wards
 from wardstats.session import shared_dir
 from wardstats.sources.tables import Tables
 
@@ -39,3 +40,9 @@ def doctor_patient_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Runs a few small jobs (one per propagation round) before returning."""
     shared_dir(spark)
     return ops.doctor_patient_clusters(Tables(spark, location).admission)
+
+
+def bed_occupancy_by_ward(spark: SparkSession, location: str) -> DataFrame:
+    """Patients in beds, the busiest moment and the share of bed time used, per ward and day."""
+    t = Tables(spark, location)
+    return wards.bed_occupancy_by_ward(t.ward, t.bed_stay)

@@ -61,12 +61,11 @@ def stale_admission_totals(spark: SparkSession, location: str) -> DataFrame:
     """Discharged stays whose stored bill differs from the recomputed one."""
     t = Tables(spark, location)
     closed = distinct_stays(t.admission.where(F.col("adm_discharge").isNotNull()))
-    totals = rules.admission_total_cost(closed, t.adm_prc)
-    stored = F.col("adm_total_cost_stored")
+    stored = F.col("stored_total")
+    totals = rules.admission_total_cost(closed.withColumn("stored_total", F.col("adm_total_cost")), t.adm_prc)
     return (totals.withColumnRenamed("adm_total_cost", "computed_total")
-            .join(closed.select("adm_no", F.col("adm_total_cost").alias("adm_total_cost_stored")), "adm_no")
             .where(~stored.eqNullSafe(F.col("computed_total")))
-            .select("adm_no", stored.alias("stored_total"), "computed_total",
+            .select("adm_no", "stored_total", "computed_total",
                     (F.col("computed_total") - stored).cast("decimal(15,2)").alias("difference")))
 
 

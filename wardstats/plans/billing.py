@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.operators import billing as ops
+from wardstats.operators import invoices, items, overlaps
 from wardstats.sources.tables import Tables
 
 
@@ -91,3 +92,21 @@ def monthly_billing(spark: SparkSession, location: str) -> DataFrame:
     """Closed stays, their charges and recomputed bills per discharge month."""
     t = Tables(spark, location)
     return ops.monthly_billing(t.admission, t.adm_prc)
+
+
+def stay_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Itemised invoice of every discharged stay with a running balance (sorts the lines before it returns)."""
+    t = Tables(spark, location)
+    return invoices.stay_invoices(t.admission, t.adm_prc, t.proc_catalog)
+
+
+def items_cost_check(spark: SparkSession, location: str) -> DataFrame:
+    """Charges whose items cost differs from the priced quantities of the items used."""
+    t = Tables(spark, location)
+    return items.items_cost_check(t.adm_prc, t.item_treatment, t.item_use_price)
+
+
+def overlapping_procedures(spark: SparkSession, location: str) -> DataFrame:
+    """Procedures charged to one patient at overlapping times: wrong times or double billing."""
+    t = Tables(spark, location)
+    return overlaps.overlapping_procedures(t.adm_prc, t.admission, t.proc_catalog)

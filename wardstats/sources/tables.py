@@ -186,6 +186,42 @@ ITEM_TREATMENT = TableContract(
     parents=("adm_prc", "item"),
 )
 
+ITEM_USE_PRICE = TableContract(
+    "item_use_price",
+    (
+        Column("adprc_no", LONG, "Admission procedure identifier (FK)"),
+        Column("item_code", STR, "Item code (FK)"),
+        Column("unit_price", T.DecimalType(9, 4), "Price of one unit of the item in this charge"),
+    ),
+    primary_key=("adprc_no", "item_code"),
+    foreign_keys=(("adprc_no", "adm_prc", "adprc_no"), ("item_code", "item", "item_code")),
+    parents=("adm_prc", "item"),
+)
+
+WARD = TableContract(
+    "ward",
+    (
+        Column("ward_id", LONG, "Ward identifier (PK)"),
+        Column("ward_name", STR, "Ward name"),
+        Column("ward_beds", INT, "Beds the ward is meant to hold"),
+    ),
+    primary_key=("ward_id",),
+)
+
+BED_STAY = TableContract(
+    "bed_stay",
+    (
+        Column("adm_no", LONG, "Admission number (FK)"),
+        Column("ward_id", LONG, "Ward identifier (FK)"),
+        Column("bed_no", INT, "Bed within the ward"),
+        Column("entered_at", NTZ, "When the patient took the bed"),
+        Column("left_at", NTZ, "When the patient left it; null while occupied"),
+    ),
+    primary_key=("adm_no", "entered_at"),
+    foreign_keys=(("adm_no", "admission", "adm_no"), ("ward_id", "ward", "ward_id")),
+    parents=("admission", "ward"),
+)
+
 CHARGE_FEED = TableContract(
     "charge_feed",
     (
@@ -217,7 +253,7 @@ CONTRACTS: dict[str, TableContract] = {
     c.name: c
     for c in (
         ADMISSION, ADM_PRC, PROC_CATALOG, PATIENT, DOCTOR, SPECIALITY,
-        DOCTOR_SPECIALITY, ITEM, COSTCENTRE, ITEM_TREATMENT, CHARGE_FEED, DISCHARGE_FEED,
+        DOCTOR_SPECIALITY, ITEM, COSTCENTRE, ITEM_TREATMENT, ITEM_USE_PRICE, WARD, BED_STAY, CHARGE_FEED, DISCHARGE_FEED,
     )
 }
 

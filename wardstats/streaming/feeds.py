@@ -24,6 +24,7 @@ from wardstats.functions.text import normalized_verb
 from wardstats.operators.reports import distinct_stays
 from wardstats.operators.rules import ADMIN_FEE, band_code, band_reason, catalog_lookup, latest_and_total, settle
 from wardstats.session import new_run_dir
+from wardstats.sources.sinks import persisted
 from wardstats.sources.tables import CHARGE_FEED, DISCHARGE_FEED, Tables, table_path
 
 FEED_COLUMNS = CHARGE_FEED.column_names
@@ -133,17 +134,18 @@ def settle_events(events: DataFrame, admission: DataFrame, adm_prc: DataFrame,
                           "error_code", "error_reason")
 
 
-def start_discharge_settlement(spark: SparkSession, source: str, admission: DataFrame, adm_prc: DataFrame,
-                               sink: str, checkpoint: str, available_now: bool = True,
-                               max_files: int | None = None) -> StreamingQuery:
-    """Settle arriving discharge events.  Each micro-batch is settled against
-    the stored tables as they are then, and written to a folder named by its
-    batch id with overwrite, so a replayed batch writes the same output."""
+def start_discharge_settlement(spark: SparkSession, source: str, tables: Tables, sink: str, checkpoint: str,
+                               available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Settle arriving discharge events.  Each micro-batch opens the stored
+    tables anew, so it sees charges written since the one before, and goes to a
+    folder named by its batch id with overwrite, so a replayed batch replaces
+    its output."""
     events = read_feed_stream(spark, source, DISCHARGE_FEED.schema, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (settle_events(batch, admission, adm_prc).write.mode("overwrite")
-         .parquet(f"{sink}/batch_id={batch_id}"))
+        with persisted(batch):  # read several times, but deduplicated once
+            (settle_events(batch, tables.admission, tables.adm_prc).write.mode("overwrite")
+             .parquet(f"{sink}/batch_id={batch_id}"))
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -152,8 +154,7 @@ def start_discharge_settlement(spark: SparkSession, source: str, admission: Data
 def stream_discharge_settlement(spark: SparkSession, location: str) -> DataFrame:
     """Run the discharge settlement over the whole discharge feed as a stream."""
     run = new_run_dir(spark, "stream_discharge_settlement")
-    t = Tables(spark, location)
-    _run_to_end(start_discharge_settlement(spark, stream_source(location, "discharge_feed"), t.admission, t.adm_prc,
+    _run_to_end(start_discharge_settlement(spark, stream_source(location, "discharge_feed"), Tables(spark, location),
                                            f"{run}/sink", f"{run}/checkpoint"))
     return read_batches(spark, f"{run}/sink", SETTLED_COLUMNS)
 
