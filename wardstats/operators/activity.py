@@ -107,9 +107,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
     shortens long chains by half per round; rounds repeat until no label
     changes.  The label table (one row per node) is checkpointed to the
     session's checkpoint folder every ``checkpoint_every`` rounds, so lineage
-    stays short however many rounds are needed.
+    stays short however many rounds are needed.  It is rebalanced before, as
+    the number of its partitions would otherwise grow with every round.
     """
-    links = links.checkpoint(eager=True)
+    links = links.hint("rebalance").checkpoint(eager=True)
     labels = nodes.select(F.col(nodes.columns[0]).alias("node"), F.col(nodes.columns[0]).alias("label"))
     rounds = 0
     while True:
@@ -120,7 +121,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
                .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")))
         rounds += 1
         if rounds % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
+            new = new.hint("rebalance").checkpoint(eager=True)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")))
         if changed.isEmpty():
