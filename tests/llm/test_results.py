@@ -155,4 +155,6 @@ def test_models_on_held_out_documents(spark, sf001):
     assert good.agg(F.avg((F.col("good").cast("int") == F.col("quality")).cast("int"))).first()[0] > 0.97
     toxic = jobs.document_toxicity(spark, location).join(marks, "doc_id").where("held_out")
     rates = {r[0]: r[1] for r in toxic.groupBy("toxic").agg(F.avg("predicted")).collect()}
-    assert rates[0] < 0.03 and rates[1] > 0.45  # many texts labelled toxic hold no toxic expression here
+    assert rates[0] < 0.03 and rates[1] > 0.85
+    other = toxic.join(docs.select("doc_id", "lang"), "doc_id").where("toxic = 1 AND lang <> 'en'")
+    assert other.agg(F.avg("predicted")).first()[0] > 0.75

@@ -3,15 +3,21 @@
 Both are Kneser-Ney models over the symbols of words.  They have their own
 counts for long contexts and share those for short ones, so spellings that are rare
 in both classes are explained equally well by both.
+
+Ordinary words of one language can favour the ordinary model far more than those
+of another.  Only what a word's ratio has above a floor counts, so a few toxic
+words show in any language, whatever the words around them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +28,8 @@ ORDER = 6
 SHARED = 2
 DISCOUNT = 0.75
 CACHED = 500_000
+FLOORS = np.arange(0, 6.5, 0.5)
+PADDING = 100
 
 
 def word_grams(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -96,16 +104,18 @@ class ClassModels:
         return np.bincount(word, logs[:, 1] - logs[:, 0], len(found))
 
 
-_RATIOS: dict[int, dict[bytes, float]] = {}
+_RATIOS: dict[str, dict[bytes, float]] = {}
+
 
+def evidence(models: Broadcast[ClassModels], floors: np.ndarray):
+    """Column function: for each floor, what the log-likelihood ratios of a text's words have above it, per word.
 
-def mean_ratio(spark, models: ClassModels):
-    """Column function: a text's log-likelihood ratio per word; null where it has no words."""
-    shared = spark.sparkContext.broadcast(models)
-    key = id(shared)
+    Every text counts as ``PADDING`` words longer, so that one odd word does not decide on a short text.
+    """
+    key = uuid4().hex
 
-    @F.arrow_udf(T.DoubleType())
-    def ratio(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def above(texts: pa.Array) -> pa.Array:
         if key not in _RATIOS:
             _RATIOS.clear()
         known = _RATIOS.setdefault(key, {})
@@ -113,16 +123,16 @@ def mean_ratio(spark, models: ClassModels):
         for text in texts.to_pylist():
             found = words(text)
             try:
-                total = sum(map(known.__getitem__, found))
+                ratios = np.fromiter(map(known.__getitem__, found), float, len(found))
             except KeyError:
                 if len(known) > CACHED:
                     known.clear()
                 new = list({w for w in found if w not in known})
-                known.update(zip(new, shared.value.ratio(new).tolist(), strict=True))
-                total = sum(map(known.__getitem__, found))
-            out.append(total / len(found) if found else None)
-        return pa.array(out, pa.float64())
-    return ratio
+                known.update(zip(new, models.value.ratio(new).tolist(), strict=True))
+                ratios = np.fromiter(map(known.__getitem__, found), float, len(found))
+            out.append([np.maximum(ratios - floor, 0).sum() / (len(found) + PADDING) for floor in floors])
+        return pa.array(out, pa.list_(pa.float64()))
+    return above
 
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
@@ -138,17 +148,17 @@ def _class_models(counted: pa.Table) -> ClassModels:
     return ClassModels.fit(runs, np.array(counts).T.reshape(len(runs), 2))
 
 
-def decision(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """``(threshold, spread)``: the ratio that best separates the classes by F1, halfway to the next
-    lower one, and the standard deviation of the ordinary texts."""
-    if not toxic.any() or toxic.all():
-        return float("inf"), 1.0
-    order = np.argsort(-ratios, kind="stable")
-    found = np.cumsum(toxic[order])
-    f1 = 2 * found / (np.arange(1, len(order) + 1) + toxic.sum())
-    best = int(np.argmax(f1))
-    edge = ratios[order[best:best + 2]].mean()
-    return float(edge), float(ratios[~toxic].std()) or 1.0
+def decision(found: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """``(edge, f1)``: the evidence that best separates the classes by F1, halfway to the next lower
+    one, and that F1.  Texts without evidence are never toxic."""
+    order = np.argsort(-found, kind="stable")
+    values = np.append(found[order], 0.0)
+    f1 = 2 * np.cumsum(toxic[order]) / (np.arange(1, len(order) + 1) + toxic.sum())
+    f1[values[:-1] == values[1:]] = 0
+    best = int(np.argmax(f1)) if len(f1) else 0
+    if toxic.all() or not f1[best]:
+        return float("inf"), 0.0
+    return float(values[best:best + 2].mean()), float(f1[best])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id",
@@ -157,9 +167,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
 
     The models are learnt from about ``per_class`` labelled documents of each
     class outside ``held_out_fold``.  A fifth of those is kept aside to find
-    which difference in log-likelihood per word tells the classes apart: there
-    the score is 0.5.  Texts without words score as a difference of zero, and
-    every text scores 0 if either class has no example.
+    which floor, and how much evidence above it, best tells the classes apart:
+    there the score is 0.5.  Texts without evidence score 0, and so does every
+    text if either class has no example.
     """
     sample = labelled_sample(labels, id_col, label_col, per_class, held_out_fold)
     texts = (docs.select(F.col(id_col).alias("id"), raw(text_col).alias("text")).join(F.broadcast(sample), "id")
@@ -167,10 +177,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
              .withColumn("tuning", F.pmod(F.xxhash64("id"), F.lit(5)) == 0).persist())
     counted = (texts.where("NOT tuning").select("label", F.explode(_distinct_words("text")).alias("word")).groupBy("word")
                .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")).toArrow())
-    ratio = mean_ratio(docs.sparkSession, _class_models(counted))
-    tuning = texts.where("tuning").select("label", F.coalesce(ratio("text"), F.lit(0.0)).alias("ratio")).toArrow()
+    models = docs.sparkSession.sparkContext.broadcast(_class_models(counted))
+    tuning = texts.where("tuning").select("label", evidence(models, FLOORS)("text").alias("found")).toArrow()
     texts.unpersist()
-    edge, spread = decision(tuning["ratio"].to_numpy(), tuning["label"].to_numpy() == 1)
-    distance = (F.coalesce(ratio(raw(text_col)), F.lit(0.0)) - F.lit(edge)) / F.lit(spread)
-    return (docs.select(F.col(id_col), (fold(id_col) == held_out_fold).alias("held_out"), (1 / (1 + F.exp(-distance))).alias("score"))
+    found = np.array(tuning["found"].to_pylist()).reshape(-1, len(FLOORS))
+    edges = [decision(column, tuning["label"].to_numpy() == 1) for column in found.T]
+    best = int(np.argmax([f1 for _, f1 in edges]))
+    amount = evidence(models, FLOORS[best:best + 1])(raw(text_col))[0]
+    return (docs.select(F.col(id_col), (fold(id_col) == held_out_fold).alias("held_out"), amount.alias("score"))
+            .withColumn("score", F.col("score") / (F.col("score") + F.lit(edges[best][0])))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
