@@ -135,6 +135,16 @@ def test_base_score_like_plain_counting(spark):
         assert math.isclose(rows[i].base_score, sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (kinds + 1))) for t in found), rel_tol=1e-9)
 
 
+def test_every_word_has_its_own_emissions(spark, monkeypatch):
+    docs = documents(spark, [sentence(k, 30 + k) for k in range(40)] + ["never seen before"])
+    monkeypatch.setattr(sequence_model, "TILTED", 6, raising=False)
+    scores = lambda states: {r.doc_id: (r.score, r.base_score) for r in sequence_model.score_sequences(docs, states=states, rounds=3).collect()}
+    broadcast = scores(3)
+    monkeypatch.setattr(sequence_model, "LOOKED_UP", 6)
+    assert scores(3) == {i: pytest.approx(s, rel=1e-4) for i, s in broadcast.items()}
+    assert all(math.isclose(*s, rel_tol=1e-5) for s in scores(1).values())
+
+
 def test_neighbours_like_a_full_search(spark, sf001):
     rows = jobs.table(spark, sf001, "embeddings").select("vec_id", "embedding").collect()
     ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])

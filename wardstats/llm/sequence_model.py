@@ -1,10 +1,9 @@
 """Scoring texts with a hidden Markov language model trained on the corpus itself.
 
-A text is a chain of hidden states, each emitting a word.  Frequent words have
-emission probabilities of their own; other words are emitted as a class (their
-last symbol) and then by their share of that class.  That share doesn't depend
-on the state, so it is added outside the recursion, and the vocabulary can grow
-with the corpus without ever being broadcast.
+A text is a chain of hidden states, each emitting a word.  Every word has emission
+probabilities of its own.  Those of frequent words are broadcast; those of all
+others stay in a table and are joined to the texts that hold them, so the
+vocabulary can grow with the corpus.
 """
 
 from __future__ import annotations
@@ -15,15 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardstats.llm.texts import SYMBOLS, fold, kept, raw
+from wardstats.llm.texts import fold, kept, raw
 
 END = b"\n"
-CLASSES = 64
-OWN = 8192
+TILTED = 8192
 LOOKED_UP = 1 << 17
 SEGMENT = 256
 
@@ -33,23 +32,18 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_class(word: bytes) -> int:
-    return SYMBOLS[word[-1]]
-
-
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
-    """``(word, class, n)`` over all tokens of ``docs``."""
+    """``(word, n)`` over all tokens of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[bytes] = Counter()
             for text in batch["text"].to_pylist():
                 seen.update(tokens(text))
             found = list(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(map(word_class, found), pa.int32()),
-                                              pa.array(seen.values(), pa.int64())], ["word", "class", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    return (docs.select(raw(text_col).alias("text")).mapInArrow(count, "word binary, class int, n long")
-            .groupBy("word", "class").agg(F.sum("n").alias("n")))
+    return (docs.select(raw(text_col).alias("text")).mapInArrow(count, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 @dataclass
@@ -60,21 +54,6 @@ class HiddenMarkov:
     moves: np.ndarray
     emits: np.ndarray
 
-    @classmethod
-    def initial(cls, counts: np.ndarray, states: int) -> HiddenMarkov:
-        """The unigram distribution in every state, tilted a little at random to tell the states apart."""
-        tilt = np.random.default_rng(0).gamma(2.0, size=(len(counts), states))
-        emits = (counts + 1e-3)[:, None] * tilt
-        stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-        return cls(np.full(states, 1 / states), stay, emits / emits.sum(0))
-
-    def updated(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray, counts: np.ndarray) -> HiddenMarkov:
-        """The model for the expected counts; each distribution keeps a little of the overall one."""
-        states, overall = len(start), counts + 1e-3
-        emits = emits + 10 * (overall / overall.sum())[:, None]
-        return HiddenMarkov((start + 1) / (start.sum() + states), (moves + 1) / (moves.sum(1, keepdims=True) + states),
-                            emits / emits.sum(0))
-
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log-likelihood of each symbol sequence: forward recursion, scaled at each step."""
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -99,7 +78,7 @@ class HiddenMarkov:
         for first in range(0, len(parts), 4096):
             some = parts[first:first + 4096]
             sizes = np.array([len(p) for p in some])
-            symbols = np.zeros((sizes[0], len(some)), np.uint16)
+            symbols = np.zeros((sizes[0], len(some)), np.uint32)
             for k, part in enumerate(some):
                 symbols[:len(part), k] = part
             going = [int(np.searchsorted(-sizes, -t, "left")) for t in range(sizes[0])]
@@ -124,32 +103,104 @@ class HiddenMarkov:
         return start, moves, emits
 
 
-def _texts(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(t, np.uint16) for t in column.to_pylist()]
+@dataclass
+class Learnt:
+    """A model of the frequent words, and what gives the emissions of any other word from its expected counts."""
 
+    start: np.ndarray
+    moves: np.ndarray
+    emits: np.ndarray
+    share: np.ndarray
+    whole: float
 
-def train(encoded: DataFrame, counts: np.ndarray, states: int, rounds: int) -> HiddenMarkov:
-    """Baum-Welch over the column ``symbols``: each task adds up its expected counts, Spark sums them by row of the model."""
-    model = HiddenMarkov.initial(counts, states)
+    @classmethod
+    def of(cls, start: np.ndarray, moves: np.ndarray, expected: np.ndarray, share: np.ndarray, whole: float) -> Learnt:
+        """``share``: the part of all tokens that each state emits; ``whole``: all tokens and half a count per word."""
+        states = len(start)
+        model = cls((start + 1) / (start.sum() + states), (moves + 1) / (moves.sum(1, keepdims=True) + states), expected, share, whole)
+        model.emits = model.emissions(expected)
+        return model
+
+    def emissions(self, expected: np.ndarray) -> np.ndarray:
+        """Half a count is added to each word, spread like the states; a word never seen is then as likely in all of them."""
+        return (expected + 0.5 * self.share) / (self.share * self.whole)
+
+    def extended(self, symbols: pa.Array, n_rare: pa.Array, found: pa.Array) -> tuple[HiddenMarkov, list[np.ndarray]]:
+        """The model with the other words of some texts added, and the texts in its symbols.
+
+        ``found`` lists ``(slot, expected)`` of each text's other words; those not listed were never seen.
+        """
+        known, sizes = len(self.emits), n_rare.to_numpy(zero_copy_only=False).astype(np.int64)
+        before = np.cumsum(sizes) - sizes
+        expected = np.zeros((sizes.sum(), len(self.share)))
+        slots, values = found.flatten().flatten()
+        listed = np.array([n or 0 for n in pc.list_value_length(found).to_pylist()], np.int64)
+        expected[np.repeat(before, listed) + slots.to_numpy()] = values.flatten().to_numpy().reshape(-1, len(self.share))
+        texts = [np.frombuffer(t, np.uint32) for t in symbols.to_pylist()]
+        texts = [np.where(t >= known, t + np.uint32(b), t) for t, b in zip(texts, before.tolist(), strict=True)]
+        return HiddenMarkov(self.start, self.moves, np.concatenate([self.emits, self.emissions(expected)])), texts
+
+
+def with_expected(encoded: DataFrame, expected: DataFrame) -> DataFrame:
+    """``encoded`` with ``found``: slot and expected counts of each text's words that are in ``expected``."""
+    found = (encoded.select("row", F.posexplode("rare.word").alias("slot", "word")).join(expected, "word")
+             .groupBy("row").agg(F.collect_list(F.struct("slot", "expected")).alias("found")))
+    return encoded.join(found, "row", "left")
+
+
+def train(encoded: DataFrame, counts: DataFrame, times: np.ndarray, total: int, whole: float, states: int,
+          rounds: int) -> tuple[Learnt, DataFrame]:
+    """Baum-Welch over the column ``symbols``: the model, and the table ``(word, expected)`` of the words not among the frequent ones.
+
+    At first words are equally likely in every state, but for the most frequent, which are tilted at
+    random to tell the states apart.
+    """
+    tilt = np.random.default_rng(0).gamma(2.0, size=(TILTED, states))[:len(times)]
+    expected = times[:TILTED, None] * tilt / tilt.sum(1, keepdims=True)
+    share = expected.sum(0) + 1e-3
+    share /= share.sum()
+    expected = np.concatenate([expected, times[TILTED:, None] * share])
+    stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
+    model = Learnt.of(np.zeros(states), stay * 1e6, expected, share, whole)
+    others = counts.select("word", F.array(*((F.col("n") * float(x)).cast("float") for x in share)).alias("expected"))
     names = [f"s{k}" for k in range(states)]
-    for _ in range(rounds):
+    texts = encoded.select("row", "symbols", "rare")
+    for turn in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = [np.zeros_like(x) for x in (shared.value.start[None], shared.value.moves, shared.value.emits)]
+            learnt = shared.value
+            known = len(learnt.emits)
+            total = [np.zeros_like(x) for x in (learnt.start[None], learnt.moves, learnt.emits)]
+
+            def rows(row, word, values):
+                return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), word, *map(pa.array, values.astype(np.float32).T.copy())],
+                                                  ["row", "word", *names])
+
             for batch in batches:
-                for mine, new in zip(total, shared.value.expected_counts(_texts(batch["symbols"])), strict=True):
+                own, found = learnt.extended(batch["symbols"], pc.list_value_length(batch["rare"]), batch["found"])
+                start, moves, emits = own.expected_counts(found)
+                for mine, new in zip(total, (start, moves, emits[:known]), strict=True):
                     mine += new
-            rows = np.concatenate(total).astype(np.float32)
-            used = np.flatnonzero(rows.any(1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, rows[used].T.copy())], ["row", *names])
-
-        schema = ", ".join(["row long", *(f"{n} float" for n in names)])
-        summed = encoded.select("symbols").mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
-        rows = np.zeros((1 + states + len(counts), states))
-        rows[summed["row"].to_numpy()] = np.column_stack([summed[n].to_numpy() for n in names])
-        model = model.updated(rows[0], rows[1:states + 1], rows[states + 1:], counts)
-    return model
+                yield rows(np.full(len(emits) - known, -1), batch["rare"].flatten().flatten()[0], emits[known:])
+            values = np.concatenate(total)
+            used = np.flatnonzero(values.any(1))
+            yield rows(used, pa.nulls(len(used), pa.binary()), values[used])
+
+        # In the first round the other words say nothing about the states.
+        nothing = F.lit(None).cast("array<struct<slot:int,expected:array<float>>>")
+        joined = with_expected(texts, others) if turn else texts.withColumn("found", nothing)
+        schema = ", ".join(["row long", "word binary", *(f"{n} float" for n in names)])
+        summed = kept(joined.select("symbols", "rare", "found").mapInArrow(expect, schema).groupBy("row", "word")
+                      .agg(*(F.sum(n).alias(n) for n in names)), "expected_counts")
+        others = summed.where("row < 0").select("word", F.array(*(F.col(n).cast("float") for n in names)).alias("expected"))
+        own = summed.where("row >= 0").toArrow()
+        values = np.zeros((1 + states + len(times), states))
+        values[own["row"].to_numpy()] = np.column_stack([own[n].to_numpy() for n in names])
+        rest = summed.where("row < 0").agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in names)).first()
+        share = values[states + 1:].sum(0) + np.array(rest) + 1e-3
+        model = Learnt.of(values[0], values[1:states + 1], values[states + 1:], share / share.sum(), whole)
+    return model, others
 
 
 def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", states: int = 8, rounds: int = 4,
@@ -170,25 +221,17 @@ def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy((F.col("word") == F.lit(END)).desc(), F.desc("n"), "word").limit(LOOKED_UP).toArrow()
     frequent, times = top["word"].to_pylist() or [END], top["n"].to_numpy() if top.num_rows else np.zeros(1, np.int64)
-    own = min(OWN, len(frequent))
-    classes = np.zeros((CLASSES, 2))
-    for kind, n, words in counts.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
-        classes[kind] = n, words
-    for word, n in zip(frequent[:own], times[:own].tolist(), strict=True):
-        classes[word_class(word)] -= (n, 1) if n else 0
-    symbol_counts = np.concatenate([classes[:, 0], times[:own]])
-    shares = np.log10(classes[:, 0] + 0.5 * (classes[:, 1] + 1))
-    lookup = spark.sparkContext.broadcast((frequent, times, own, shares))
+    whole = total + 0.5 * (distinct + 1)
+    lookup = spark.sparkContext.broadcast((frequent, times))
 
     encoding = T.StructType().add("symbols", "binary").add("n_tokens", "long").add("n_known", "long").add("base", "double") \
-        .add("within", "double").add("rare", T.ArrayType(T.StructType().add("word", "binary").add("n", "long")))
+        .add("rare", T.ArrayType(T.StructType().add("word", "binary").add("n", "long")))
 
     @F.arrow_udf(encoding)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, n, own, shares = lookup.value
+        words, n = lookup.value
         places = {w: i for i, w in enumerate(words)}
         logs = np.log10(n + 0.5)
-        kinds = np.array([CLASSES + i if i < own else word_class(w) for i, w in enumerate(words)], np.uint16)
         for texts in batches:
             rows = []
             for text in texts.to_pylist():
@@ -196,32 +239,31 @@ def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
                 at = np.fromiter((places.get(w, -1) for w in found), np.int64, len(found))
                 missing = np.flatnonzero(at < 0)
                 rare = Counter([found[i] for i in missing.tolist()])
-                symbols = kinds[at]
-                symbols[missing] = [word_class(found[i]) for i in missing.tolist()]
-                known, classed = at[at >= 0], symbols < CLASSES
-                rows.append({"symbols": symbols.tobytes(), "n_tokens": len(found), "n_known": int((n[known] > 0).sum()),
-                             "base": float(logs[known].sum()),
-                             "within": float(logs[known[known >= own]].sum() - shares[symbols[classed]].sum()),
-                             "rare": [{"word": w, "n": k} for w, k in rare.items()]})
+                slots = {w: len(words) + i for i, w in enumerate(rare)}
+                known = at[at >= 0]
+                at[missing] = [slots[found[i]] for i in missing.tolist()]
+                rows.append({"symbols": at.astype(np.uint32).tobytes(), "n_tokens": len(found), "n_known": int((n[known] > 0).sum()),
+                             "base": float(logs[known].sum()), "rare": [{"word": w, "n": k} for w, k in rare.items()]})
             yield pa.array(rows, pa.struct([("symbols", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                                            ("within", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))]))
+                                            ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))]))
 
     encoded = kept(docs.select(F.col(id_col).alias("id"), (~training).alias("held_out"), encode(raw(text_col)).alias("e"))
                    .select("id", "held_out", "e.*", F.monotonically_increasing_id().alias("row")), "encoded_texts")
-    model = spark.sparkContext.broadcast(train(encoded.where("NOT held_out"), symbol_counts, states, rounds))
+    learnt, others = train(encoded.where("NOT held_out"), counts, times, total, whole, states, rounds)
+    model = spark.sparkContext.broadcast(learnt)
 
     @F.arrow_udf(T.DoubleType())
-    def likelihood(symbols: pa.Array) -> pa.Array:
-        return pa.array(model.value.log10_likelihood(_texts(symbols)))
+    def likelihood(symbols: pa.Array, n_rare: pa.Array, found: pa.Array) -> pa.Array:
+        own, texts = model.value.extended(symbols, n_rare, found)
+        return pa.array(own.log10_likelihood(texts))
 
     rare = (encoded.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
             .join(counts.select("word", "n"), "word", "left")
             .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
                                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    scored = encoded.select("row", "id", "held_out", "n_tokens", "n_known", "base", (likelihood("symbols") + F.col("within")).alias("score"))
+    scored = with_expected(encoded, others).select("row", "id", "held_out", "n_tokens", "n_known", "base",
+                                                   likelihood("symbols", F.size("rare"), "found").alias("score"))
     rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    whole = float(np.log10(total + 0.5 * (distinct + 1)))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + rare_logs - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("score") + rare_logs).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + rare_logs - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), "score")
