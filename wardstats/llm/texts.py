@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.session import new_run_dir
@@ -70,6 +70,22 @@ def kept(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """``rows`` with ``index``, their place from 0 in the order of the columns ``order``.
+
+    The sorted rows are written once (below a folder called ``name``), so their places stay when tasks
+    rerun.  No task sees more than its own range of rows; what is broadcast is one count per partition.
+    """
+    part = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    ordered = kept(rows.orderBy(*order).withColumns({"part": part, "index": place}), name)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n_rows"))
+    offsets = counts.select("part", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("offset"))
+    return (ordered.join(F.broadcast(offsets), "part").withColumn("index", F.col("index") + F.col("offset"))
+            .drop("part", "offset"))
+
+
 def _symbol(byte: int) -> int:
     """Bytes as 64 symbols: white space and controls 0, letters without case 1-26, digits 27, other
     ASCII 28; then continuation bytes by their low five bits (which drops the case of Latin-1
