@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstats.llm import (
-    decontamination, language, line_dedup, near_duplicates, nearest_vectors, packing, quality, sequence_model, token_counts, toxicity,
+    decontamination, language, line_dedup, mixing, near_duplicates, nearest_vectors, packing, quality, sequence_model, token_counts, toxicity,
 )
 
 CONTEXT_TOKENS = 4096
+# Weights at the start, middle and end of training, dealt to the sources in turn: they come to 5, 2 and 1.
+MIX_SCHEDULES = [[6, 5, 4], [2, 2, 2], [0.5, 1, 1.5]]
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -80,3 +82,10 @@ def sequence_scores(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str, tokenizer_path: str | None = None) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, location, "documents"), tokenizer_path or tokenizer_file("word_bpe_49k.json"))
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How many words a mix of all sources takes of each document, in training order."""
+    mixed = mixing.mix_documents(table(spark, location, "documents"), MIX_SCHEDULES)
+    taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use["words"])
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))
