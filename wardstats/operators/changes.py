@@ -9,29 +9,18 @@ separates accepted rows from rejected ones.
 from __future__ import annotations
 
 from decimal import Decimal
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.operators import feeds
-from wardstats.operators.reports import distinct_charges, distinct_stays
+from wardstats.operators.reports import CHARGE_COLUMNS, distinct_charges, distinct_stays
 from wardstats.operators.rules import ADMIN_FEE, latest_and_total, settle
+from wardstats.operators.table_changes import ChangeSet
 
 STAY_COLUMNS = ["adm_no", "adm_date_time", "adm_discharge", "adm_total_cost", "patient_id", "doctor_id"]
 
 
-class ChangeSet(NamedTuple):
-    """A table change: the new ``table``, the ``rejected`` input rows with their
-    reasons, and ``judged``, the judged inputs both are derived from, each
-    derived from those before it (worth persisting, in order, while both are
-    written)."""
-
-    table: DataFrame
-    rejected: DataFrame
-    judged: tuple[DataFrame, ...]
-
-
 def arrival() -> Column:
     """Arrival order of feed rows: received time, then feed position."""
     return F.struct(F.col("received_at"), F.col("feed_seq"))
@@ -109,10 +98,9 @@ def record_charges(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFr
                    proc_catalog: DataFrame) -> ChangeSet:
     """Distinct stored charges plus the feed's accepted inserts, and the
     rejected inserts."""
-    stored = distinct_charges(adm_prc)
     judged = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
-    table = stored.unionByName(feeds.accepted_insert_rows(judged))
-    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), (judged,))
+    accepted = judged.where(F.col("error_reason").isNull()).select(*CHARGE_COLUMNS)
+    return ChangeSet(distinct_charges(adm_prc).unionByName(accepted), judged.where(F.col("error_reason").isNotNull()), (judged,))
 
 
 def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
@@ -120,15 +108,12 @@ def update_charge_costs(adm_prc: DataFrame, charge_feed: DataFrame,
     """Updated charge table and rejected updates: the last accepted cost
     correction per charge number, in arrival order, applied to every stored
     row with that number."""
-    stored = distinct_charges(adm_prc)
-    judged = feeds.judge_updates(charge_feed, feeds.update_targets(adm_prc, charge_feed), proc_catalog)
-    table = feeds.apply_costs(stored, feeds.last_accepted_cost(judged))
-    return ChangeSet(table, judged.where(F.col("error_reason").isNotNull()), (judged,))
+    return feeds.update_costs(charge_feed, adm_prc, proc_catalog)
 
 
 def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: DataFrame,
                       proc_catalog: DataFrame, handled: DataFrame | None = None) -> ChangeSet:
-    """Merged charge table and rejected feed rows.
+    """Merged charge table and rejected feed rows, unknown actions included.
 
     Inserts are judged against the stored charges; updates against stored
     charges and accepted inserts, where an update of an inserted charge counts
@@ -137,15 +122,8 @@ def apply_charge_feed(adm_prc: DataFrame, charge_feed: DataFrame, admission: Dat
     out, so merging the same feed into the merged table changes nothing."""
     if handled is not None:
         charge_feed = charge_feed.join(handled.select("feed_seq").distinct(), "feed_seq", "left_anti")
-    stored = distinct_charges(adm_prc)
     inserts = feeds.judge_inserts(charge_feed, adm_prc, admission, proc_catalog)
-    inserted_targets = (inserts.where(F.col("error_reason").isNull())
-                        .select("adprc_no", "proc_code", arrival().alias("_after")))
-    targets = feeds.update_targets(adm_prc, charge_feed).unionByName(inserted_targets)
-    updates = feeds.judge_updates(charge_feed, targets, proc_catalog)
-    merged = stored.unionByName(feeds.accepted_insert_rows(inserts))
-    table = feeds.apply_costs(merged, feeds.last_accepted_cost(updates))
-    cols = ["feed_seq", "received_at", "action", "adprc_no", "error_code", "error_reason"]
-    rejected = (inserts.where(F.col("error_reason").isNotNull()).select(*cols)
-                .unionByName(updates.where(F.col("error_reason").isNotNull()).select(*cols)))
-    return ChangeSet(table, rejected, (inserts, updates))
+    accepted = inserts.where(F.col("error_reason").isNull()).select(*CHARGE_COLUMNS, arrival().alias("since"))
+    stored = distinct_charges(adm_prc).withColumn("since", F.lit(None).cast(accepted.schema["since"].dataType))
+    updates = feeds.update_costs(charge_feed, stored.unionByName(accepted), proc_catalog, "since")
+    return ChangeSet(updates.table, feeds.refusals(charge_feed, inserts, updates.rejected), (inserts, *updates.judged))

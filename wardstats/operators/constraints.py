@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstats.functions.times import second_text
+from wardstats.sources.tables import Column as TableColumn
 from wardstats.sources.tables import TableContract
 
 
@@ -115,34 +116,35 @@ def conform_limits(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame
             .drop("_v"))
 
 
-def conform_types(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Values conformed to the declared column types, with ``violations``.
+def conform_value(column: TableColumn, digits: bool = True) -> tuple[Column, Column]:
+    """A column's value in its declared type, and whether it doesn't fit.
+
+    Decimals are rounded to their scale, halves away from zero; empty text becomes null.  A value that
+    overflows becomes null; one with too many characters, or (if ``digits``) too many digits, stays."""
+    col = F.col(column.name)
+    if isinstance(column.dtype, T.StringType):
+        value = F.nullif(col.cast("string"), F.lit(""))
+        return value, F.length(value) > column.max_length if column.max_length is not None else F.lit(False)
+    if isinstance(column.dtype, T.DecimalType):
+        value = F.round(col, column.dtype.scale).try_cast(column.dtype)
+    elif isinstance(column.dtype, (T.LongType, T.IntegerType)):
+        value = col.try_cast(T.DecimalType(38, 0)).try_cast(column.dtype)
+    else:
+        value = col.try_cast(column.dtype)
+    bad = col.isNotNull() & value.isNull()
+    if digits and column.max_digits is not None:
+        bad = bad | (F.abs(value) >= F.lit(10 ** column.max_digits))
+    return value, bad
+
 
-    Decimals are rounded to their scale (halves away from zero) and become null
-    when they overflow the precision; empty text becomes null; text longer than
-    declared and whole numbers with more digits than declared are flagged.  A
-    required value that is missing after conforming is flagged too.
+def conform_types(df: DataFrame, contract: TableContract) -> DataFrame:
+    """Values conformed to the declared column types (see :func:`conform_value`), with ``violations``: the
+    columns whose value doesn't fit, or is missing after conforming although required.
     """
     out, checks = [], []
     for c in contract.columns:
-        col = F.col(c.name)
-        if isinstance(c.dtype, T.DecimalType):
-            value = F.round(col, c.dtype.scale).try_cast(c.dtype)
-            bad = col.isNotNull() & value.isNull()
-        elif isinstance(c.dtype, T.StringType):
-            value = F.nullif(col.cast("string"), F.lit(""))
-            bad = F.length(value) > c.max_length if c.max_length is not None else F.lit(False)
-        elif isinstance(c.dtype, (T.LongType, T.IntegerType)):
-            value = col.try_cast(T.DecimalType(38, 0)).try_cast(c.dtype)
-            bad = col.isNotNull() & value.isNull()
-            if c.max_digits is not None:
-                bad = bad | (F.abs(value) >= F.lit(10 ** c.max_digits))
-        else:
-            value = col.try_cast(c.dtype)
-            bad = col.isNotNull() & value.isNull()
-        if c.required:
-            bad = bad | value.isNull()
+        value, bad = conform_value(c)
         out.append(value.alias(c.name))
-        checks.append((c.name, bad))
+        checks.append((c.name, bad | value.isNull() if c.required else bad))
     flags = limit_flags(checks)
     return df.select(*out, F.when(F.size(flags) > 0, F.array_join(flags, ",")).alias("violations"))

@@ -2,8 +2,8 @@
 
 Feed rows are ``INSERT`` (a new charge) or ``UPDATE`` (a new patient cost for
 an existing charge number).  Re-delivered copies share a ``feed_seq`` and are
-kept once.  Every check is a column expression or a join against key sets
-of the stored tables, so a whole feed is judged in a handful of stages.
+kept once.  The rows are judged as inserts and updates of the charge table (see
+:mod:`wardstats.operators.table_changes`).
 
 Rejection reasons, in the order they are tested (the first one wins):
 ``bad_action``, ``bad_timestamp``, ``overflow``, ``lookup_missing``,
@@ -16,15 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions.money import conform_decimal, fits_decimal
+from wardstats.functions.money import conform_decimal
 from wardstats.functions.text import normalized_verb
 from wardstats.functions.times import parse_twelve_hour
-from wardstats.operators.rules import band_code, band_reason, catalog_lookup
+from wardstats.operators import table_changes
+from wardstats.operators.table_changes import ChangeSet
+from wardstats.sources.tables import ADM_PRC
 
-REASON_ORDER = ("bad_action", "bad_timestamp", "overflow", "lookup_missing", "above_band",
-                "below_band", "missing_value", "duplicate_key", "missing_admission")
 ARRIVAL = ("received_at", "feed_seq")
-CHARGE_COLUMNS = ["adprc_no", "adprc_date_time", "adprc_pat_cost", "adprc_items_cost", "adm_no", "proc_code"]
 
 
 def distinct_feed(feed: DataFrame) -> DataFrame:
@@ -77,151 +76,51 @@ def _prepared(feed: DataFrame) -> DataFrame:
         F.round("adprc_items_cost", 2).alias("items_cost"))
 
 
-def _first_reason(tests: list[tuple[str, Column]]) -> Column:
-    expr = None
-    for reason, failed in tests:
-        expr = (F.when(failed, F.lit(reason)) if expr is None
-                else expr.when(failed, F.lit(reason)))
-    return expr
+def _charge_tables(charges: DataFrame, proc_catalog: DataFrame, admission: DataFrame | None = None) -> dict[str, DataFrame]:
+    return {"adm_prc": charges, "proc_catalog": proc_catalog} | ({} if admission is None else {"admission": admission})
 
 
 def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
-    """Insert rows with ``error_reason`` / ``error_code`` against the stored
-    charges, stays and price list (repeated stored rows do not matter here).  Within the feed, insert rows sharing a
-    charge number, or a time with a stay, reject each other."""
-    rows = _prepared(feed).where(F.col("verb") == "INSERT")
-    # Only stored keys that some insert names can collide; the semi joins keep
-    # the scans of the large stored tables from being shuffled whole.
-    named_nos = rows.select("adprc_no").where(F.col("adprc_no").isNotNull()).distinct()
-    named_slots = (rows.select("charge_time", "adm_no")
-                   .where(F.col("charge_time").isNotNull() & F.col("adm_no").isNotNull()).distinct())
-    named_stays = rows.select("adm_no").where(F.col("adm_no").isNotNull()).distinct()
-    stored_nos = (charges.select("adprc_no").join(named_nos, "adprc_no", "left_semi").distinct()
-                  .withColumn("_no_stored", F.lit(True)))
-    stored_slots = (charges.select(F.col("adprc_date_time").alias("charge_time"), "adm_no")
-                    .join(named_slots, ["charge_time", "adm_no"], "left_semi").distinct()
-                    .withColumn("_slot_stored", F.lit(True)))
-    stays = (admission.select("adm_no").join(named_stays, "adm_no", "left_semi").distinct()
-             .withColumn("_stay", F.lit(True)))
-    nos_in_feed = rows.groupBy("adprc_no").agg(F.count(F.lit(1)).alias("_no_feed"))
-    slots_in_feed = rows.groupBy("charge_time", "adm_no").agg(F.count(F.lit(1)).alias("_slot_feed"))
-    j = (rows.join(catalog_lookup(proc_catalog), "proc_code", "left")
-         .join(stored_nos, "adprc_no", "left")
-         .join(stored_slots, ["charge_time", "adm_no"], "left")
-         .join(stays, "adm_no", "left")
-         .join(nos_in_feed, "adprc_no", "left")
-         .join(slots_in_feed, ["charge_time", "adm_no"], "left"))
-    band = band_reason(F.col("pat_cost"), F.col("proc_std_cost"))
-    any_null = (F.col("adprc_no").isNull() | F.col("charge_time").isNull() | F.col("pat_cost").isNull()
-                | F.col("items_cost").isNull() | F.col("adm_no").isNull() | F.col("proc_code").isNull())
-    dup = (F.coalesce(F.col("_no_stored"), F.lit(False)) | F.coalesce(F.col("_slot_stored"), F.lit(False))
-           | (F.coalesce(F.col("_no_feed"), F.lit(0)) > 1)
-           | (F.col("charge_time").isNotNull() & (F.coalesce(F.col("_slot_feed"), F.lit(0)) > 1)))
-    reason = _first_reason([
-        ("bad_timestamp", F.col("time_text").isNotNull() & F.col("charge_time").isNull()),
-        ("overflow", ~fits_decimal("pat_cost", 7, 2) | ~fits_decimal("items_cost", 6, 2)),
-        ("lookup_missing", F.col("proc_code").isNull() | F.col("matches").isNull() | (F.col("matches") != 1)),
-        ("above_band", band == "above_band"),
-        ("below_band", band == "below_band"),
-        ("missing_value", any_null),
-        ("duplicate_key", dup),
-        ("missing_admission", F.col("_stay").isNull()),
-    ])
-    return (j.withColumn("error_reason", reason)
-            .withColumn("error_code", band_code(F.col("error_reason")))
-            .select("feed_seq", "received_at", "action", "verb", "adprc_no", "adm_no", "proc_code",
-                    "charge_time", "pat_cost", "items_cost", "error_code", "error_reason"))
-
-
-def updated_numbers(feed: DataFrame) -> DataFrame:
-    """The distinct charge numbers that feed updates name."""
-    return (_prepared(feed).where(F.col("verb") == "UPDATE").select("adprc_no")
-            .where(F.col("adprc_no").isNotNull()).distinct())
-
-
-def update_targets(charges: DataFrame, feed: DataFrame | None = None) -> DataFrame:
-    """Stored charges an update may name: number, procedure, and no arrival
-    limit.  Given the feed, only charges some update names are kept (a semi
-    join against the feed's numbers, so the stored table is not shuffled whole)."""
-    pairs = charges.select("adprc_no", "proc_code")
-    if feed is not None:
-        pairs = pairs.join(updated_numbers(feed), "adprc_no", "left_semi")
-    return (pairs.distinct()
-            .withColumn("_after", F.lit(None).cast("struct<received_at:timestamp_ntz,feed_seq:bigint>")))
-
-
-def judge_updates(feed: DataFrame, targets: DataFrame, proc_catalog: DataFrame) -> DataFrame:
-    """Update rows with ``error_reason`` / ``error_code`` and ``matched``.
-
-    ``targets`` lists the charges an update may name (:func:`update_targets`);
-    a target with ``_after`` set only counts for updates arriving after it.
-    The band uses the procedure of each matching charge; an update is refused
-    when any of them refuses it (the earliest reason wins)."""
-    rows = _prepared(feed).where(F.col("verb") == "UPDATE").withColumnRenamed("proc_code", "_own_proc").alias("u")
-    priced = targets.join(catalog_lookup(proc_catalog), "proc_code", "left").alias("t")
-    arrival = F.struct(F.col("u.received_at"), F.col("u.feed_seq"))
-    cond = (F.col("u.adprc_no") == F.col("t.adprc_no")) & (F.col("t._after").isNull() | (arrival > F.col("t._after")))
-    j = rows.join(priced, cond, "left").select("u.*", F.col("t.proc_code").alias("_target_proc"),
-                                                 "t.matches", "t.proc_std_cost",
-                                                 F.col("t.adprc_no").isNotNull().alias("_hit"))
-    band = band_reason(F.col("pat_cost"), F.col("proc_std_cost"))
-    matched = F.col("_hit")
-    reason = _first_reason([
-        ("overflow", ~fits_decimal("pat_cost", 7, 2)),
-        ("lookup_missing", matched & (F.col("matches").isNull() | (F.col("matches") != 1))),
-        ("above_band", matched & (band == "above_band")),
-        ("below_band", matched & (band == "below_band")),
-        ("missing_value", F.col("adprc_no").isNull() | F.col("pat_cost").isNull()),
-    ])
-    rank = F.array_position(F.array(*[F.lit(r) for r in REASON_ORDER]), F.col("error_reason"))
-    per_pair = j.withColumn("error_reason", reason).withColumn("_rank", F.when(F.col("error_reason").isNotNull(), rank))
-    judged = (per_pair.groupBy("feed_seq")
-              .agg(F.first("received_at").alias("received_at"), F.first("action").alias("action"),
-                   F.first("verb").alias("verb"), F.first("adprc_no").alias("adprc_no"),
-                   F.first("adm_no").alias("adm_no"), F.first("pat_cost").alias("pat_cost"),
-                   F.first("_own_proc").alias("proc_code"),
-                   F.min("_rank").alias("_rank"), F.max(matched.cast("int")).alias("_matched")))
-    reason_name = F.element_at(F.array(*[F.lit(r) for r in REASON_ORDER]), F.col("_rank").cast("int"))
-    return (judged.withColumn("error_reason", F.when(F.col("_rank").isNotNull(), reason_name))
-            .withColumn("error_code", band_code(F.col("error_reason")))
-            .withColumn("matched", F.col("_matched") == 1)
-            .drop("_rank", "_matched"))
+    """The feed's inserts as charge rows, with their ``feed_seq``, ``received_at`` and ``action``, judged
+    against the stored charges, stays and price list."""
+    rows = _prepared(feed).where(F.col("verb") == "INSERT").select(
+        "feed_seq", "received_at", "action", "adprc_no", F.col("charge_time").alias("adprc_date_time"),
+        F.col("pat_cost").alias("adprc_pat_cost"), F.col("items_cost").alias("adprc_items_cost"), "adm_no", "proc_code",
+        (F.col("time_text").isNotNull() & F.col("charge_time").isNull()).alias("unread"))
+    unread = F.when(F.col("unread"), F.lit("bad_timestamp"))
+    return table_changes.judge_inserts(rows, ADM_PRC, _charge_tables(charges, proc_catalog, admission), unread).drop("unread")
+
+
+def cost_changes(feed: DataFrame) -> DataFrame:
+    """The feed's updates as changes of the patient cost; what else a row holds is kept as ``feed_adm_no`` and
+    ``feed_proc_code``."""
+    return _prepared(feed).where(F.col("verb") == "UPDATE").select(
+        "adprc_no", F.col("pat_cost").alias("adprc_pat_cost"), *ARRIVAL, "action",
+        F.col("adm_no").alias("feed_adm_no"), F.col("proc_code").alias("feed_proc_code"))
+
+
+def update_costs(feed: DataFrame, charges: DataFrame, proc_catalog: DataFrame, since: str | None = None) -> ChangeSet:
+    """``charges`` with the feed's accepted cost corrections in arrival order, and the refused ones."""
+    return table_changes.update_rows(cost_changes(feed), ADM_PRC, _charge_tables(charges, proc_catalog), ARRIVAL, since)
+
+
+REJECT_COLUMNS = ["feed_seq", "received_at", "action", "adprc_no", "adm_no", "proc_code", "error_code", "error_reason"]
+
+
+def unknown_actions(feed: DataFrame) -> DataFrame:
+    """Feed rows that are neither inserts nor updates."""
+    return (_prepared(feed).where(~F.col("verb").isin("INSERT", "UPDATE") | F.col("verb").isNull())
+            .withColumns({"error_code": F.lit(None).cast("int"), "error_reason": F.lit("bad_action")}).select(*REJECT_COLUMNS))
+
+
+def refusals(feed: DataFrame, inserts: DataFrame, refused_updates: DataFrame) -> DataFrame:
+    """All refused feed rows: unknown actions, judged inserts that failed, and refused updates."""
+    updates = refused_updates.withColumnsRenamed({"feed_adm_no": "adm_no", "feed_proc_code": "proc_code"})
+    return (unknown_actions(feed).unionByName(inserts.where(F.col("error_reason").isNotNull()).select(*REJECT_COLUMNS))
+            .unionByName(updates.select(*REJECT_COLUMNS)))
 
 
 def feed_rejects(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
     """Every refused feed row with the first reason that applies."""
-    rows = _prepared(feed)
-    bad_verbs = (rows.where(~F.col("verb").isin("INSERT", "UPDATE") | F.col("verb").isNull())
-                 .select("feed_seq", "action", "adprc_no", "adm_no", "proc_code",
-                         F.lit(None).cast("int").alias("error_code"), F.lit("bad_action").alias("error_reason")))
-    inserts = judge_inserts(feed, charges, admission, proc_catalog)
-    updates = judge_updates(feed, update_targets(charges, feed), proc_catalog)
-    cols = ["feed_seq", "action", "adprc_no", "adm_no", "proc_code", "error_code", "error_reason"]
-    return (bad_verbs.select(*cols)
-            .unionByName(inserts.where(F.col("error_reason").isNotNull()).select(*cols))
-            .unionByName(updates.where(F.col("error_reason").isNotNull()).select(*cols)))
-
-
-def accepted_insert_rows(judged_inserts: DataFrame) -> DataFrame:
-    """Accepted inserts as charge rows in the declared types."""
-    return (judged_inserts.where(F.col("error_reason").isNull())
-            .select("adprc_no", F.col("charge_time").alias("adprc_date_time"),
-                    F.col("pat_cost").cast("decimal(7,2)").alias("adprc_pat_cost"),
-                    F.col("items_cost").cast("decimal(6,2)").alias("adprc_items_cost"),
-                    "adm_no", "proc_code"))
-
-
-def last_accepted_cost(judged_updates: DataFrame) -> DataFrame:
-    """Per charge number, the cost of the last accepted update in arrival order."""
-    ok = judged_updates.where(F.col("error_reason").isNull() & F.col("matched"))
-    latest = F.max_by(F.col("pat_cost"), F.struct(*[F.col(c) for c in ARRIVAL]))
-    return ok.groupBy("adprc_no").agg(latest.alias("_new_cost"))
-
-
-def apply_costs(charges: DataFrame, new_costs: DataFrame) -> DataFrame:
-    """Charges with ``adprc_pat_cost`` replaced where a new cost is given."""
-    return (charges.join(new_costs, "adprc_no", "left")
-            .withColumn("adprc_pat_cost",
-                        F.coalesce(F.col("_new_cost").cast("decimal(7,2)"), F.col("adprc_pat_cost")))
-            .select(*CHARGE_COLUMNS))
-
+    return refusals(feed, judge_inserts(feed, charges, admission, proc_catalog),
+                    update_costs(feed, charges, proc_catalog).rejected).drop("received_at")

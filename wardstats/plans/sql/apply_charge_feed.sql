@@ -47,7 +47,8 @@ pairs AS (
          AND (t.r IS NULL OR u.received_at > t.r OR (u.received_at = t.r AND u.feed_seq > t.s))
     LEFT JOIN cat ON cat.proc_code = t.proc_code),
 ranked AS (
-    SELECT *, CASE WHEN abs(pat) >= 100000 THEN 3
+    SELECT *, CASE WHEN NOT hit AND adprc_no IS NOT NULL THEN NULL
+                   WHEN abs(pat) >= 100000 THEN 3
                    WHEN hit AND (m IS NULL OR m <> 1) THEN 4
                    WHEN hit AND pat > std * 1.2 THEN 5
                    WHEN hit AND pat < std * 0.8 THEN 6
