@@ -80,15 +80,17 @@ def _charge_tables(charges: DataFrame, proc_catalog: DataFrame, admission: DataF
     return {"adm_prc": charges, "proc_catalog": proc_catalog} | ({} if admission is None else {"admission": admission})
 
 
-def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
+def judge_inserts(feed: DataFrame, charges: DataFrame, admission: DataFrame, proc_catalog: DataFrame,
+                  together: bool = True) -> DataFrame:
     """The feed's inserts as charge rows, with their ``feed_seq``, ``received_at`` and ``action``, judged
-    against the stored charges, stays and price list."""
+    against the stored charges, stays and price list, and, if they come ``together``, against each other."""
     rows = _prepared(feed).where(F.col("verb") == "INSERT").select(
         "feed_seq", "received_at", "action", "adprc_no", F.col("charge_time").alias("adprc_date_time"),
         F.col("pat_cost").alias("adprc_pat_cost"), F.col("items_cost").alias("adprc_items_cost"), "adm_no", "proc_code",
         (F.col("time_text").isNotNull() & F.col("charge_time").isNull()).alias("unread"))
     unread = F.when(F.col("unread"), F.lit("bad_timestamp"))
-    return table_changes.judge_inserts(rows, ADM_PRC, _charge_tables(charges, proc_catalog, admission), unread).drop("unread")
+    return table_changes.judge_inserts(rows, ADM_PRC, _charge_tables(charges, proc_catalog, admission), unread,
+                                       together).drop("unread")
 
 
 def cost_changes(feed: DataFrame) -> DataFrame:

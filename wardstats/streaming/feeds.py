@@ -48,11 +48,11 @@ def read_feed_stream(spark: SparkSession, path: str, schema, max_files: int | No
     return reader.parquet(path).dropDuplicates(["feed_seq"])
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -65,13 +65,13 @@ def start_feed_dedup(spark: SparkSession, source: str, sink: str, checkpoint: st
     """Each charge-feed row passed on exactly once, to a Parquet sink."""
     rows = read_feed_stream(spark, source, CHARGE_FEED.schema, max_files).select(*FEED_COLUMNS)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(sink)
+    return trigger(writer, available_now).start(sink)
 
 
 def stream_feed_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Run feed deduplication over the whole charge feed as a stream and return its sink."""
     run = new_run_dir(spark, "stream_feed_dedup")
-    _run_to_end(start_feed_dedup(spark, stream_source(location, "charge_feed"), f"{run}/sink", f"{run}/checkpoint"))
+    run_to_end(start_feed_dedup(spark, stream_source(location, "charge_feed"), f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.schema(CHARGE_FEED.schema).parquet(f"{run}/sink")
 
 
@@ -99,14 +99,14 @@ def start_charge_gate(spark: SparkSession, source: str, proc_catalog: DataFrame,
     rows = read_feed_stream(spark, source, CHARGE_FEED.schema, max_files)
     writer = (label_inserts(rows, proc_catalog).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now).start(sink)
+    return trigger(writer, available_now).start(sink)
 
 
 def stream_charge_gate(spark: SparkSession, location: str) -> DataFrame:
     """Run the price-band gate over the whole charge feed as a stream and return its sink."""
     run = new_run_dir(spark, "stream_charge_gate")
     catalog = Tables(spark, location).proc_catalog
-    _run_to_end(start_charge_gate(spark, stream_source(location, "charge_feed"), catalog,
+    run_to_end(start_charge_gate(spark, stream_source(location, "charge_feed"), catalog,
                                   f"{run}/sink", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/sink")
 
@@ -136,25 +136,24 @@ def settle_events(events: DataFrame, admission: DataFrame, adm_prc: DataFrame,
 
 def start_discharge_settlement(spark: SparkSession, source: str, tables: Tables, sink: str, checkpoint: str,
                                available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Settle arriving discharge events.  Each micro-batch opens the stored
-    tables anew, so it sees charges written since the one before, and goes to a
-    folder named by its batch id with overwrite, so a replayed batch replaces
-    its output."""
+    """Settle arriving discharge events against the stored tables as they are at the start.  Each micro-batch
+    goes to a folder named by its batch id with overwrite, so a replayed batch replaces its output with the
+    same rows.  (:mod:`wardstats.streaming.changes` settles against charges that change meanwhile.)"""
     events = read_feed_stream(spark, source, DISCHARGE_FEED.schema, max_files)
+    admission, adm_prc = tables.admission, tables.adm_prc
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):  # read several times, but deduplicated once
-            (settle_events(batch, tables.admission, tables.adm_prc).write.mode("overwrite")
-             .parquet(f"{sink}/batch_id={batch_id}"))
+            settle_events(batch, admission, adm_prc).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def stream_discharge_settlement(spark: SparkSession, location: str) -> DataFrame:
     """Run the discharge settlement over the whole discharge feed as a stream."""
     run = new_run_dir(spark, "stream_discharge_settlement")
-    _run_to_end(start_discharge_settlement(spark, stream_source(location, "discharge_feed"), Tables(spark, location),
+    run_to_end(start_discharge_settlement(spark, stream_source(location, "discharge_feed"), Tables(spark, location),
                                            f"{run}/sink", f"{run}/checkpoint"))
     return read_batches(spark, f"{run}/sink", SETTLED_COLUMNS)
 
@@ -193,7 +192,7 @@ def start_charge_volume_by_hour(spark: SparkSession, source: str, sink: str, che
 
     writer = (hourly_volume(rows).writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def current_hourly_volume(spark: SparkSession, sink: str) -> DataFrame:
@@ -206,6 +205,6 @@ def current_hourly_volume(spark: SparkSession, sink: str) -> DataFrame:
 def stream_charge_volume_by_hour(spark: SparkSession, location: str) -> DataFrame:
     """Run the hourly insert volume over the whole charge feed as a stream."""
     run = new_run_dir(spark, "stream_charge_volume_by_hour")
-    _run_to_end(start_charge_volume_by_hour(spark, stream_source(location, "charge_feed"),
+    run_to_end(start_charge_volume_by_hour(spark, stream_source(location, "charge_feed"),
                                             f"{run}/sink", f"{run}/checkpoint"))
     return current_hourly_volume(spark, f"{run}/sink")
