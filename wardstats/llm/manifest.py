@@ -21,12 +21,14 @@ from wardstats.llm.texts import kept, numbered
 ARITY = 16
 HASHED = ("doc_id", "source", "lang", "n_chars", "text")
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
+LEAVES_PER_COPY = 4096  # a node is stored in so many copies that no more leaves climb through one
 
 
 class Manifest(NamedTuple):
     """``leaves`` (one per row: ``id``, ``copy``, ``leaf``, and the ``parent`` it hangs below at ``slot``),
-    ``nodes`` (``node``, its ``parent`` and ``slot``, the ``children`` digests it hashes, and ``subroot``,
-    its own digest if it is the top of a group), and the ``root``."""
+    ``nodes`` (``node`` and which ``copy`` of it, its ``parent``, of which there are ``parent_copies``, and the
+    ``slot`` there, the ``children`` digests it hashes, and ``subroot``, its own digest if it is the top of a
+    group), and the ``root``."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -55,14 +57,14 @@ def _linked(members: DataFrame, level: int, n_trees: int) -> DataFrame:
 
 
 def _levels(members: DataFrame, widest: int, n_trees: int) -> tuple[list[DataFrame], DataFrame]:
-    """Node rows of every level above ``members`` (``tree``, ``place``, ``size``, ``number``, ``digest``), and
-    the members left alone at the top of their trees."""
+    """Node rows of every level above ``members`` (``tree``, ``place``, ``size``, ``number``, ``digest``, and how many
+    leaves are ``below``), and the members left alone at the top of their trees."""
     nodes, tops, level = [], members.where("size = 1"), 0
     while widest > 1:
         level, widest = level + 1, -(-widest // ARITY)
         runs = (members.where("size > 1").groupBy("tree", F.floor(F.col("place") / ARITY).alias("place"))
                 .agg(F.sort_array(F.collect_list(F.struct("place", "digest"))).alias("run"),
-                     F.ceil(F.max("size") / ARITY).alias("size"), F.max("number").alias("number"))
+                     F.ceil(F.max("size") / ARITY).alias("size"), F.max("number").alias("number"), F.sum("below").alias("below"))
                 .withColumn("children", F.array_join("run.digest", ""))
                 .withColumn("digest", F.sha2(F.col("children").cast("binary"), 256)))
         members = kept(_linked(runs.drop("run"), level, n_trees).withColumn("node", _key(F.col("tree"), level, F.col("place"))),
@@ -92,16 +94,21 @@ def build_manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "so
     trees = numbered(rows.groupBy("tree").agg(F.min("index").alias("first"), F.count(F.lit(1)).alias("size")),
                      "manifest_groups", "tree").withColumnRenamed("index", "number")
     n_trees, widest = trees.agg(F.count(F.lit(1)), F.coalesce(F.max("size"), F.lit(0))).first()
-    members = rows.join(trees, "tree").select("tree", "id", "digest", "size", "number", (F.col("index") - F.col("first")).alias("place"))
+    members = rows.join(trees, "tree").select("tree", "id", "digest", "size", "number", (F.col("index") - F.col("first")).alias("place"),
+                                               F.lit(1).cast("long").alias("below"))
     nodes, subroots = _levels(members.drop("id"), widest, n_trees)
     upper, top = _levels(subroots.select(F.lit("*").alias("tree"), F.col("number").alias("place"), F.lit(n_trees).alias("size"),
-                                         F.lit(None).cast("long").alias("number"), "digest"), n_trees, n_trees)
+                                         F.lit(None).cast("long").alias("number"), "digest", "below"), n_trees, n_trees)
     root = top.select("digest").first()
     leaves = _linked(members, 0, n_trees).select("id", F.col("digest").alias("leaf"), "parent", "slot", "tree")
     subroot = F.when((F.col("size") == 1) & (F.col("tree") != "*"), F.col("digest")).alias("subroot")
-    stored = docs.sparkSession.createDataFrame([], "node string, parent string, slot int, children string, subroot string")
+    stored = docs.sparkSession.createDataFrame([], "node string, parent string, slot int, children string, subroot string, copies long")
     for level in nodes + upper:
-        stored = stored.unionByName(level.select("node", "parent", "slot", "children", subroot))
+        stored = stored.unionByName(level.select("node", "parent", "slot", "children", subroot,
+                                                 F.ceil(F.col("below") / LEAVES_PER_COPY).alias("copies")))
+    parents = stored.select(F.col("node").alias("parent"), F.col("copies").alias("parent_copies"))
+    copied = stored.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+    stored = kept(copied.join(parents, "parent", "left"), "manifest_tree")
     return Manifest(_copies(leaves, "tree", "leaf").drop("tree"), stored, root[0] if root else _nothing(docs.sparkSession))
 
 
@@ -111,21 +118,22 @@ def _nothing(spark: SparkSession) -> str:
 
 # A climb starts below each lowest node, for the up to 16 leaves there at once: they share all siblings
 # but those of the first step, so each sibling moves once for all of them.  Each leaf's own hash is
-# folded at every step.  A digest has 64 characters.
+# folded at every step.  Near the root, where all climbs meet, they spread over the copies of a node.
+# A digest has 64 characters.
 CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT n.parent, n.slot, n.children AS run, CAST('' AS STRING) AS above, n.subroot,
+    SELECT l.parent AS start, n.parent, n.parent_copies, n.slot, n.children AS run, CAST('' AS STRING) AS above, n.subroot,
            transform(l.leaves, x -> named_struct('id', x.id, 'leaf', x.leaf, 'slot', x.slot, 'hash',
                CASE WHEN n.node IS NULL THEN x.hash ELSE
                    sha2(concat(left(n.children, 64 * x.slot), x.hash, substr(n.children, 64 * x.slot + 65)), 256) END)) AS leaves
-    FROM {leaves} l LEFT JOIN {nodes} n ON n.node = l.parent
+    FROM {leaves} l LEFT JOIN {nodes} n ON n.node = l.parent AND n.copy = 0
     UNION ALL
-    SELECT n.parent, n.slot, c.run,
+    SELECT c.start, n.parent, n.parent_copies, n.slot, c.run,
            concat(c.above, left(n.children, 64 * c.slot), substr(n.children, 64 * c.slot + 65)),
            coalesce(c.subroot, n.subroot),
            transform(c.leaves, x -> named_struct('id', x.id, 'leaf', x.leaf, 'slot', x.slot, 'hash',
                sha2(concat(left(n.children, 64 * c.slot), x.hash, substr(n.children, 64 * c.slot + 65)), 256)))
-    FROM climb c JOIN {nodes} n ON n.node = c.parent
+    FROM climb c JOIN {nodes} n ON n.node = c.parent AND n.copy = pmod(xxhash64(c.start), c.parent_copies)
 )
 SELECT run, above, subroot, leaves FROM climb WHERE parent IS NULL
 """
