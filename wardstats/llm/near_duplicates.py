@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstats.llm.texts import hashes, kept, mixed, raw, shingle_hashes, words
-from wardstats.operators.activity import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 HUB_ROUNDS = 3
 BLOCK = 512
-FLAGS = 1 << 24
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,9 +95,8 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
-def profile(found: list[bytes]) -> np.ndarray:
-    """The multiset as sorted 32-bit numbers: the k-th occurrence of a shingle has its own."""
-    shingles, counts = multiset(found)
+def profile(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A multiset as sorted 32-bit numbers: the k-th occurrence of a shingle has its own."""
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     return np.sort((mixed(np.repeat(shingles, counts) + nth.astype(np.uint64) * _STEP) >> np.uint64(32)).astype(np.uint32))
 
@@ -111,31 +108,20 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return shared / max(1, len(both) - shared)
 
 
-def _digest(found: list[bytes]) -> bytes:
-    return xxhash.xxh3_128_digest(b" ".join(found))
-
-
-@F.arrow_udf(T.StructType().add("digest", "binary").add("bands", T.ArrayType(T.LongType())))
+@F.arrow_udf(T.StructType().add("digest", "binary").add("bands", T.ArrayType(T.LongType())).add("profile", "binary"))
 def _signed(texts: pa.Array) -> pa.Array:
-    digests, signatures, sizes = [], [], [0]
+    digests, profiles, signatures, sizes = [], [], [], [0]
     for text in texts:
         found = words(text.as_py())
-        digests.append(_digest(found))
+        shingles, counts = multiset(found)
+        digests.append(xxhash.xxh3_128_digest(b" ".join(found)))
+        profiles.append(profile(shingles, counts).tobytes())
         if found:
-            signatures.append(signature(*multiset(found)))
+            signatures.append(signature(shingles, counts))
         sizes.append(BANDS * len(signatures))
     keys = band_keys(np.array(signatures, np.uint64))
     bands = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(keys.ravel()))
-    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), bands], ["digest", "bands"])
-
-
-def _flag(digest: bytes) -> int:
-    return int.from_bytes(digest[:4], "little") % FLAGS
-
-
-@F.arrow_udf(T.LongType())
-def _flag_of(digests: pa.Array) -> pa.Array:
-    return pa.array(map(_flag, digests.to_pylist()), pa.int64())
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), bands, pa.array(profiles, pa.binary())], ["digest", "bands", "profile"])
 
 
 @F.arrow_udf(T.BooleanType())
@@ -144,29 +130,6 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([overlap(x, y) >= SIMILARITY for x, y in pairs], pa.bool_())
 
 
-def _profiles(docs: DataFrame, text_col: str, nodes: DataFrame) -> DataFrame:
-    """``(node, profile)`` of the candidates.  A fixed-size table of flags, broadcast, spares the
-    other documents; it lets some through, never holds a candidate back."""
-    used = nodes.select(_flag_of("digest").alias("flag")).distinct().toArrow()["flag"].to_numpy()
-    bits = np.zeros(FLAGS, bool)
-    bits[used] = True
-    flags = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    @F.arrow_udf(T.StructType().add("digest", "binary").add("profile", "binary"))
-    def candidate(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts:
-            found = words(text.as_py())
-            digest = _digest(found)
-            flag = _flag(digest)
-            wanted = flags.value[flag >> 3] >> (7 - (flag & 7)) & 1
-            rows.append({"digest": digest, "profile": profile(found).tobytes()} if wanted else None)
-        return pa.array(rows, pa.struct([("digest", pa.binary()), ("profile", pa.binary())]))
-
-    rows = docs.select(candidate(raw(text_col)).alias("c")).where("c IS NOT NULL").select("c.*").dropDuplicates(["digest"])
-    return rows.join(nodes, "digest").select("node", "profile")
-
-
 def _linked(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     a, b = (profiles.select(F.col("node").alias(n), F.col("profile").alias(f"{n}_profile")) for n in ("a", "b"))
     return pairs.join(b, "b").join(a, "a").where(_similar("a_profile", "b_profile")).select("a", "b")
@@ -174,11 +137,39 @@ def _linked(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _hubs(buckets: DataFrame, order: Column) -> DataFrame:
     """Pairs of each member with one member of its bucket, where their groups differ."""
-    hubs = buckets.groupBy("key").agg(F.min(F.struct(order.alias("o"), F.col("node").alias("b"), F.col("group").alias("of"))).alias("hub"))
+    hub = F.min(F.struct(order.alias("o"), F.col("node").alias("b"), F.col("group").alias("of"))).alias("hub")
+    hubs = kept(buckets.groupBy("key").agg(hub, F.min("group").alias("x"), F.max("group").alias("y")).where("x < y"), "hubs")
     return (buckets.join(hubs, "key").where(F.col("group") != F.col("hub.of"))
             .select(F.greatest("node", "hub.b").alias("a"), F.least("node", "hub.b").alias("b")).distinct())
 
 
+def components(links: DataFrame) -> DataFrame:
+    """``(node, label)``: every end of a link with the smallest node that links connect it to.
+
+    In each round a node takes the smallest label of its neighbours and then that label's own.  Every
+    round is written, so Spark knows its size and joins small tables without a shuffle."""
+    both = kept(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = kept(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+                  .select("node", F.least("node", "label").alias("label"), F.lit(True).alias("moved")), "labels")
+    while not labels.where("moved").isEmpty():
+        old = labels.select("node", "label")
+        offered = both.join(old, both["a"] == old["node"]).select(F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("old"))
+        best = (old.withColumn("old", F.col("label")).unionByName(offered).groupBy("node")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        up = old.select(F.col("node").alias("label"), F.col("label").alias("up"))
+        labels = kept(best.join(up, "label").select("node", F.least("label", "up").alias("label"), (F.least("label", "up") != F.col("old")).alias("moved")),
+                      "labels")
+    return labels.drop("moved")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node``, ``group``) where those that a link connects have become one."""
+    a, b = (groups.select(F.col("node").alias(n), F.col("group").alias(f"{n}_group")) for n in ("a", "b"))
+    between = links.join(a, "a").join(b, "b").select(F.col("a_group").alias("a"), F.col("b_group").alias("b"))
+    labels = components(between).withColumnRenamed("node", "group")
+    return kept(groups.join(labels, "group", "left").select("node", F.coalesce("label", "group").alias("group")), "groups")
+
+
 def _first_links(both: pa.Table) -> pa.Table:
     """Links from one block of members to another, one for each member and group that it belongs with."""
     rest, whole = both.filter(both["outside"]), both.filter(pa.compute.invert(both["outside"]))
@@ -203,8 +194,8 @@ def _remaining_links(grouped: DataFrame, profiles: DataFrame) -> DataFrame:
     Both sides are dealt into blocks, and a task compares two blocks, so a large
     bucket is never in one place and no pair of members becomes a row.
     """
-    largest = (grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-               .agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")))
+    largest = kept(grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+                   .agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("all")).where("top.n < all"), "open_buckets")
     spread = grouped.join(largest, "key").withColumn("outside", F.col("group") != F.col("top.group"))
     wholes, rests = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("top.n")) / BLOCK)
     number = F.xxhash64("node", F.lit(-1))
@@ -234,31 +225,27 @@ def group_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     """
     texts = kept(docs.select(F.col(id_col).alias("id"), _signed(raw(text_col)).alias("s"))
                  .select("id", "s.*", F.monotonically_increasing_id().alias("row")), "signatures")
-    distinct = texts.groupBy("digest").agg(F.min("row").alias("node"))
-    members = kept(texts.drop("bands").join(distinct, "digest"), "distinct_texts")
-    firsts = members.where("row = node").select("row", "node")
-    buckets = texts.select("row", F.explode("bands").alias("key")).join(firsts, "row").select("key", "node")
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Counts are written before they are joined back, so that Spark can split a hot text or bucket.
+    distinct = kept(texts.groupBy("digest").agg(F.min("row").alias("node")), "distinct_texts")
+    members = texts.select("id", "digest").join(distinct, "digest").select("id", "node")
+    buckets = (texts.select(F.col("row").alias("node"), "bands").join(distinct.select("node"), "node")
+               .select("node", F.explode("bands").alias("key")))
+    shared = kept(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared_keys")
     buckets = kept(buckets.join(shared, "key"), "buckets")
-    nodes = buckets.select("node").distinct()
-    profiles = kept(_profiles(docs, text_col, members.where("row = node").select("digest", "node").join(nodes, "node")), "profiles")
+    groups = kept(buckets.select("node", F.col("node").alias("group")).distinct(), "groups")
+    profiles = kept(texts.select(F.col("row").alias("node"), "profile").join(groups.select("node"), "node"), "profiles")
 
-    groups, links = nodes.select("node", F.col("node").alias("group")), None
     for turn in range(HUB_ROUNDS + 1):
-        grouped = buckets.join(groups, "node")
-        apart = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("key")
-        grouped = grouped.join(apart, "key")
+        grouped = kept(buckets.join(groups, "node"), "grouped") if turn else buckets.withColumn("group", F.col("node"))
         if turn < HUB_ROUNDS:
             linked = _linked(_hubs(grouped, F.xxhash64("node", F.lit(turn))), profiles)
         else:
-            linked = _remaining_links(kept(grouped, "open_buckets"), profiles)
-        found = kept(linked, "links")
-        if turn and found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        groups = connected_components(nodes, both).select("node", F.col("label").alias("group"))
+            linked = _remaining_links(grouped, profiles)
+        found = kept(linked, "found_links")
+        if not found.isEmpty():
+            groups = _merged(groups, found)
 
     named = members.join(groups, "node", "left").select("id", F.coalesce("group", "node").alias("group"))
-    classes = named.groupBy("group").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    named = kept(named, "named_groups")
+    classes = kept(named.groupBy("group").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size")), "classes")
     return named.join(classes, "group").select(F.col("id").alias(id_col), "class_id", "class_size")
