@@ -106,21 +106,30 @@ def test_plan_holds_everything_near_the_volume_bound(lengths, excess):
     assert sum(copies for copies, _ in plan) <= (1 + excess) * (counts * np.arange(capacity + 1)).sum() / capacity + 1
 
 
-def test_forward_recursion_sums_over_all_paths():
+def test_forward_recursion_and_counts_sum_over_all_paths(monkeypatch):
     rng = np.random.default_rng(4)
     share = lambda x, axis: x / x.sum(axis, keepdims=True)
     model = sequence_model.HiddenMarkov(share(rng.random(3), 0), share(rng.random((3, 3)), 1), share(rng.random((5, 3)), 0))
     texts = [np.array(t, np.uint16) for t in ([1], [4, 0, 2, 2, 1], [3, 3])]
+    expected = [np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))]
     for text, got in zip(texts, model.log10_likelihood(texts), strict=True):
-        total = 0.0
+        total, counts = 0.0, [np.zeros_like(x) for x in expected]
         for path in itertools.product(range(3), repeat=len(text)):
             p = model.start[path[0]]
             for t, state in enumerate(path):
                 p *= (model.moves[path[t - 1], state] if t else 1) * model.emits[text[t], state]
             total += p
+            counts[0][path[0]] += p
+            for t, state in enumerate(path):
+                counts[2][text[t], state] += p
+                if t:
+                    counts[1][path[t - 1], state] += p
         assert math.isclose(got, math.log10(total))
-    start, moves, emits = model.expected_counts(texts)
-    assert np.allclose([start.sum(), moves.sum(), emits.sum()], [3, 5, 8])
+        expected = [x + y / total for x, y in zip(expected, counts, strict=True)]
+    for cells in (1 << 20, 4):
+        monkeypatch.setattr(sequence_model, "CELLS", cells)
+        for mine, plain in zip(model.expected_counts(texts), expected, strict=True):
+            assert np.allclose(mine, plain)
 
 
 def test_base_score_like_plain_counting(spark):

@@ -23,8 +23,8 @@ from wardstats.llm.texts import fold, kept, raw
 
 END = b"\n"
 TILTED = 8192
-LOOKED_UP = 1 << 17
-SEGMENT = 256
+LOOKED_UP = 1 << 19  # words whose emissions are broadcast, 32 MB with eight states
+CELLS = 1 << 20  # tokens, padding included, whose states a worker holds at once
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -72,11 +72,12 @@ class HiddenMarkov:
         return out
 
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of starts, moves and emissions; long texts are taken in segments."""
+        """Baum-Welch counts of starts, moves and emissions over whole texts."""
         start, moves, emits = (np.zeros_like(x) for x in (self.start, self.moves, self.emits))
-        parts = sorted((t[i:i + SEGMENT] for t in texts for i in range(0, len(t), SEGMENT)), key=len, reverse=True)
-        for first in range(0, len(parts), 4096):
-            some = parts[first:first + 4096]
+        parts, first = sorted(texts, key=len, reverse=True), 0
+        while first < len(parts):
+            some = parts[first:first + max(1, CELLS // len(parts[first]))]  # texts of similar length
+            first += len(some)
             sizes = np.array([len(p) for p in some])
             symbols = np.zeros((sizes[0], len(some)), np.uint32)
             for k, part in enumerate(some):
