@@ -3,14 +3,18 @@ reuses the first run's checkpoint, and the final result equals one batch over
 the whole feed."""
 
 import os
+from datetime import datetime
+from decimal import Decimal
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests.compare import same_rows
 from tests.conftest import duck
 from wardstats.plans import reference_sql
-from wardstats.sources.tables import Tables
+from wardstats.sources.tables import CHARGE_FEED, Tables
 from wardstats.streaming import feeds as streams
+from wardstats.streaming.copies import merged_ranges
 
 
 def _split(location, name, folder, parts=4):
@@ -76,3 +80,28 @@ def test_hourly_volume_resumes_and_takes_late_rows(spark, odd, tmp_path):
     rows = streams.current_hourly_volume(spark, sink).collect()
     ok, why = same_rows(rows, duck(odd).execute(reference_sql("stream_charge_volume_by_hour")).fetchall())
     assert ok, why
+
+
+def test_seen_numbers_stay_ranges():
+    rng, seen = np.random.default_rng(0), set()
+    starts = ends = np.empty(0, np.int64)
+    for _ in range(50):
+        new = rng.integers(0, 400, 20)
+        starts, ends = merged_ranges(np.append(starts, new), np.append(ends, new + 1))
+        seen |= set(new.tolist())
+        assert [n for a, b in zip(starts, ends, strict=True) for n in range(a, b)] == sorted(seen)
+        assert (starts[1:] > ends[:-1]).all()
+
+
+def test_late_copies_are_dropped_and_every_type_survives(spark, tmp_path):
+    # Made-up feed rows with numbers beyond what a double can hold, nulls and fractions of a second.
+    big = 2**60
+    rows = [(n, datetime(2024, 1, 1, 0, 0, 0, 123456), " insert ", big + n if n % 2 else None, "x\ny" if n % 3 else None, Decimal("1.005"), None, None, -n)
+            for n in [0, 1, 2, 63, 64, 65, big, big + 1, big + 64]]
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    for part in (rows[:5], rows[3:], rows[::-1]):
+        spark.createDataFrame(part, CHARGE_FEED.schema).write.mode("append").parquet(source)
+        query = streams.start_feed_dedup(spark, source, sink, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+    assert sorted(map(tuple, spark.read.parquet(sink).collect())) == rows

@@ -1,8 +1,7 @@
 """The business rules applied to feed rows as they arrive (Structured Streaming).
 
 Each stream reads a feed table's Parquet files as a file source, removes
-re-delivered copies with streaming deduplication on ``feed_seq`` (state kept in
-the checkpoint, so copies are caught however far apart they arrive), and
+re-delivered copies by ``feed_seq`` (see :mod:`wardstats.streaming.copies`), and
 writes to a durable sink.  Checkpoints make every stream restartable: after a
 stop, the next start resumes from the last committed batch, losing and
 repeating nothing.
@@ -26,6 +25,7 @@ from wardstats.operators.rules import ADMIN_FEE, band_code, band_reason, catalog
 from wardstats.session import new_run_dir
 from wardstats.sources.sinks import persisted
 from wardstats.sources.tables import CHARGE_FEED, DISCHARGE_FEED, Tables, table_path
+from wardstats.streaming.copies import drop_copies
 
 FEED_COLUMNS = CHARGE_FEED.column_names
 
@@ -45,7 +45,7 @@ def read_feed_stream(spark: SparkSession, path: str, schema, max_files: int | No
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path).dropDuplicates(["feed_seq"])
+    return drop_copies(reader.parquet(path))
 
 
 def trigger(writer, available_now: bool):
@@ -182,24 +182,22 @@ def hourly_volume(rows: DataFrame) -> DataFrame:
 
 def start_charge_volume_by_hour(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                 available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Running per-hour counts.  No watermark: a late row still updates its
-    hour.  Each micro-batch writes the hours it changed to its own batch
-    folder; the newest row per hour across folders is the current value."""
+    """Running per-hour counts.  No watermark: a late row still counts for its
+    hour.  Each micro-batch writes what it adds to every hour to a folder of its
+    own, with overwrite, and an hour's value is the sum over all folders."""
     rows = read_feed_stream(spark, source, CHARGE_FEED.schema, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        hourly_volume(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = (hourly_volume(rows).writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return trigger(writer, available_now).start()
 
 
 def current_hourly_volume(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest value of every hour from an hourly-volume sink."""
-    rows = spark.read.parquet(sink)
-    latest = F.max_by(F.struct("inserts", "patient_cost"), F.col("batch")).alias("v")
-    return rows.groupBy("hour").agg(latest).select("hour", "v.inserts", "v.patient_cost")
+    """The value of every hour so far, from an hourly-volume sink."""
+    return (spark.read.parquet(sink).groupBy("hour")
+            .agg(F.sum("inserts").alias("inserts"), F.sum("patient_cost").cast("decimal(22,3)").alias("patient_cost")))
 
 
 def stream_charge_volume_by_hour(spark: SparkSession, location: str) -> DataFrame:
