@@ -11,7 +11,7 @@ from wardstats.functions.money import conform_decimal, format_money
 from wardstats.functions.times import parse_twelve_hour
 from wardstats.operators import changes, reports, rules
 from wardstats.plans import primitives
-from wardstats.sources.tables import ADM_PRC, ADMISSION, PATIENT, PROC_CATALOG
+from wardstats.sources.tables import ADM_PRC, ADMISSION, PATIENT, PROC_CATALOG, Tables
 
 
 def stays(spark, rows):
@@ -183,6 +183,17 @@ def test_ties_are_kept_at_rank(spark):
     assert got == [3, 4]
 
 
+def test_many_ranks_equal_few(spark, odd, monkeypatch):
+    from wardstats.operators import relational
+    charges = Tables(spark, odd).adm_prc
+    few = relational.top_distinct_values(charges, "adprc_pat_cost", 700, "cost").collect()
+    monkeypatch.setattr(relational, "ONE_TASK", 5)
+    monkeypatch.setattr(relational, "RANGE_BITS", 9)
+    many = relational.top_distinct_values(charges, "adprc_pat_cost", 700, "cost")
+    assert sorted(many.collect()) == sorted(few) and len(few) == 700
+    assert relational.top_distinct_values(charges, "adprc_pat_cost", 10**6, "cost").count() == charges.select("adprc_pat_cost").distinct().count()
+
+
 @pytest.mark.parametrize("text,expect", [
     ("05/JUL/2021  04:00:00 PM", dt(2021, 7, 5, 16)), ("05/jul/2021 12:00:00 AM", dt(2021, 7, 5, 0)),
     (" 05/Jul/2021   12:30:00 pm ", dt(2021, 7, 5, 12, 30)), ("31/FEB/2021 01:00:00 PM", None),

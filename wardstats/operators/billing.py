@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstats.functions.money import charge_total, mean_minus
 from wardstats.functions.times import elapsed_seconds, minute_text, month_text
-from wardstats.operators.relational import nth_largest_per_group, top_distinct_values
+from wardstats.operators.relational import ONE_TASK, nth_largest_per_group, top_distinct_values
 from wardstats.operators.reports import distinct_charges, distinct_stays
 from wardstats.operators.rules import ADMIN_FEE, band_reason, bill, latest_and_total
 
@@ -104,12 +104,13 @@ def nth_highest_charge_by_procedure(adm_prc: DataFrame, n: int = 3) -> DataFrame
 def top_charge_totals(adm_prc: DataFrame, up_to: int = 10) -> DataFrame:
     """Charges whose total has at most ``up_to`` distinct totals above it.
 
-    Only the top ``up_to + 1`` distinct totals are kept, so the ranked values
-    broadcast back to the charges are bounded by the parameter, and repeats are
-    dropped only among the charges holding them."""
+    Only the top ``up_to + 1`` distinct totals are kept and joined back to the
+    charges (broadcast if they are few), and repeats are dropped only among the
+    charges holding them."""
     charges = adm_prc.withColumn("total_cost", charge_total().cast("decimal(8,2)")).where(F.col("total_cost").isNotNull())
     ranked = top_distinct_values(charges, "total_cost", up_to + 1, "total_cost")
-    return (charges.join(F.broadcast(ranked), "total_cost", "inner").distinct()
+    ranked = F.broadcast(ranked) if up_to < ONE_TASK else ranked
+    return (charges.join(ranked, "total_cost", "inner").distinct()
             .select("adprc_no", "adm_no", "proc_code", "total_cost", "greater"))
 
 

@@ -8,8 +8,8 @@ collects.  The helpers encode decisions that keep plans right at scale:
 * whole-table means are compared exactly through one scalar subquery (a
   floor or ceiling of the mean in whole units), never by rounding the mean
   and never with a cross join;
-* "how many distinct values are greater" uses a top-n of distinct values, whose
-  size is bounded by ``n`` and so may be broadcast.
+* "how many distinct values are greater" uses a top-n of distinct values; a
+  small ``n`` is merged in one task, a large one is ranked by value ranges.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ONE_TASK = 10_000  # values that one task may sort, and that may be broadcast
+RANGE_BITS = 16  # a range holds up to 65,536 distinct values
+
 
 def distinct_by_key(df: DataFrame, *key: str) -> DataFrame:
     """One row per key for tables whose rows with equal keys are copies.
@@ -85,16 +88,31 @@ def top_distinct_values(df: DataFrame, value: str | Column, n: int, name: str =
     """The ``n`` largest distinct non-null values with ``greater``, the number of
     distinct values above each (0 for the largest).
 
-    Each partition keeps only its top ``n`` before the final merge, so the result
-    has at most ``n`` rows whatever the input size.
+    Up to ``ONE_TASK`` values, each partition keeps only its top ``n`` before the
+    final merge.  Beyond, the distinct values are counted per range, and a value's
+    rank is the count of the ranges above plus its place in its own, so no task
+    sees more than one range.
     """
     v = F.col(value) if isinstance(value, str) else value
+    if n > ONE_TASK:
+        return _ranked_by_range(df.select(v.alias(name)), name, n)
     top = (df.select(v.alias(name)).where(F.col(name).isNotNull()).distinct()
            .orderBy(F.col(name).desc()).limit(n))
     ranked = top.withColumn("greater", F.row_number().over(Window.orderBy(F.col(name).desc())) - 1)
     return ranked.withColumn("greater", F.col("greater").cast("long"))
 
 
+def _ranked_by_range(df: DataFrame, name: str, n: int) -> DataFrame:
+    units, _ = _units(df, F.col(name))
+    values = df.where(F.col(name).isNotNull()).distinct().withColumn("range", F.shiftright(units, RANGE_BITS))
+    above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (values.groupBy("range").agg(F.count(F.lit(1)).alias("held"))
+              .select("range", F.coalesce(F.sum("held").over(above), F.lit(0)).alias("above")).where(F.col("above") < n))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(F.desc(name)))
+    return (values.join(ranges, "range").select(name, (F.col("above") + place - 1).cast("long").alias("greater"))
+            .where(F.col("greater") < n))
+
+
 def nth_largest_per_group(df: DataFrame, group: list[str], value: str, n: int) -> DataFrame:
     """For each group, the n-th largest distinct non-null value (groups with fewer
     distinct values give no row).

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.operators import reports as ops
-from wardstats.sources.tables import Tables
+from wardstats.sources.tables import Tables, read_table
 
 
 def doctors_by_speciality(spark: SparkSession, location: str,
@@ -30,7 +30,8 @@ def admissions_in_window(spark: SparkSession, location: str,
                          end: datetime = datetime(2021, 9, 14, 18, 0)) -> DataFrame:
     """Stays admitted within a time range (both end minutes included) with full names."""
     t = Tables(spark, location)
-    return ops.admissions_in_window(t.admission, t.patient, t.doctor, start, end)
+    admission = read_table(spark, location, "admission", start, end)
+    return ops.admissions_in_window(admission, t.patient, t.doctor, start, end)
 
 
 def below_average_procedures(spark: SparkSession, location: str) -> DataFrame:

@@ -10,10 +10,15 @@ inferred and only the columns a plan uses are scanned.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
+from pyspark.sql import Column as SqlColumn
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MONTH = "stored_month"  # the folders of a table stored by month
+
 
 @dataclass(frozen=True)
 class Column:
@@ -33,6 +38,7 @@ class TableContract:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[tuple[str, str, str], ...] = ()  # (column, parent, parent column)
     parents: tuple[str, ...] = field(default=())
+    month_of: str | None = None  # the time whose month names the folder of a row, in snapshots written by month
 
     @property
     def schema(self) -> T.StructType:
@@ -79,6 +85,7 @@ ADM_PRC = TableContract(
     unique_keys=(("adprc_date_time", "adm_no"),),
     foreign_keys=(("adm_no", "admission", "adm_no"), ("proc_code", "proc_catalog", "proc_code")),
     parents=("admission", "proc_catalog"),
+    month_of="adprc_date_time",
 )
 
 ADMISSION = TableContract(
@@ -94,6 +101,7 @@ ADMISSION = TableContract(
     primary_key=("adm_no",),
     foreign_keys=(("patient_id", "patient", "patient_id"), ("doctor_id", "doctor", "doctor_id")),
     parents=("patient", "doctor"),
+    month_of="adm_date_time",
 )
 
 PROC_CATALOG = TableContract(
@@ -268,13 +276,27 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Every row and column of a named table, with its declared schema."""
+def month_number(time: SqlColumn) -> SqlColumn:
+    """A time's month as a whole number: 202109 for September 2021."""
+    return F.year(time) * 100 + F.month(time)
+
+
+def read_table(spark: SparkSession, location: str, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Every row and column of a named table, with its declared schema.
+
+    Of a table stored by month, ``start`` and ``end`` leave only the folders of these months and those between
+    to be read; of any other table, all rows.  Rows without a time are left out with the other months."""
     contract = CONTRACTS.get(name)
-    reader = spark.read
-    if contract is not None:
-        reader = reader.schema(contract.schema)
-    return reader.parquet(table_path(location, name))
+    if contract is None:
+        return spark.read.parquet(table_path(location, name))
+    rows = spark.read.schema(contract.schema).parquet(table_path(location, name))
+    if MONTH in rows.columns:
+        if start is not None:
+            rows = rows.where(F.col(MONTH) >= start.year * 100 + start.month)
+        if end is not None:
+            rows = rows.where(F.col(MONTH) <= end.year * 100 + end.month)
+        rows = rows.select(*contract.column_names)
+    return rows
 
 
 class Tables:
