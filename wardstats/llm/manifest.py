@@ -74,9 +74,9 @@ def _levels(members: DataFrame, widest: int, n_trees: int) -> tuple[list[DataFra
     return nodes, tops
 
 
-def _copies(rows: DataFrame, *order: str) -> DataFrame:
-    """Rows that share an id, numbered; nearly always there is one."""
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
+def _copies(rows: DataFrame, digest: str) -> DataFrame:
+    """Rows that share an id, numbered by their digests; nearly always there is one."""
+    return rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy(digest)))
 
 
 def build_manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "source",
@@ -100,7 +100,7 @@ def build_manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "so
     upper, top = _levels(subroots.select(F.lit("*").alias("tree"), F.col("number").alias("place"), F.lit(n_trees).alias("size"),
                                          F.lit(None).cast("long").alias("number"), "digest", "below"), n_trees, n_trees)
     root = top.select("digest").first()
-    leaves = _linked(members, 0, n_trees).select("id", F.col("digest").alias("leaf"), "parent", "slot", "tree")
+    leaves = _linked(members, 0, n_trees).select("id", F.col("digest").alias("leaf"), "parent", "slot")
     subroot = F.when((F.col("size") == 1) & (F.col("tree") != "*"), F.col("digest")).alias("subroot")
     stored = docs.sparkSession.createDataFrame([], "node string, parent string, slot int, children string, subroot string, copies long")
     for level in nodes + upper:
@@ -109,7 +109,7 @@ def build_manifest(docs: DataFrame, id_col: str = "doc_id", group_col: str = "so
     parents = stored.select(F.col("node").alias("parent"), F.col("copies").alias("parent_copies"))
     copied = stored.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
     stored = kept(copied.join(parents, "parent", "left"), "manifest_tree")
-    return Manifest(_copies(leaves, "tree", "leaf").drop("tree"), stored, root[0] if root else _nothing(docs.sparkSession))
+    return Manifest(_copies(leaves, "leaf"), stored, root[0] if root else _nothing(docs.sparkSession))
 
 
 def _nothing(spark: SparkSession) -> str:

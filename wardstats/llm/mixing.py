@@ -25,9 +25,9 @@ def n_words(text: str) -> Column:
 
 
 def segments(weights: Column) -> Column:
-    """A schedule's pieces between its points: ``start``, ``weight`` there, its ``slope``, and the integral ``before``."""
-    span = 1 / F.greatest(F.size(weights) - 1, F.lit(1))
-    pieces = F.transform(F.slice(weights, 2, F.greatest(F.size(weights) - 1, F.lit(1))), lambda after, i: F.struct(
+    """A schedule's pieces between its points, of which there are two at least: ``start``, ``weight`` there, its ``slope``, and the integral ``before``."""
+    span = 1 / (F.size(weights) - 1)
+    pieces = F.transform(F.slice(weights, 2, F.size(weights) - 1), lambda after, i: F.struct(
         (i * span).alias("start"), weights[i].alias("weight"), ((after - weights[i]) / span).alias("slope"),
         ((after + weights[i]) / 2 * span).alias("area")))
     return F.transform(pieces, lambda piece, i: piece.withField("before", F.aggregate(
@@ -73,7 +73,7 @@ def mix_documents(docs: DataFrame, schedules: list[list[float]], max_repeats: in
     """Every document with its uses in the mix, in the order in which training first meets them.
 
     ``schedules`` are dealt to the sources in the order of their names (null last) and repeat when there
-    are more sources.  Returns ``id``, ``size`` in words, the ``source_size`` and ``target`` of its source,
+    are more sources; one of a single weight is constant.  Returns ``id``, ``size`` in words, the ``source_size`` and ``target`` of its source,
     and ``uses``: ``position`` in the training (0 to 1) and ``words`` taken, at most one per repeat.  The
     last use of a source may end within a document, where the target is reached.  Documents without use
     come last.  Rows that share an id are documents of their own.  The result depends only on ids, sources,
@@ -87,7 +87,7 @@ def mix_documents(docs: DataFrame, schedules: list[list[float]], max_repeats: in
 
     # Words before each document in its source: those of earlier buckets, then those in its own bucket.
     buckets = rows.groupBy("origin", "bucket").agg(F.sum("size").alias("words"))
-    dealt = F.array(*[F.array(*map(F.lit, map(float, s))) for s in schedules])
+    dealt = F.array(*[F.array(*map(F.lit, map(float, s if len(s) > 1 else s * 2))) for s in schedules])
     # "+" sorts before "-", which stands for no source.
     sources = (buckets.groupBy("origin").agg(F.sum("words").alias("source_size"))
                .withColumn("turn", F.row_number().over(Window.orderBy("origin")) - 1)
