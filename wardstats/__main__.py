@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from wardstats.plans import activity, audits, billing, changes, estimates, feeds, loading, models, reports
+from wardstats.plans import activity, audits, billing, changes, estimates, extracts, feeds, history, loading, models, reports
 from wardstats.session import local_session
 from wardstats.streaming import feeds as streams
 
-MODULES = (reports, audits, billing, activity, feeds, changes, loading, estimates, models, streams)
+MODULES = (reports, audits, billing, activity, feeds, changes, loading, estimates, models, history, extracts, streams)
 
 
 def find_job(name: str):

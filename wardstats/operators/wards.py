@@ -1,11 +1,13 @@
-"""Beds in use per ward and day."""
+"""Beds in use and revenue per ward."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstats.functions.times import SECONDS_PER_DAY, wall_seconds
+from wardstats.functions.money import charge_total, dec
+from wardstats.functions.times import SECONDS_PER_DAY, month_text, wall_seconds
+from wardstats.operators.reports import distinct_charges
 
 
 def bed_occupancy_by_ward(ward: DataFrame, bed_stay: DataFrame) -> DataFrame:
@@ -49,3 +51,28 @@ def bed_occupancy_by_ward(ward: DataFrame, bed_stay: DataFrame) -> DataFrame:
         (F.col("before") + F.col("at_midnight") + F.col("entered_later")).cast("long").alias("in_beds"),
         (F.col("before") + F.col("highest")).cast("long").alias("peak"),
         F.try_divide(used.cast("double"), F.col("ward_beds").cast("double") * SECONDS_PER_DAY).alias("occupancy"))
+
+
+def revenue_by_ward(adm_prc: DataFrame, bed_stay: DataFrame, ward: DataFrame) -> DataFrame:
+    """Charges and their total per month and ward where the patient lay at the time of the procedure.
+
+    Charges are first added up per stay and moment.  Moments and bed stays then meet by stay and day, so a
+    stay with very many of both is spread over its days.  Of several beds that fit, the one entered last
+    counts, then the lowest ward; charges without a bed go to a null ward."""
+    moments = (distinct_charges(adm_prc).groupBy("adm_no", F.col("adprc_date_time").alias("at"))
+               .agg(F.count(F.lit(1)).alias("charges"), F.sum(charge_total()).alias("revenue")))
+    # A bed is listed for each of its days up to the stay's last charge; later days have nothing to book.
+    last = adm_prc.groupBy("adm_no").agg(F.max("adprc_date_time").alias("last_charge"))
+    beds = (bed_stay.where(F.col("left_at").isNull() | (F.col("left_at") > F.col("entered_at")))
+            .select("adm_no", "ward_id", "entered_at", "left_at").distinct()
+            .join(last, "adm_no").where(F.col("entered_at") <= F.col("last_charge"))
+            .select("adm_no", "ward_id", "entered_at", "left_at", F.explode(F.sequence(
+                F.to_date("entered_at"), F.to_date(F.least("left_at", "last_charge")))).alias("day")))
+    fits = ((F.col("entered_at") <= F.col("at")) & (F.col("left_at").isNull() | (F.col("left_at") > F.col("at"))))
+    bed = F.when(F.col("entered_at").isNotNull(), F.struct("entered_at", (-F.col("ward_id")).alias("order"), "ward_id"))
+    booked = (moments.withColumn("day", F.to_date("at")).join(beds.where(F.col("ward_id").isNotNull()), ["adm_no", "day"], "left")
+              .groupBy("adm_no", "at", "charges", "revenue").agg(F.max(F.when(fits, bed)).alias("bed")))
+    names = ward.groupBy("ward_id").agg(F.min("ward_name").alias("ward_name"))
+    return (booked.groupBy(F.col("bed.ward_id").alias("ward_id"), month_text("at").alias("month"))
+            .agg(F.sum("charges").alias("charges"), F.coalesce(F.sum("revenue"), dec("0.00")).cast("decimal(20,2)").alias("revenue"))
+            .join(names, "ward_id", "left").select("ward_id", "month", "ward_name", "charges", "revenue"))

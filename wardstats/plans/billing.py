@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.operators import billing as ops
-from wardstats.operators import invoices, items, overlaps
+from wardstats.operators import invoices, items, overlaps, wards
 from wardstats.sources.tables import Tables
 
 
@@ -110,3 +110,9 @@ def overlapping_procedures(spark: SparkSession, location: str) -> DataFrame:
     """Procedures charged to one patient at overlapping times: wrong times or double billing."""
     t = Tables(spark, location)
     return overlaps.overlapping_procedures(t.adm_prc, t.admission, t.proc_catalog)
+
+
+def revenue_by_ward(spark: SparkSession, location: str) -> DataFrame:
+    """Charges and revenue per month and ward where the patient lay when the procedure took place."""
+    t = Tables(spark, location)
+    return wards.revenue_by_ward(t.adm_prc, t.bed_stay, t.ward)
