@@ -70,8 +70,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
-    """The quality of every document, judged by its text and its source."""
-    return quality.score_quality(table(spark, location, "documents"), table(spark, location, "labels"))
+    """The quality of every document, judged by its text, its source and the section it was found in."""
+    return quality.score_quality(*(table(spark, location, name) for name in ("documents", "labels", "document_url")))
 
 
 def sequence_scores(spark: SparkSession, location: str) -> DataFrame:
