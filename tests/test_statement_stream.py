@@ -62,3 +62,30 @@ def test_each_statement_sees_what_earlier_ones_left(spark):
         1: (D("50.00"), None), 2: (None, "before_last_procedure"), 3: (D("151.00"), None), 6: (D("151.00"), None),
         7: (D("161.00"), None), 9: (None, "before_admission")}
     assert {r.feed_seq: r.error_reason for r in judged.refused.collect()} == {4: "duplicate_key", 5: "duplicate_key", 8: "above_band"}
+
+
+def test_tables_are_written_from_the_newest_verdicts(spark, tmp_path, monkeypatch):
+    # Made-up stays 7 and 8 and one procedure at 100.00; corrections name a stay that isn't the charge's.
+    stored = {
+        "admission": spark.createDataFrame([(7, dt(2024, 3, 1), None, None, None, None), (8, dt(2024, 3, 1), None, None, None, None)], ADMISSION.schema),
+        "proc_catalog": spark.createDataFrame([(1, "Scan", "d", 10, D("100.00"))], PROC_CATALOG.schema),
+        "adm_prc": spark.createDataFrame([(1, dt(2024, 3, 2), D("100.00"), D("0.00"), 7, 1)] * 2, ADM_PRC.schema)}
+
+    def row(hour, action, number, cost, stay, minute=0):
+        return hour, dt(2024, 3, 5, hour), action, number, f"04/MAR/2024 01:{minute:02}:00 AM", D(cost), D("1"), stay, 1
+
+    deliveries = [
+        ([row(3, "UPDATE", 2, "90", 99), row(5, "INSERT", 3, "100", 8), row(6, "UPDATE", 3, "110", 99), row(7, "UPDATE", 1, "500", 99)], [(9, dt(2024, 3, 5, 9), 7, None)]),
+        ([row(2, "INSERT", 2, "100", 7), row(4, "INSERT", 4, "100", 8)], [(8, dt(2024, 3, 5, 8), 8, None)])]
+    sink, sources = str(tmp_path / "sink"), [str(tmp_path / name) for name in ("charges", "discharges")]
+    for feeds in deliveries:
+        for path, rows, contract in zip(sources, feeds, (CHARGE_FEED, DISCHARGE_FEED), strict=True):
+            spark.createDataFrame(rows, contract.schema).coalesce(1).write.mode("append").parquet(path)
+        changes.run_to_end(changes.start_hospital_changes(spark, *sources, stored, sink, str(tmp_path / "checkpoint")))
+    assert {r.feed_seq: r.adm_total_cost for r in changes.judged_discharges(spark, sink).collect()} == {8: D("151.00"), 9: D("241.00")}
+
+    monkeypatch.setattr(changes, "judge_log", None)  # nothing is judged a second time
+    charges, _ = changes.write_changed_tables(spark, sink, stored, str(tmp_path / "run"))
+    assert sorted((r.adprc_no, r.adprc_pat_cost) for r in charges.collect()) == [(1, D("100.00")), (2, D("90.00")), (4, D("100.00"))]
+    refused = spark.read.parquet(str(tmp_path / "run/quarantine/charge_feed.parquet")).collect()
+    assert {r.feed_seq: r.error_reason for r in refused} == {5: "duplicate_key", 7: "above_band"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstats.functions.money import charge_total, dec
 from wardstats.operators import feeds, table_changes
-from wardstats.operators.reports import CHARGE_COLUMNS, distinct_charges, distinct_stays
+from wardstats.operators.reports import CHARGE_COLUMNS, distinct_stays
 from wardstats.operators.rules import ADMIN_FEE, bill, discharge_code, discharge_reason, latest_and_total
 from wardstats.sources.tables import ADM_PRC
 
@@ -78,7 +78,7 @@ def judge_statements(charge_feed: DataFrame, discharge_feed: DataFrame, admissio
     # Corrections concern stored charges, and inserted ones from their arrival on.
     present = inserts.where(F.col("error_reason").isNull())
     since = present.select(*CHARGE_COLUMNS, moment.alias("since"))
-    stored = distinct_charges(adm_prc).withColumn("since", F.lit(None).cast(since.schema["since"].dataType))
+    stored = adm_prc.select(*CHARGE_COLUMNS).withColumn("since", F.lit(None).cast(since.schema["since"].dataType))
     tables = {"adm_prc": stored.unionByName(since), "proc_catalog": proc_catalog}
     judged = table_changes.judge_updates(feeds.cost_changes(charge_feed), ADM_PRC, tables, order, "since").checkpoint()
     refused_costs = table_changes.refused_changes(judged, ADM_PRC, order)
