@@ -5,6 +5,7 @@ import math
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -92,6 +93,16 @@ def test_tokens_as_the_libraries_give_them(spark):
         assert end <= 512
 
 
+def test_words_get_the_ids_of_whole_texts():
+    """Words made up to meet every way of cutting, spelling and normalising them."""
+    definition = Path(f"{TOKENIZERS}/word_bpe_49k.json").read_text(encoding="utf-8")
+    ids, whole = packing.WordIds(definition), Tokenizer.from_str(definition)
+    assert ids.cuts_alike
+    signs = ["it's", "''t", "'LL", "a,", "x1²½٣", "é", "e\u0301", "É", "ß", "ΣΑΣ", "中文", "ﬁ", "😀", "—,", "\x00", "\x1c", "\x7f", "\u00a0", "<|ENDOFTEXT|>", "<|endoftext|>"]
+    for text in [*ODD_TEXTS, *(a + gap + b for a in signs for b in signs for gap in ("", " "))]:
+        assert np.frombuffer(ids.ids((text or "").encode()), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize(("lengths", "excess"), [("documents", 0.002), ("uniform", 0.05)])
 def test_plan_holds_everything_near_the_volume_bound(lengths, excess):
     rng, capacity = np.random.default_rng(3), 2048 if lengths == "documents" else 256

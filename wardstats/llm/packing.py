@@ -10,6 +10,8 @@ pieces then look up their place in the plan.
 from __future__ import annotations
 
 import re
+import struct
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,17 +30,29 @@ CAPACITY = 2048
 END_ID = 0
 CACHED = 1_000_000
 
-_BREAK = b"~"
-# A lone stop or comma after a word is a token of its own; parted from it, the word is met more often.
-_WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=\s|$)")
+# What words are cut into: contractions, letters, single digits and other signs.
+_PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)|[a-z\x80-\xff]+|[0-9]|[^a-z0-9\x80-\xff]+")
+# Byte-level models spell bytes that have no printable Latin-1 character with the characters from 256 on.
+_UNPRINTABLE = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
+_PROBE = "it's 12 \u00fcber-caf\u00e9s, (o'clock).".encode()
+
+
+def _settled(part: bytes) -> bool:
+    """Whether a part is all letters, or all ASCII, and normalising leaves it as it is."""
+    if part.isascii():
+        return True
+    text = part.decode("utf-8", "replace")
+    return text.isalpha() and max(text) < "\U00010000" and text == text.lower() and unicodedata.is_normalized("NFC", text)
 
 
 class WordIds(dict):
-    """Token ids of white-space separated chunks as little-endian bytes, cached per worker.
+    """Token ids of white-space separated words as little-endian bytes, cached per worker.
 
-    The tokenizer treats each chunk on its own, so a text's ids are those of its
-    chunks in turn.  New chunks are encoded many at a time, parted by a chunk
-    that has a single id.
+    The tokenizer treats each word on its own, so a text's ids are those of its
+    words in turn.  Most new words go straight to the tokenizer's merges, part by
+    part; a word that must be normalised first takes the whole way, and so does
+    every word of a tokenizer that cuts them otherwise.
     """
 
     def __init__(self, definition: str):
@@ -46,35 +60,36 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        (self.break_id,) = self._encode(_BREAK)
+        self.merges = self.tokenizer.model
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cuts_alike = [i for word in _PROBE.split() for part in _PARTS.findall(word) for i in self._merged(part)] == self._encode(_PROBE)
 
     def _encode(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
 
-    def learn(self, chunks: list[bytes]) -> None:
-        plain = [c for c in chunks if _BREAK not in c]
-        for chunk in chunks:
-            if _BREAK in chunk:
-                self[chunk] = np.array(self._encode(chunk), "<u4").tobytes()
-        for i in range(0, len(plain), 256):
-            some = plain[i:i + 256]
-            ids = np.array(self._encode((b" " + _BREAK + b" ").join(some)), "<u4")
-            cuts = np.flatnonzero(ids == self.break_id)
-            for chunk, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
-                self[chunk] = ids[a:b].tobytes()
+    def _merged(self, part: bytes) -> list[int]:
+        text = part.decode("latin-1")
+        return [token.id for token in self.merges.tokenize(text if part.isalpha() else text.translate(_SPELLING))]
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) > CACHED:
+            self.clear()
+        parts = [word] if word.isalpha() else _PARTS.findall(word)
+        if not self.cuts_alike or not (word.isascii() or all(map(_settled, parts))):
+            found = self._encode(word)
+        elif len(parts) > 1:
+            ids = self[word] = b"".join(map(self.__getitem__, parts))
+            return ids
+        else:
+            found = self._merged(word)
+        ids = self[word] = struct.pack(f"<{len(found)}I", *found)
+        return ids
 
     def ids(self, text: bytes) -> bytes:
-        if any(s in text for s in self.special):  # their case counts
+        lowered = text.lower()
+        if any(s in lowered for s in self.special):  # their case counts
             return np.array(self._encode(text), "<u4").tobytes()
-        chunks = _WORD_END.sub(rb" \1", text.lower()).split()
-        try:
-            return b"".join(map(self.__getitem__, chunks))
-        except KeyError:
-            if len(self) > CACHED:
-                self.clear()
-            self.learn([c for c in set(chunks) if c not in self])
-            return b"".join(map(self.__getitem__, chunks))
+        return b"".join(map(self.__getitem__, lowered.split()))
 
 
 _WORD_IDS: dict[int, WordIds] = {}
