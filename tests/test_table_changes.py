@@ -1,5 +1,6 @@
 """Inserts and updates by key under every rule, with rows made up for these tests."""
 
+import re
 from datetime import datetime as dt
 from decimal import Decimal as D
 
@@ -62,6 +63,19 @@ def test_updates_keep_keys_links_and_order(spark, tables):
     assert reasons(table_changes.update_rows(twice.drop("turn"), ADM_PRC, tables), "adprc_no") == {1: ("duplicate_key", None)}
 
 
+def test_stored_rows_are_dealt_by_their_key_alone(spark, tables):
+    costs = spark.sql("SELECT 1L AS adprc_no, 9.00 AS adprc_items_cost")
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = table_changes.update_rows(costs, ADM_PRC, tables).table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    stored = dealt[0].split(",")[0]  # the key of the stored rows that stay
+    assert stored.startswith("adprc_no") and [by.count("#") for by in dealt if stored in by] == [1]
+
+
 def test_discharges_are_judged_and_billed(spark, tables):
     sent = spark.sql("SELECT 7L AS adm_no, TIMESTAMP_NTZ '2024-03-01 11:00:00' AS adm_discharge UNION ALL SELECT 8L, TIMESTAMP_NTZ '2024-03-01 11:00:00'")
     change = table_changes.update_rows(sent, ADMISSION, tables)
