@@ -18,6 +18,7 @@ from wardstats.llm import (
     decontamination, jobs, line_dedup, near_duplicates, nearest_vectors, packing, sequence_model, token_counts,
 )
 from wardstats.llm.texts import words
+from wardstats.session import shared_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 
@@ -165,6 +166,13 @@ def test_every_word_has_its_own_emissions(spark, monkeypatch):
     assert all(math.isclose(*s, rel_tol=1e-5) for s in scores(1).values())
 
 
+def test_disk_use_does_not_grow_with_rounds(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "wardstats/expected_counts"
+    before = set(folder.glob("*"))
+    sequence_model.score_sequences(documents(spark, [sentence(k, 20) for k in range(10)]), states=2, rounds=5)
+    assert len(set(folder.glob("*")) - before) <= 2
+
+
 def test_neighbours_like_a_full_search(spark, sf001):
     rows = jobs.table(spark, sf001, "embeddings").select("vec_id", "embedding").collect()
     ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])

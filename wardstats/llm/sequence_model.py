@@ -9,8 +9,10 @@ vocabulary can grow with the corpus.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardstats.llm.texts import fold, kept, raw
+from wardstats.session import new_run_dir
 
 END = b"\n"
 TILTED = 8192
-LOOKED_UP = 1 << 19  # words whose emissions are broadcast, 32 MB with eight states
-CELLS = 1 << 20  # tokens, padding included, whose states a worker holds at once
+LOOKED_UP = 1 << 19  # words whose counts are broadcast, 16 MB with eight states
+PART = 1 << 23  # tokens a task learns from; each task sends counts of all frequent words it met
+BLOCK = 1 << 10  # frequent words whose counts are sent and added together
+GROUPED = 1 << 16  # other words, counted once per text, whose counts are added together
+CELLS = 1 << 19  # tokens, padding included, whose states a worker holds at once
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -79,28 +85,35 @@ class HiddenMarkov:
             some = parts[first:first + max(1, CELLS // len(parts[first]))]  # texts of similar length
             first += len(some)
             sizes = np.array([len(p) for p in some])
-            symbols = np.zeros((sizes[0], len(some)), np.uint32)
+            symbols = np.zeros((sizes[0], len(some)), np.intp)
             for k, part in enumerate(some):
                 symbols[:len(part), k] = part
-            going = [int(np.searchsorted(-sizes, -t, "left")) for t in range(sizes[0])]
-            forward = np.zeros((*symbols.shape, len(self.start)))
-            scale = np.ones(symbols.shape)
+            going = np.searchsorted(-sizes, -np.arange(sizes[0]), "left").tolist()
+            forward, seen = np.zeros((2, *symbols.shape, len(self.start)))
+            ones = np.ones(len(self.start))
             for t, n in enumerate(going):
-                state = (forward[t - 1, :n] @ self.moves if t else self.start) * self.emits[symbols[t, :n]]
-                scale[t, :n] = state.sum(1)
-                forward[t, :n] = state / scale[t, :n, None]
+                seen[t, :n] = self.emits.take(symbols[t, :n], 0)
+                state = (forward[t - 1, :n] @ self.moves if t else self.start) * seen[t, :n]
+                scale = 1 / (state @ ones)[:, None]
+                np.multiply(state, scale, out=forward[t, :n])
+                seen[t, :n] *= scale
             after = np.ones(forward.shape[1:])
+            joint = np.zeros_like(moves)
             for t in range(len(going) - 1, 0, -1):
                 n = going[t]
-                seen = self.emits[symbols[t, :n]] * after[:n] / scale[t, :n, None]
-                moves += forward[t - 1, :n].T @ seen * self.moves
+                ahead = seen[t, :n] * after[:n]
+                joint += forward[t - 1, :n].T @ ahead
                 forward[t, :n] *= after[:n]
-                after[:n] = seen @ self.moves.T
+                after[:n] = ahead @ self.moves.T
+            moves += joint * self.moves
             forward[0] *= after
             start += forward[0].sum(0)
-            inside = np.arange(len(going))[:, None] < sizes
-            for k in range(len(start)):
-                emits[:, k] += np.bincount(symbols[inside], forward[..., k][inside], len(emits))
+            inside = np.flatnonzero(np.arange(len(going))[:, None] < sizes)
+            used = symbols.ravel()[inside]
+            order = np.argsort(used)
+            used = used[order]
+            first_of = np.flatnonzero(np.diff(used, prepend=-1))
+            emits[used[first_of]] += np.add.reduceat(forward.reshape(-1, len(self.start)).take(inside[order], 0), first_of)
         return start, moves, emits
 
 
@@ -110,7 +123,7 @@ class Learnt:
 
     start: np.ndarray
     moves: np.ndarray
-    emits: np.ndarray
+    expected: np.ndarray
     share: np.ndarray
     whole: float
 
@@ -118,40 +131,87 @@ class Learnt:
     def of(cls, start: np.ndarray, moves: np.ndarray, expected: np.ndarray, share: np.ndarray, whole: float) -> Learnt:
         """``share``: the part of all tokens that each state emits; ``whole``: all tokens and half a count per word."""
         states = len(start)
-        model = cls((start + 1) / (start.sum() + states), (moves + 1) / (moves.sum(1, keepdims=True) + states), expected, share, whole)
-        model.emits = model.emissions(expected)
-        return model
+        return cls((start + 1) / (start.sum() + states), (moves + 1) / (moves.sum(1, keepdims=True) + states), expected.astype(np.float32), share, whole)
+
+    @cached_property
+    def emits(self) -> np.ndarray:
+        """Emissions of the frequent words, worked out where they are used, as their counts take half the space."""
+        return self.emissions(self.expected)
 
     def emissions(self, expected: np.ndarray) -> np.ndarray:
         """Half a count is added to each word, spread like the states; a word never seen is then as likely in all of them."""
         return (expected + 0.5 * self.share) / (self.share * self.whole)
 
-    def extended(self, symbols: pa.Array, n_rare: pa.Array, found: pa.Array) -> tuple[HiddenMarkov, list[np.ndarray]]:
-        """The model with the other words of some texts added, and the texts in its symbols.
-
-        ``found`` lists ``(slot, expected)`` of each text's other words; those not listed were never seen.
-        """
-        known, sizes = len(self.emits), n_rare.to_numpy(zero_copy_only=False).astype(np.int64)
-        before = np.cumsum(sizes) - sizes
-        expected = np.zeros((sizes.sum(), len(self.share)))
-        slots, values = found.flatten().flatten()
-        listed = np.array([n or 0 for n in pc.list_value_length(found).to_pylist()], np.int64)
-        expected[np.repeat(before, listed) + slots.to_numpy()] = values.flatten().to_numpy().reshape(-1, len(self.share))
-        texts = [np.frombuffer(t, np.uint32) for t in symbols.to_pylist()]
+    def extended(self, symbols: pa.Array, others: np.ndarray, n_others: np.ndarray) -> tuple[HiddenMarkov, list[np.ndarray]]:
+        """The model with the other words of some texts added (``others``, ``n_others`` a text), and the texts in its symbols."""
+        known, before = len(self.emits), np.cumsum(n_others) - n_others
+        texts = [unpacked(t) for t in symbols.to_pylist()]
         texts = [np.where(t >= known, t + np.uint32(b), t) for t, b in zip(texts, before.tolist(), strict=True)]
-        return HiddenMarkov(self.start, self.moves, np.concatenate([self.emits, self.emissions(expected)])), texts
+        return HiddenMarkov(self.start, self.moves, np.concatenate([self.emits, self.emissions(others)])), texts
+
+
+def packed(symbols: np.ndarray) -> bytes:
+    """Symbols as the lowest bytes of all, then the next ones and so on, which compresses better than number by number."""
+    return symbols.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def with_expected(encoded: DataFrame, expected: DataFrame) -> DataFrame:
-    """``encoded`` with ``found``: slot and expected counts of each text's words that are in ``expected``."""
-    found = (encoded.select("row", F.posexplode("rare.word").alias("slot", "word")).join(expected, "word")
-             .groupBy("row").agg(F.collect_list(F.struct("slot", "expected")).alias("found")))
-    return encoded.join(found, "row", "left")
+def unpacked(symbols: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(symbols, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def train(encoded: DataFrame, counts: DataFrame, times: np.ndarray, total: int, whole: float, states: int,
-          rounds: int) -> tuple[Learnt, DataFrame]:
-    """Baum-Welch over the column ``symbols``: the model, and the table ``(word, expected)`` of the words not among the frequent ones.
+def other_words(rare: pa.Array, found: pa.Array, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """What ``found`` tells of each text's other words, in order (expected counts by state, then the count), and how many a text has."""
+    sizes = pc.list_value_length(rare).to_numpy(zero_copy_only=False).astype(np.int64)
+    values = np.zeros((sizes.sum(), states + 1))
+    slots, told = found.flatten().flatten()
+    listed = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
+    values[np.repeat(np.cumsum(sizes) - sizes, listed) + slots.to_numpy()] = told.flatten().to_numpy().reshape(-1, states + 1)
+    return values, sizes
+
+
+def rewritten(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path``, in place of an earlier round's if there are any, and read back.
+
+    Files shuffled for them are dropped at once, not when Spark's driver next collects garbage.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_found(encoded: DataFrame, told: DataFrame, parts: int) -> DataFrame:
+    """``encoded`` with ``found``: what ``told`` says of each text's other words."""
+    found = (told.where("slot >= 0").repartition(parts, "row").groupBy("row")
+             .agg(F.collect_list(F.struct("slot", "expected")).alias("found")))
+    return encoded.repartition(parts, "row").join(found, "row", "left")
+
+
+def added_up(states: int) -> Callable[[tuple[pa.Scalar, ...], pa.Table], pa.Table]:
+    """Adds the counts of one block of frequent words, or of some other words; these are told to every text that holds the word."""
+    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32)
+        if key[0].as_py() >= 0:
+            total = values.reshape(rows.num_rows, -1).sum(0, np.float64)[None]
+            row, slot = pa.array([key[0].as_py()], pa.int64()), pa.array([-1], pa.int32())
+        else:
+            word = rows["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+            total = np.column_stack([np.bincount(word, v) for v in values.reshape(-1, states + 1).T])[word]
+            row, slot = rows["row"], rows["slot"]
+        ends = np.arange(len(total) + 1, dtype=np.int32) * total.shape[1]
+        expected = pa.ListArray.from_arrays(pa.array(ends), pa.array(total.astype(np.float32).ravel()))
+        return pa.table({"row": row, "slot": slot, "expected": expected})
+    return add
+
+
+def train(encoded: DataFrame, times: np.ndarray, total: int, whole: float, states: int, rounds: int,
+          parts: int) -> tuple[Learnt, DataFrame]:
+    """Baum-Welch over the column ``symbols`` of the texts not held out: the model, and a table that tells
+    every text, held out or not, the expected counts of its words that are not among the frequent ones.
 
     At first words are equally likely in every state, but for the most frequent, which are tilted at
     random to tell the states apart.
@@ -163,45 +223,60 @@ def train(encoded: DataFrame, counts: DataFrame, times: np.ndarray, total: int,
     expected = np.concatenate([expected, times[TILTED:, None] * share])
     stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = Learnt.of(np.zeros(states), stay * 1e6, expected, share, whole)
-    others = counts.select("word", F.array(*((F.col("n") * float(x)).cast("float") for x in share)).alias("expected"))
-    names = [f"s{k}" for k in range(states)]
-    texts = encoded.select("row", "symbols", "rare")
+    spark = encoded.sparkSession
+    folders = [new_run_dir(spark, "expected_counts") for _ in range(2)]  # a round reads one and writes the other
+    groups = (encoded.agg(F.sum(F.size("rare"))).first()[0] or 0) // GROUPED + 1
+    told = None
     for turn in range(rounds):
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
+        shared = spark.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             learnt = shared.value
             known = len(learnt.emits)
-            total = [np.zeros_like(x) for x in (learnt.start[None], learnt.moves, learnt.emits)]
+            values = np.zeros((-(-(2 + states + known) // BLOCK) * BLOCK, states))
+            total = np.split(values[:2 + states + known], [1, 1 + states, 2 + states])
 
-            def rows(row, word, values):
-                return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), word, *map(pa.array, values.astype(np.float32).T.copy())],
-                                                  ["row", "word", *names])
+            def rows(block, word, row, slot, counts):
+                counts = np.ascontiguousarray(counts, np.float32)
+                counts = pa.Array.from_buffers(pa.binary(4 * counts.shape[1]), len(counts), [None, pa.py_buffer(counts)])
+                return pa.RecordBatch.from_arrays([block, word, pa.array(row, pa.int64()), pa.array(slot, pa.int32()), counts.cast(pa.binary())],
+                                                  ["block", "word", "row", "slot", "counts"])
 
             for batch in batches:
-                own, found = learnt.extended(batch["symbols"], pc.list_value_length(batch["rare"]), batch["found"])
-                start, moves, emits = own.expected_counts(found)
-                for mine, new in zip(total, (start, moves, emits[:known]), strict=True):
+                others, sizes = other_words(batch["rare"], batch["found"], states)
+                own, texts = learnt.extended(batch["symbols"], others[:, :-1], sizes)
+                learning = ~batch["held_out"].to_numpy(zero_copy_only=False)
+                start, moves, emits = own.expected_counts([t for t, used in zip(texts, learning.tolist(), strict=True) if used])
+                for mine, new in zip(total, (start, moves, emits[known:].sum(0), emits[:known]), strict=True):
                     mine += new
-                yield rows(np.full(len(emits) - known, -1), batch["rare"].flatten().flatten()[0], emits[known:])
-            values = np.concatenate(total)
+                word, n = batch["rare"].flatten().flatten()
+                yield rows(pa.nulls(len(word), pa.int64()), word, np.repeat(batch["row"].to_numpy(), sizes),
+                           np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes),
+                           np.column_stack([emits[known:], n.to_numpy() * np.repeat(learning, sizes)]))
+                own = texts = emits = None  # frees their memory before the totals are copied
+            values = values.reshape(-1, BLOCK * states)
             used = np.flatnonzero(values.any(1))
-            yield rows(used, pa.nulls(len(used), pa.binary()), values[used])
+            yield rows(pa.array(used, pa.int64()), pa.nulls(len(used), pa.binary()), used, np.full(len(used), -1), values[used])
 
+        # Texts held out learn of their words in the last round.
+        texts = encoded.select("row", "symbols", "rare", "held_out").where("true" if turn == rounds - 1 else "NOT held_out")
         # In the first round the other words say nothing about the states.
         nothing = F.lit(None).cast("array<struct<slot:int,expected:array<float>>>")
-        joined = with_expected(texts, others) if turn else texts.withColumn("found", nothing)
-        schema = ", ".join(["row long", "word binary", *(f"{n} float" for n in names)])
-        summed = kept(joined.select("symbols", "rare", "found").mapInArrow(expect, schema).groupBy("row", "word")
-                      .agg(*(F.sum(n).alias(n) for n in names)), "expected_counts")
-        others = summed.where("row < 0").select("word", F.array(*(F.col(n).cast("float") for n in names)).alias("expected"))
-        own = summed.where("row >= 0").toArrow()
-        values = np.zeros((1 + states + len(times), states))
-        values[own["row"].to_numpy()] = np.column_stack([own[n].to_numpy() for n in names])
-        rest = summed.where("row < 0").agg(*(F.coalesce(F.sum(n), F.lit(0.0)) for n in names)).first()
-        share = values[states + 1:].sum(0) + np.array(rest) + 1e-3
-        model = Learnt.of(values[0], values[1:states + 1], values[states + 1:], share / share.sum(), whole)
-    return model, others
+        joined = with_found(texts, told, parts) if turn else texts.coalesce(parts).withColumn("found", nothing)
+        counted = joined.select("row", "symbols", "rare", "held_out", "found").mapInArrow(
+            expect, "block long, word binary, row long, slot int, counts binary")
+        group = F.coalesce("block", -1 - F.pmod(F.xxhash64("word"), F.lit(groups)))
+        told = rewritten(counted.withColumn("block", group).groupBy("block").applyInArrow(added_up(states), "row long, slot int, expected array<float>"),
+                         folders[turn % 2])
+        shared.destroy()
+        blocks = told.where("slot < 0").toArrow()
+        values = np.zeros((-(-(2 + states + len(times)) // BLOCK), BLOCK * states))
+        for block, counts in zip(blocks["row"].to_pylist(), blocks["expected"], strict=True):
+            values[block] = counts.values.to_numpy()
+        start, moves, rest, expected = np.split(values.reshape(-1, states)[:2 + states + len(times)], [1, 1 + states, 2 + states])
+        share = expected.sum(0) + rest[0] + 1e-3
+        model = Learnt.of(start[0], moves, expected, share / share.sum(), whole)
+    return model, told
 
 
 def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", states: int = 8, rounds: int = 4,
@@ -216,9 +291,11 @@ def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     Null and empty texts consist of the end alone.  Repeated rows are scored
     each and count as often in training.
     """
+    if rounds < 1:
+        raise ValueError("the model needs at least one round of training")
     spark = docs.sparkSession
     training = fold(id_col, 5) != held_out_fold
-    counts = kept(word_counts(docs.where(training), text_col), "word_counts")
+    counts = rewritten(word_counts(docs.where(training), text_col), new_run_dir(spark, "word_counts"))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy((F.col("word") == F.lit(END)).desc(), F.desc("n"), "word").limit(LOOKED_UP).toArrow()
     frequent, times = top["word"].to_pylist() or [END], top["n"].to_numpy() if top.num_rows else np.zeros(1, np.int64)
@@ -237,34 +314,36 @@ def score_sequences(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
             rows = []
             for text in texts.to_pylist():
                 found = tokens(text)
-                at = np.fromiter((places.get(w, -1) for w in found), np.int64, len(found))
+                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
                 missing = np.flatnonzero(at < 0)
                 rare = Counter([found[i] for i in missing.tolist()])
                 slots = {w: len(words) + i for i, w in enumerate(rare)}
                 known = at[at >= 0]
                 at[missing] = [slots[found[i]] for i in missing.tolist()]
-                rows.append({"symbols": at.astype(np.uint32).tobytes(), "n_tokens": len(found), "n_known": int((n[known] > 0).sum()),
+                rows.append({"symbols": packed(at), "n_tokens": len(found), "n_known": int((n[known] > 0).sum()),
                              "base": float(logs[known].sum()), "rare": [{"word": w, "n": k} for w, k in rare.items()]})
             yield pa.array(rows, pa.struct([("symbols", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
                                             ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))]))
 
     encoded = kept(docs.select(F.col(id_col).alias("id"), (~training).alias("held_out"), encode(raw(text_col)).alias("e"))
                    .select("id", "held_out", "e.*", F.monotonically_increasing_id().alias("row")), "encoded_texts")
-    learnt, others = train(encoded.where("NOT held_out"), counts, times, total, whole, states, rounds)
+    lookup.destroy()
+    parts = max(spark.sparkContext.defaultParallelism, total // PART + 1)
+    learnt, told = train(encoded, times, total, whole, states, rounds, parts)
     model = spark.sparkContext.broadcast(learnt)
 
-    @F.arrow_udf(T.DoubleType())
-    def likelihood(symbols: pa.Array, n_rare: pa.Array, found: pa.Array) -> pa.Array:
-        own, texts = model.value.extended(symbols, n_rare, found)
-        return pa.array(own.log10_likelihood(texts))
-
-    rare = (encoded.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
-            .join(counts.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
-                                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    scored = with_expected(encoded, others).select("row", "id", "held_out", "n_tokens", "n_known", "base",
-                                                   likelihood("symbols", F.size("rare"), "found").alias("score"))
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + rare_logs - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), "score")
+    @F.arrow_udf(T.StructType().add("score", "double").add("rare_logs", "double").add("rare_known", "long"))
+    def likelihood(symbols: pa.Array, rare: pa.Array, found: pa.Array) -> pa.Array:
+        others, sizes = other_words(rare, found, states)
+        own, texts = model.value.extended(symbols, others[:, :-1], sizes)
+        n, text = rare.flatten().flatten()[1].to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        logs = np.bincount(text, n * np.log10(others[:, -1] + 0.5), len(sizes))
+        seen = np.bincount(text, n * (others[:, -1] > 0), len(sizes)).astype(np.int64)
+        return pa.StructArray.from_arrays([pa.array(own.log10_likelihood(texts)), pa.array(logs), pa.array(seen)],
+                                          ["score", "rare_logs", "rare_known"])
+
+    scored = with_found(encoded, told, parts).withColumn("s", likelihood("symbols", "rare", "found"))
+    return scored.select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.col("s.rare_known")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("s.rare_logs") - F.col("n_tokens") * float(np.log10(whole))).alias("base_score"), "s.score")
