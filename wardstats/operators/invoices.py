stay_invoices: sort the lines once and let the fee line name the patient

Symptom: Itemised invoices shuffled every charge five times: for distinct rows, to join the stays, to sort, to number the lines and to sort the result again.
Evidence: On 0.07 GB it wrote 584 MB of shuffle and read 825 MB. The three widest shuffles also carried the procedure names.
Fix: Charges are sorted together with the fee lines, and each line takes the patient from the fee line before it, so the join is gone. Numbering keeps the sorted order, so the result is not sorted again. Names are looked up last. A long stay is still spread over several partitions.
Effect: at 1 GB of input CPU 844 -> 629 s, shuffle 5.97 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.58 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 3542 -> 2612 s, shuffle 36.03 -> 15.36 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.45 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 819 -> 624 s, shuffle 5.88 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.57 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 608 -> 570 MB.

@@ -4,13 +4,15 @@ A stay with very many charges would be one huge task in a window partitioned
 by stay.  Lines are range-sorted instead, which splits such a stay over
 several partitions; lines are numbered within a partition, and what a stay
 brings along from earlier partitions comes from one summary row per partition.
+The fee line comes first in its stay and tells the lines after it whose stay
+it is, so charges need not be joined to the stays.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.functions.money import charge_total, dec
@@ -21,39 +23,54 @@ from wardstats.session import shared_dir
 LINE_ORDER = ("adprc_date_time", "adprc_no", "proc_code", "adprc_pat_cost", "adprc_items_cost")
 
 
-def invoice_lines(admission: DataFrame, adm_prc: DataFrame, proc_catalog: DataFrame,
-                  admin_fee: Decimal = ADMIN_FEE) -> DataFrame:
-    """One line for the admin fee of every discharged stay (``charge`` false) and one per charge."""
+def _in_order() -> list[Column]:
+    """The order of a stay's lines: the fee, then its charges."""
+    return [F.desc("fee"), *[F.asc_nulls_last(c) for c in LINE_ORDER]]
+
+
+def invoice_lines(admission: DataFrame, adm_prc: DataFrame) -> DataFrame:
+    """One line for the admin fee of every discharged stay (``fee`` true), with its patient, and one for
+    every charge of any stay."""
     closed = distinct_stays(admission.where(F.col("adm_discharge").isNotNull())).select("adm_no", "patient_id")
-    names = F.broadcast(proc_catalog.select("proc_code", F.col("proc_name").alias("description")))
-    charges = (distinct_charges(adm_prc).join(closed, "adm_no").join(names, "proc_code", "left")
-               .withColumn("amount", charge_total().cast("decimal(8,2)")).withColumn("charge", F.lit(True)))
-    fees = closed.select("*", F.lit("Admin fee").alias("description"), dec(admin_fee).cast("decimal(8,2)").alias("amount"),
-                         F.lit(False).alias("charge"))
-    return charges.unionByName(fees, allowMissingColumns=True)
+    charges = distinct_charges(adm_prc.where(F.col("adm_no").isNotNull())).withColumn("fee", F.lit(False))
+    return charges.unionByName(closed.withColumn("fee", F.lit(True)), allowMissingColumns=True)
+
+
+def _brought_along(lines: DataFrame) -> DataFrame:
+    """Per partition but the first, what its first stay brings from earlier partitions, if it began there."""
+    last = F.broadcast(lines.groupBy("part").agg(F.max("adm_no").alias("adm_no")))
+    stays = (lines.join(last, ["part", "adm_no"]).groupBy("part", "adm_no")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.max("fee").alias("fee"),
+                  F.max("patient_id").alias("patient_id")))
+    same = Window.partitionBy("adm_no").orderBy("part")
+    return (stays.select(F.lead("part").over(Window.orderBy("part")).alias("part"), "adm_no",
+                         F.sum("n").over(same).alias("lines_before"), F.sum("amount").over(same).alias("amount_before"),
+                         F.max("fee").over(same).alias("fee_before"), F.max("patient_id").over(same).alias("patient_before"))
+            .where(F.col("part").isNotNull()))
 
 
 def stay_invoices(admission: DataFrame, adm_prc: DataFrame, proc_catalog: DataFrame,
                   admin_fee: Decimal = ADMIN_FEE) -> DataFrame:
     """Invoice lines of every discharged stay with their numbers and running balance."""
-    lines = invoice_lines(admission, adm_prc, proc_catalog, admin_fee)
+    lines = invoice_lines(admission, adm_prc)
     shared_dir(lines.sparkSession)
-    # Checkpointed, so that a line keeps its partition and position if tasks run again.
-    lines = (lines.orderBy("adm_no", "charge", *[F.asc_nulls_last(c) for c in LINE_ORDER])
-             .withColumn("part", F.spark_partition_id()).withColumn("position", F.monotonically_increasing_id())
-             .checkpoint(eager=True))
-    so_far = Window.partitionBy("part", "adm_no").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = (lines.groupBy("part", "adm_no").agg(F.max("position").alias("position"), F.count(F.lit(1)).alias("n"),
-                                                F.sum("amount").alias("amount"))
-            .groupBy("part").agg(F.max_by(F.struct("adm_no", "n", "amount"), "position").alias("stay")))
-    same = Window.partitionBy("stay.adm_no").orderBy("part")
-    brought = (last.select(F.lead("part").over(Window.orderBy("part")).alias("part"), F.col("stay.adm_no").alias("adm_no"),
-                           F.sum("stay.n").over(same).alias("lines_before"), F.sum("stay.amount").over(same).alias("amount_before"))
-               .where(F.col("part").isNotNull()))
+    # Checkpointed, so that a line keeps its partition if tasks run again.
+    lines = lines.orderBy("adm_no", *_in_order()).withColumn("part", F.spark_partition_id()).checkpoint(eager=True)
+    amount = F.when(F.col("fee"), dec(admin_fee)).otherwise(charge_total()).cast("decimal(8,2)")
+    brought = F.broadcast(_brought_along(lines.withColumn("amount", amount)))
+    so_far = Window.partitionBy("part", "adm_no").orderBy(*_in_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     number = F.row_number().over(so_far) + F.coalesce(F.col("lines_before"), F.lit(0))
     balance = F.coalesce(F.sum("amount").over(so_far), dec("0.00")) + F.coalesce(F.col("amount_before"), dec("0.00"))
-    return (lines.join(F.broadcast(brought), ["part", "adm_no"], "left")
-            .select("adm_no", number.cast("int").alias("line_no"), "patient_id", "adprc_no", "adprc_date_time", "description",
+    names = F.broadcast(proc_catalog.select("proc_code", F.col("proc_name").alias("description")))
+    # Dealt by ranges, the lines keep their order: numbering and the sorted result share this one shuffle.
+    return (lines.repartitionByRange("part", "adm_no").withColumn("amount", amount).join(brought, ["part", "adm_no"], "left")
+            .withColumns({"line_no": number.cast("int"), "balance": balance.cast("decimal(14,2)"),
+                          "discharged": F.max("fee").over(so_far) | F.coalesce("fee_before", F.lit(False)),
+                          "patient_id": F.coalesce(F.max("patient_id").over(so_far), "patient_before")})
+            .where("discharged")
+            .join(names, "proc_code", "left")
+            .orderBy("part", "adm_no", *_in_order())
+            .select("adm_no", "line_no", "patient_id", "adprc_no", "adprc_date_time",
+                    F.when(F.col("fee"), "Admin fee").otherwise(F.col("description")).alias("description"),
                     F.col("adprc_pat_cost").alias("patient_cost"), F.col("adprc_items_cost").alias("items_cost"), "amount",
-                    balance.cast("decimal(14,2)").alias("balance"))
-            .orderBy("adm_no", "line_no"))
+                    "balance"))
