overlapping_procedures: shuffle the charges once for both procedures of a pair

Symptom: The search for overlapping procedures built the timed charges twice, once for each side of a pair, and sent every column of a charge through each shuffle.
Evidence: On 0.07 GB it read the charges twice and wrote 641 MB of shuffle. The two lists that are joined made up about half of it.
Fix: Charges are numbered within each patient and hour, and both sides of a pair come from this one list. The number settles which charge comes first, so costs and codes are no longer sent along.
Effect: at 1 GB of input CPU 614 -> 532 s, shuffle 6.67 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2664 -> 1982 s, shuffle 41.03 -> 15.41 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 2.96 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1107 -> 874 s, shuffle 6.48 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.49 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 642 -> 541 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.functions.times import wall_seconds
@@ -11,32 +11,33 @@ from wardstats.operators.reports import distinct_charges, distinct_stays
 SLOT_SECONDS = 3600
 
 
+def _slot(second: Column) -> Column:
+    return F.floor(second / SLOT_SECONDS)
+
+
 def overlapping_procedures(adm_prc: DataFrame, admission: DataFrame, proc_catalog: DataFrame) -> DataFrame:
     """Pairs of charges of one patient whose standard durations share time.
 
-    The earlier procedure is listed in every hour that it touches and the later
-    one only in the hour of its start, so each pair meets once and a patient
-    with very many charges is spread over the hours."""
+    Charges are listed in every hour that they touch and numbered by start within it.  A pair meets in the hour
+    in which the later one starts, so it is found once and a patient with very many charges is spread over the
+    hours.  Both charges of a pair come from the same numbered list, which is shuffled once."""
     stays = distinct_stays(admission.where(F.col("patient_id").isNotNull())).select("adm_no", "patient_id")
     start = wall_seconds("adprc_date_time")
-    timed = (distinct_charges(adm_prc)
-             .join(F.broadcast(proc_catalog.select("proc_code", "proc_time").where(F.col("proc_time") > 0)), "proc_code")
-             .join(stays, "adm_no")
-             .select("patient_id", F.struct("adprc_date_time", "adprc_no", "adm_no", "proc_code", "adprc_pat_cost",
-                                            "adprc_items_cost").alias("charge"),
-                     start.alias("start"), (start + F.col("proc_time") * 60).alias("end"))
-             .where(F.col("start").isNotNull()))
-
-    def slot(second):
-        return F.floor(second / SLOT_SECONDS)
-
-    first = timed.select("patient_id", F.col("charge").alias("first"), F.col("end").alias("first_end"),
-                         F.explode(F.sequence(slot(F.col("start")), slot(F.col("end") - 1))).alias("slot"))
-    second = timed.select("patient_id", F.col("charge").alias("second"), F.col("start").alias("second_start"),
-                          F.col("end").alias("second_end"), slot(F.col("start")).alias("slot"))
-    shared = F.least("first_end", "second_end") - F.col("second_start")
+    end = start + F.col("proc_time") * 60
+    # Charges alike in all of these columns are interchangeable: either may come first.
+    order = ["adprc_date_time", "adprc_no", "proc_time"]
+    listed = (distinct_charges(adm_prc)
+              .join(F.broadcast(proc_catalog.select("proc_code", "proc_time").where(F.col("proc_time") > 0)), "proc_code")
+              .join(stays, "adm_no")
+              .select("patient_id", *order, F.explode(F.sequence(_slot(start), _slot(end - 1))).alias("slot"))
+              .withColumn("place", F.row_number().over(Window.partitionBy("patient_id", "slot").orderBy(*order))))
+    first = listed.select("patient_id", "slot", F.col("place").alias("first_place"), F.col("adprc_no").alias("first_adprc_no"),
+                          F.col("adprc_date_time").alias("first_start"), end.alias("first_end"))
+    second = listed.where(_slot(start) == F.col("slot")).select(
+        "patient_id", "slot", F.col("place").alias("second_place"), F.col("adprc_no").alias("second_adprc_no"),
+        F.col("adprc_date_time").alias("second_start"), start.alias("start"), end.alias("second_end"))
+    shared = F.least("first_end", "second_end") - F.col("start")
     return (first.join(second, ["patient_id", "slot"])
-            .where((F.col("first") < F.col("second")) & (F.col("second_start") < F.col("first_end")))
-            .select("patient_id", F.col("first.adprc_no").alias("first_adprc_no"),
-                    F.col("first.adprc_date_time").alias("first_start"), F.col("second.adprc_no").alias("second_adprc_no"),
-                    F.col("second.adprc_date_time").alias("second_start"), F.floor(shared / 60).cast("long").alias("overlap_minutes")))
+            .where((F.col("first_place") < F.col("second_place")) & (F.col("start") < F.col("first_end")))
+            .select("patient_id", "first_adprc_no", "first_start", "second_adprc_no", "second_start",
+                    F.floor(shared / 60).cast("long").alias("overlap_minutes")))
